@@ -237,3 +237,108 @@ def trxs_raw_coinbase(spark: SparkSession, folder: str) -> DataFrame:
 
 def inputs_raw_coinbase(spark: SparkSession, folder: str) -> DataFrame:
     return flatten.inputs_rows(_feed_chosen_nested(spark, folder), keep_coinbase_input=True)
+
+
+# ---------------------------------------------------------------- loads
+
+def _new_store(spark: SparkSession, folder: str):
+    from blockledger.plans.store import Store
+    from blockledger.session import new_work_dir
+
+    return Store(spark, new_work_dir(spark, "store"), base=tables.read_store_tables(spark, folder))
+
+
+def _new_file_rows(spark: SparkSession, folder: str):
+    """Outputs and inputs rows of active-chain file blocks at heights not stored."""
+    t = _store(spark, folder)
+    chain = source_blocks.file_chain(tables.read_block_files(spark, folder), t["blocks"])
+    fresh = chain.resolution.active.join(t["blocks"].select(F.col("id").alias("height")), "height", "left_anti")
+    nested = source_blocks.on_chain(chain.decoded, fresh)
+    return t, flatten.outputs_rows(nested), flatten.inputs_rows(nested)
+
+
+def incremental_spent_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """Spent rows that the not-yet-stored file blocks add, late funding included."""
+    t, new_outputs, new_inputs = _new_file_rows(spark, folder)
+    return ledger.spent_delta(t["outputs"], t["inputs"], new_outputs, new_inputs)
+
+
+def late_funding_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Spent rows stored inputs gain once the store's holes are loaded from the files."""
+    t = _store(spark, folder)
+    top = t["blocks"].agg(F.max("id")).first()[0]
+    holes = coverage.missing_heights(t["blocks"], None if top is None else top - 1)
+    chain = source_blocks.file_chain(tables.read_block_files(spark, folder), t["blocks"])
+    at_holes = chain.resolution.active.join(holes.withColumnRenamed("id", "height"), "height", "left_semi")
+    new_outputs = flatten.outputs_rows(source_blocks.on_chain(chain.decoded, at_holes))
+    return ledger.spent_outputs(new_outputs, t["inputs"])
+
+
+def bulk_load_block_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Bulk-load the block files after the highest stored height; the appended blocks rows."""
+    from blockledger.plans.load import bulk_load
+
+    store = _new_store(spark, folder)
+    chain = source_blocks.file_chain(tables.read_block_files(spark, folder), store.table("blocks"))
+    bulk_load(store, chain)
+    return store.appended("blocks").select("id", "hash", "coinbase", "blksize")
+
+
+class LoadStopped(RuntimeError):
+    """Raised to stop a load part-way, as a crash would."""
+
+
+def resume_bulk_load(spark: SparkSession, folder: str, batch_blocks: int = 8) -> DataFrame:
+    """A bulk load stopped inside its second batch, then rerun to the end.
+
+    The stopped attempt wrote its child rows but not its blocks rows, so it
+    stays invisible; the rerun starts after the highest stored height and
+    the appended blocks equal one uninterrupted load.
+    """
+    from blockledger.plans.load import bulk_load
+
+    store = _new_store(spark, folder)
+    files = tables.read_block_files(spark, folder)
+    attempts = []
+
+    def stop_in_second_batch(stage: str) -> None:
+        attempts.append(stage)
+        if len(attempts) == 2:
+            raise LoadStopped(f"stopped after stage {stage}")
+
+    try:
+        bulk_load(store, source_blocks.file_chain(files, store.table("blocks")),
+                  batch_blocks=batch_blocks, interrupt=stop_in_second_batch)
+    except LoadStopped:
+        pass
+    bulk_load(store, source_blocks.file_chain(files, store.table("blocks")), batch_blocks=batch_blocks)
+    return store.appended("blocks").select("id", "hash", "coinbase", "blksize")
+
+
+def backfill_missing_heights(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill missing heights below the tip, ten per cycle; the heights loaded."""
+    from blockledger.plans.load import backfill
+
+    store = _new_store(spark, folder)
+    chain = source_blocks.file_chain(tables.read_block_files(spark, folder), store.table("blocks"))
+    return backfill(store, chain, tables.read_block_feed(spark, folder)).loaded
+
+
+def _follow(spark: SparkSession, folder: str):
+    from blockledger.session import new_work_dir
+    from blockledger.streaming.follow import feed_stream, follow
+
+    store = _new_store(spark, folder)
+    stream = feed_stream(spark, folder, file_glob="block_feed.parquet")
+    follow(store, stream, new_work_dir(spark, "follow-checkpoint"))
+    return store
+
+
+def follow_block_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed responses into the store; the blocks rows appended."""
+    return _follow(spark, folder).appended("blocks").select("id", "hash", "coinbase", "blksize")
+
+
+def follow_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Balances kept current per micro-batch while the feed streams in."""
+    return _follow(spark, folder).accounts()
