@@ -342,3 +342,118 @@ def follow_block_feed(spark: SparkSession, folder: str) -> DataFrame:
 def follow_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Balances kept current per micro-batch while the feed streams in."""
     return _follow(spark, folder).accounts()
+
+
+# ---------------------------------------------------------------- layout and export
+
+def trxs_range_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Write trxs partitioned by height range; report rows per written range."""
+    from blockledger.operators import layout
+    from blockledger.session import new_work_dir
+
+    path = new_work_dir(spark, "trxs-by-range")
+    layout.write_trxs_by_range(tables.read_trxs(spark, folder), path)
+    return layout.range_report(spark.read.parquet(path))
+
+
+def hash_bucket_layout(spark: SparkSession, folder: str, buckets: int = 8) -> DataFrame:
+    """Bucket outputs and spent on tx_hash and inputs on in_hash; report each table.
+
+    ``spent`` is rebuilt from the bucketed outputs and inputs with no shuffle
+    and written bucketed too.
+    """
+    import uuid
+
+    from blockledger.operators import layout
+    from blockledger.session import new_work_dir
+
+    t = _store(spark, folder)
+    root = new_work_dir(spark, "bucketed")
+    tag = uuid.uuid4().hex[:12]
+    outputs = layout.write_bucketed(t["outputs"], f"outputs_{tag}", f"{root}/outputs", "tx_hash", buckets,
+                                    ["tx_hash", "index"])
+    inputs = layout.write_bucketed(t["inputs"], f"inputs_{tag}", f"{root}/inputs", "in_hash", buckets,
+                                   ["in_hash", "in_index"])
+    spent = layout.write_bucketed(layout.bucketed_spent(outputs, inputs), f"spent_{tag}", f"{root}/spent",
+                                  "tx_hash", buckets, ["tx_hash", "index"])
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(name).alias("table_name"), F.lit(col).alias("bucket_column"),
+        F.lit(buckets).alias("buckets"), "rows")
+        for name, df, col in [("outputs", outputs, "tx_hash"), ("inputs", inputs, "in_hash"),
+                              ("spent", spent, "tx_hash")]]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def lookup_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite each table sorted on its main lookup column, with bloom filters.
+
+    Reports, per written file, its rows and the range of the sort column, the
+    ranges a lookup uses to skip files and row groups.
+    """
+    from blockledger.operators import layout
+    from blockledger.session import new_work_dir
+
+    t = _store(spark, folder)
+    sources = {"outputs": t["outputs"], "inputs": t["inputs"], "trxs": t["trxs"],
+               "spent": ledger.spent_outputs(t["outputs"], t["inputs"])}
+    root = new_work_dir(spark, "clustered")
+    reports_ = []
+    for table, (sort_column, blooms) in layout.CLUSTERING.items():
+        path = f"{root}/{table}"
+        layout.write_clustered(sources[table], path, sort_column, blooms)
+        written = spark.read.parquet(path)
+        key = F.col(sort_column)
+        if isinstance(written.schema[sort_column].dataType, type(t["trxs"].schema["hash"].dataType)):
+            key = F.lower(F.hex(key))
+        reports_.append(written.groupBy(F.input_file_name().alias("file")).agg(
+            F.count(F.lit(1)).alias("rows"), F.min(key).alias("min_key"), F.max(key).alias("max_key"))
+            .select(F.lit(table).alias("table_name"), F.lit(sort_column).alias("sort_column"),
+                    F.lit(",".join(blooms)).alias("bloom_columns"), "file", "rows", "min_key", "max_key"))
+    out = reports_[0]
+    for r in reports_[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def table_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-column statistics of the stored tables, stored beside them."""
+    from blockledger.operators import layout
+    from blockledger.session import new_work_dir
+
+    t = _store(spark, folder)
+    stats = layout.table_statistics({"blocks": t["blocks"], "trxs": t["trxs"],
+                                     "txouts": t["outputs"], "txins": t["inputs"]})
+    path = new_work_dir(spark, "statistics")
+    stats.coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def export_delimited_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one delimited text folder per stored table; the lines written."""
+    from blockledger.operators import export
+    from blockledger.session import new_work_dir
+
+    t = _store(spark, folder)
+    written = export.write_delimited({"blocks": t["blocks"], "trxs": t["trxs"],
+                                      "outputs": t["outputs"], "inputs": t["inputs"]},
+                                     new_work_dir(spark, "export"))
+    return export.read_delimited(spark, written)
+
+
+def wipe_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Register a store over the tables, then drop its view and tables.
+
+    Reports each table's visible rows before and after, and whether its
+    registered view was dropped.
+    """
+    store = _new_store(spark, folder)
+    store.register_views()
+    names = ["blocks", "trxs", "outputs", "inputs", "spent"]
+    before = {n: store.table(n).agg(F.count(F.lit(1)).alias("rows_before")) for n in names}
+    counts_before = {n: df.first()[0] for n, df in before.items()}
+    dropped = set(store.wipe())
+    rows = []
+    for n in names:
+        rows.append((n, counts_before[n], store.table(n).count(), n in dropped))
+    rows.append(("accounts", None, None, "accounts" in dropped))
+    return spark.createDataFrame(rows, "table_name STRING, rows_before BIGINT, rows_after BIGINT, dropped BOOLEAN")

@@ -33,6 +33,8 @@ BALANCES = T.StructType([
 ])
 
 TABLE_SCHEMAS = {**S.STORE_SCHEMAS, "balances": BALANCES}
+# One row per wipe; the number of rows is the store's current epoch.
+WIPES = T.StructType([T.StructField("epoch", T.IntegerType()), T.StructField("wiped_at", T.TimestampType())])
 # Child tables are written before blocks; blocks commit the attempt.
 CHILD_TABLES = ["trxs", "outputs", "inputs", "spent", "balances"]
 
@@ -64,6 +66,7 @@ class Store:
         if self.base and "balances" not in self.base:
             self.base["balances"] = balance_deltas(self.base["outputs"], self.base["spent"])
         self.create_tables()
+        self.epoch = self.spark.read.schema(WIPES).parquet(self.path("_wipes")).count()
 
     # ------------------------------------------------------------ layout
     def path(self, table: str) -> str:
@@ -77,17 +80,21 @@ class Store:
 
     def create_tables(self) -> None:
         """Create every table that is absent, empty (``CREATE TABLE IF NOT EXISTS``)."""
-        for table in TABLE_SCHEMAS:
+        for table in [*TABLE_SCHEMAS, "_wipes"]:
             try:
                 self.spark.read.parquet(self.path(table)).schema
             except AnalysisException:
-                (self.spark.createDataFrame([], self._stored_schema(table))
-                 .write.mode("append").partitionBy("load_id").parquet(self.path(table)))
+                if table == "_wipes":
+                    self.spark.createDataFrame([], WIPES).write.mode("append").parquet(self.path(table))
+                else:
+                    (self.spark.createDataFrame([], self._stored_schema(table))
+                     .write.mode("append").partitionBy("load_id").parquet(self.path(table)))
 
     # ------------------------------------------------------------ reading
     def committed_loads(self) -> DataFrame:
-        """Load ids whose blocks rows landed (one row per load, small)."""
-        return self._read("blocks").select("load_id").distinct()
+        """Load ids of the current epoch whose blocks rows landed (one row per load, small)."""
+        return (self._read("blocks").select("load_id")
+                .filter(F.col("load_id").startswith(f"e{self.epoch}-")).distinct())
 
     def appended(self, table: str) -> DataFrame:
         """Committed appended rows of ``table``, with their ``load_id``."""
@@ -97,7 +104,7 @@ class Store:
         """Visible rows: base rows plus committed appends, the table's own columns."""
         cols = TABLE_SCHEMAS[table].names
         parts = [self.appended(table).select(*cols)]
-        if table in self.base:
+        if table in self.base and self.epoch == 0:
             parts.insert(0, self.base[table].select(*cols))
         return reduce(DataFrame.unionByName, parts)
 
@@ -124,7 +131,7 @@ class Store:
 
     # ------------------------------------------------------------ writing
     def new_load_id(self, label: str) -> str:
-        return f"{label}-{uuid.uuid4().hex}"
+        return f"e{self.epoch}-{label}-{uuid.uuid4().hex}"
 
     def write_child(self, table: str, rows: DataFrame, load_id: str) -> None:
         (rows.select(*TABLE_SCHEMAS[table].names).withColumn("load_id", F.lit(load_id))
@@ -139,11 +146,18 @@ class Store:
         (blocks_rows.select(*S.BLOCKS.names).withColumn("load_id", F.lit(load_id)).coalesce(1)
          .write.mode("append").partitionBy("load_id").parquet(self.path("blocks")))
 
-    def drop_view_and_tables(self, prefix: str = "") -> list[str]:
-        """Drop the registered ``accounts`` view and the five table views."""
-        dropped = []
-        catalog = self.spark.catalog
-        for name in ["accounts", *S.STORE_SCHEMAS]:
-            if catalog.dropTempView(f"{prefix}{name}"):
-                dropped.append(f"{prefix}{name}")
+    def wipe(self, prefix: str = "") -> list[str]:
+        """Drop the ``accounts`` view and the five tables so a rebuild starts empty.
+
+        The registered views are dropped from the catalog; the tables become
+        empty by starting a new epoch (a row appended to ``_wipes``): rows of
+        earlier epochs, and the base tables, are no longer visible. No file is
+        deleted; reclaiming old epochs' files is left to storage retention.
+        """
+        dropped = [f"{prefix}{name}" for name in ["accounts", *S.STORE_SCHEMAS]
+                   if self.spark.catalog.dropTempView(f"{prefix}{name}")]
+        (self.spark.createDataFrame([(self.epoch + 1,)], "epoch INT")
+         .select("epoch", F.current_timestamp().alias("wiped_at"))
+         .write.mode("append").parquet(self.path("_wipes")))
+        self.epoch += 1
         return dropped
