@@ -457,3 +457,12 @@ def wipe_tables(spark: SparkSession, folder: str) -> DataFrame:
         rows.append((n, counts_before[n], store.table(n).count(), n in dropped))
     rows.append(("accounts", None, None, "accounts" in dropped))
     return spark.createDataFrame(rows, "table_name STRING, rows_before BIGINT, rows_after BIGINT, dropped BOOLEAN")
+
+
+def unavailable_heights(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing heights below the source tip that neither the files nor the feed hold."""
+    from blockledger.plans.load import unavailable_heights as gaps
+
+    blocks = tables.read_blocks(spark, folder)
+    chain = source_blocks.file_chain(tables.read_block_files(spark, folder), blocks)
+    return gaps(blocks, chain, tables.read_block_feed(spark, folder))

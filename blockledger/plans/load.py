@@ -106,21 +106,39 @@ class Backfill:
     unavailable: DataFrame
 
 
-def backfill(store: Store, chain: FileChain, feed: DataFrame, per_cycle: int = 10) -> Backfill:
-    """Fill the heights missing below the source tip, ``per_cycle`` lowest first.
+def gap_sources(blocks: DataFrame, chain: FileChain, feed: DataFrame):
+    """Missing heights below the source tip and where each can be loaded from.
 
-    A height is available from the active chain of the block files or, when
-    the files lack it, from the earliest node response. Each cycle is one
-    load attempt; an unavailable height never stops later cycles.
+    Returns ``(missing, available, responses)``: the missing heights
+    (materialised), the available ones with ``hash`` and ``source`` ('files'
+    when on the active chain of the block files, else 'feed' for the
+    earliest node response), and the chosen responses per height.
     """
     tip = coverage.tip_of(feed)
-    # Materialised before any cycle writes, so later cycles see the same plan.
-    missing = cut_lineage(coverage.missing_heights(store.table("blocks"), tip).withColumnRenamed("id", "height"))
+    missing = cut_lineage(coverage.missing_heights(blocks, tip).withColumnRenamed("id", "height"))
     from_files = chain.resolution.active.select("height", "hash", F.lit("files").alias("source"))
     responses = earliest_responses(feed)
     from_feed = (responses.join(from_files.select("height"), "height", "left_anti")
                  .select("height", F.unhex("hash").alias("hash"), F.lit("feed").alias("source")))
     available = from_files.unionByName(from_feed).join(missing, "height", "left_semi")
+    return missing, available, responses
+
+
+def unavailable_heights(blocks: DataFrame, chain: FileChain, feed: DataFrame) -> DataFrame:
+    """Missing heights below the source tip that no source holds."""
+    missing, available, _ = gap_sources(blocks, chain, feed)
+    return missing.join(available, "height", "left_anti").select(F.col("height").alias("id"))
+
+
+def backfill(store: Store, chain: FileChain, feed: DataFrame, per_cycle: int = 10) -> Backfill:
+    """Fill the heights missing below the source tip, ``per_cycle`` lowest first.
+
+    A height is available from the active chain of the block files or, when
+    the files lack it, from the earliest node response. Each cycle is one
+    load attempt; an unavailable height never stops later cycles.
+    """
+    # Materialised before any cycle writes, so later cycles see the same plan.
+    missing, available, responses = gap_sources(store.table("blocks"), chain, feed)
     plan = cut_lineage(coverage.with_ordinal(available, "height")
                        .withColumn("cycle", (F.floor(F.col("ordinal") / per_cycle) + 1).cast("int")))
     unavailable = missing.join(available, "height", "left_anti").select(F.col("height").alias("id"))
