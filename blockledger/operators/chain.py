@@ -120,10 +120,19 @@ def resolve_chain(headers: DataFrame, stored_blocks: DataFrame) -> ChainResoluti
                                                                 F.col("height").alias("best"))
     deepest = _push_max_up(leaves, tables[:-1])
 
-    ranked = placed.join(deepest.withColumnRenamed("node", "hash"), "hash")
-    order = Window.partitionBy("height").orderBy((F.col("best") - F.col("height")).desc(), F.col("hash").asc())
-    chosen = ranked.select("hash", (F.row_number().over(order) == 1).alias("ok"))
-    active = _all_ancestors_ok(chosen, tables[:-1])
+    ranked = placed.join(deepest.withColumnRenamed("node", "hash"), "hash").withColumn(
+        "run", F.col("best") - F.col("height"))
+    by_height = Window.partitionBy("height")
+    order = by_height.orderBy(F.col("run").desc(), F.col("hash").asc())
+    chosen = cut_lineage(ranked.select(
+        "hash", (F.row_number().over(order) == 1).alias("ok"),
+        (F.col("run") == F.max("run").over(by_height)).alias("_longest")))
+    # Without two blocks of equal longest run at any height, a winner's parent
+    # always won too (its rival's deeper child would beat the winner), so the
+    # ancestor pass is only needed when such a tie exists.
+    tied = chosen.groupBy().agg(F.max(F.col("_longest").cast("int") - F.col("ok").cast("int"))).first()[0]
+    chosen = chosen.drop("_longest")
+    active = _all_ancestors_ok(chosen, tables[:-1]) if tied else chosen
 
     result = (heights.join(active, "hash", "left")
               .select("hash", "prev_hash", "height", "n_tx",

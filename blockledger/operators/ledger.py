@@ -27,13 +27,20 @@ def _outpoints(inputs: DataFrame) -> DataFrame:
     return inputs.select(F.col("in_hash").alias("tx_hash"), F.col("in_index").alias("index"))
 
 
-def spent_outputs(outputs: DataFrame, inputs: DataFrame) -> DataFrame:
+def spent_outputs(outputs: DataFrame, inputs: DataFrame, broadcast: str | None = None) -> DataFrame:
     """Every stored output row matched by an input spending its outpoint.
 
     An inner equi-join, not a semi join: an output row spent twice, repeated
     or paying several addresses yields a row per matching pair.
+    ``broadcast`` ('outputs' or 'inputs') broadcasts that side; callers pass
+    it only for a side whose size they have checked.
     """
-    return (outputs.join(_outpoints(inputs), ["tx_hash", "index"], "inner")
+    outpoints = _outpoints(inputs)
+    if broadcast == "inputs":
+        outpoints = F.broadcast(outpoints)
+    elif broadcast == "outputs":
+        outputs = F.broadcast(outputs)
+    return (outputs.join(outpoints, ["tx_hash", "index"], "inner")
             .select("tx_hash", "index", "address", "value"))
 
 
@@ -45,16 +52,23 @@ JOIN txins i ON o.tx_hash = i.in_hash AND o."index" = i.in_index
 
 
 def spent_delta(old_outputs: DataFrame, old_inputs: DataFrame,
-                new_outputs: DataFrame, new_inputs: DataFrame) -> DataFrame:
+                new_outputs: DataFrame, new_inputs: DataFrame, broadcast_new: bool = False) -> DataFrame:
     """The spent rows that new outputs and inputs add to the old ones.
 
     ``spent(old ∪ new) − spent(old)`` as multisets: new inputs matched to old
     or new outputs, plus old inputs matched to new outputs. The two terms are
     disjoint, so appending them keeps ``spent`` exact whatever order blocks
     arrive in, and funding that lands after its spender is picked up.
+
+    With ``broadcast_new`` (for a batch whose size the caller checked) the new
+    rows are broadcast and the history is scanned once per term without a
+    shuffle; otherwise both terms are shuffled joins.
     """
     all_outputs = old_outputs.select(*S.OUTPUTS.names).unionByName(new_outputs.select(*S.OUTPUTS.names))
-    return spent_outputs(all_outputs, new_inputs).unionByName(spent_outputs(new_outputs, old_inputs))
+    side = "inputs" if broadcast_new else None
+    late = "outputs" if broadcast_new else None
+    return (spent_outputs(all_outputs, new_inputs, broadcast=side)
+            .unionByName(spent_outputs(new_outputs, old_inputs, broadcast=late)))
 
 
 def received_by_address(outputs: DataFrame) -> DataFrame:

@@ -68,7 +68,11 @@ UNION ALL SELECT 'txins', 'null_column',
 
 def require_valid(report: DataFrame) -> None:
     """Raise ``LoadRejected`` naming every broken rule (the report is six rows)."""
-    broken = [r for r in report.filter(F.col("violations") > 0).collect()]
+    raise_on_violations(report.collect())
+
+
+def raise_on_violations(rows) -> None:
+    broken = [r for r in rows if r.violations]
     if broken:
         detail = ", ".join(f"{r.table_name}.{r.rule}={r.violations}" for r in broken)
         raise LoadRejected(f"rows break store rules: {detail}")

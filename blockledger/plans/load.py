@@ -31,13 +31,32 @@ from blockledger.session import cut_lineage
 Interrupt = Callable[[str], None]
 
 
-def load_attempt(store: Store, nested: DataFrame, label: str, interrupt: Interrupt | None = None) -> str:
-    """Append one batch of canonical nested blocks; return its load id."""
-    new_blocks = cut_lineage(flatten.blocks_rows(nested))
-    trxs = cut_lineage(flatten.trxs_rows(nested))
-    outputs = cut_lineage(flatten.outputs_rows(nested))
-    inputs = cut_lineage(flatten.inputs_rows(nested))
-    validate.require_valid(validate.violations(new_blocks, trxs, outputs, inputs))
+# New rows of one attempt up to which they are broadcast against the whole
+# history in the spend join; larger attempts use shuffled joins.
+BROADCAST_NEW_ROWS = 2_000_000
+
+
+def load_attempt(store: Store, nested: DataFrame, label: str, interrupt: Interrupt | None = None,
+                 broadcast_new_rows: int = BROADCAST_NEW_ROWS, materialize: bool = True) -> str:
+    """Append one batch of canonical nested blocks; return its load id.
+
+    The batch is materialised once; the rule checks and the row counts that
+    size the spend join run as a single job before anything is written.
+    ``materialize=False`` is for a batch the caller already checkpointed.
+    """
+    if materialize:
+        nested = cut_lineage(nested)
+    new_blocks = flatten.blocks_rows(nested)
+    trxs = flatten.trxs_rows(nested)
+    outputs = flatten.outputs_rows(nested)
+    inputs = flatten.inputs_rows(nested)
+    sizes = [df.agg(F.count(F.lit(1)).alias("violations"))
+             .select(F.lit(name).alias("table_name"), F.lit("rows").alias("rule"), "violations")
+             for name, df in [("outputs", outputs), ("inputs", inputs)]]
+    checked = validate.violations(new_blocks, trxs, outputs, inputs).unionByName(sizes[0]).unionByName(sizes[1])
+    rows = checked.collect()
+    validate.raise_on_violations([r for r in rows if r.rule != "rows"])
+    new_rows = max(r.violations for r in rows if r.rule == "rows")
 
     old_outputs = store.table("outputs")
     old_inputs = store.table("inputs")
@@ -47,7 +66,8 @@ def load_attempt(store: Store, nested: DataFrame, label: str, interrupt: Interru
     store.write_child("inputs", inputs, load_id)
     # The attempt's own rows are not visible yet, so old_* exclude them.
     spent = ledger.spent_delta(old_outputs, old_inputs,
-                               store.read_attempt("outputs", load_id), store.read_attempt("inputs", load_id))
+                               store.read_attempt("outputs", load_id), store.read_attempt("inputs", load_id),
+                               broadcast_new=new_rows <= broadcast_new_rows)
     store.write_child("spent", spent, load_id)
     store.write_child("balances", balance_deltas(store.read_attempt("outputs", load_id),
                                                  store.read_attempt("spent", load_id)), load_id)
@@ -82,18 +102,15 @@ def bulk_load(store: Store, chain: FileChain, start: int | None = None, end: int
               .filter((F.col("height") >= F.lit(start)) & (F.col("height") < F.lit(end)))
               .join(blocks.select(F.col("id").alias("height")), "height", "left_anti"))
     wanted = cut_lineage(wanted)
-    if wanted.isEmpty():
-        store.register_views()
-        return []
-    first = wanted.agg(F.min("height")).first()[0]
-    step = batch_blocks or (end - first)
+    step = batch_blocks or max(end - start, 1)
+    # Batch numbers that hold a height: at most (end - start) / step small rows.
+    batches = sorted(r[0] for r in wanted.select(F.floor((F.col("height") - start) / step).alias("b"))
+                     .distinct().collect())
     loads = []
-    for low in range(first, end, step):
+    for batch in batches:
+        low = start + batch * step
         part = wanted.filter((F.col("height") >= F.lit(low)) & (F.col("height") < F.lit(low + step)))
-        if part.isEmpty():
-            continue
-        nested = on_chain(chain.decoded, part)
-        loads.append(load_attempt(store, nested, f"bulk-{low}", interrupt))
+        loads.append(load_attempt(store, on_chain(chain.decoded, part), f"bulk-{low}", interrupt))
     store.register_views()
     return loads
 
@@ -151,7 +168,7 @@ def backfill(store: Store, chain: FileChain, feed: DataFrame, per_cycle: int = 1
     cycles = _max_height(plan, "cycle") or 0
     for cycle in range(1, cycles + 1):
         nested = candidates.filter(F.col("cycle") == cycle).drop("cycle")
-        load_attempt(store, nested, f"backfill-{cycle}")
+        load_attempt(store, nested, f"backfill-{cycle}", materialize=False)
     store.register_views()
     loaded = plan.select(F.col("height").alias("id"), "cycle", "hash", "source")
     return Backfill(loaded=loaded, unavailable=unavailable)

@@ -33,11 +33,10 @@ def load_feed_batch(store: Store, batch: DataFrame, batch_id: int) -> str | None
     """Load one micro-batch of landed responses; return the load id, if any."""
     responses = earliest_responses(batch)
     stored = store.table("blocks").select(F.col("id").alias("height"))
-    fresh = cut_lineage(responses.join(stored, "height", "left_anti"))
-    if fresh.isEmpty():
+    nested = cut_lineage(feed_nested(responses.join(stored, "height", "left_anti")))
+    if nested.isEmpty():
         return None
-    nested = cut_lineage(feed_nested(fresh))
-    return load_attempt(store, nested, f"feed-{batch_id}")
+    return load_attempt(store, nested, f"feed-{batch_id}", materialize=False)
 
 
 def feed_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
