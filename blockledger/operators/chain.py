@@ -7,11 +7,12 @@ needs ``log2(D)`` self-joins of the header table instead of ``D`` rounds. The
 jump tables of every round are kept and reused:
 
 * heights: the jump that ends at a stored block gives ``stored id + distance``;
-* run of descendants: every leaf pushes its height up the jump tables, taking
-  the maximum per block (``log2(D)`` rounds again);
+* run of descendants: carried in the same rounds — each block offers its
+  run plus its jump distance to its jump target, the maximum winning;
 * active chain: at each height the block with the longest run wins (ties: the
-  smaller hash); a block is active when it and all its ancestors won, an AND
-  pushed along the same jump tables.
+  smaller hash); a block is active when it and all its ancestors won. Only
+  when two blocks tie on the longest run at some height can a winner have a
+  losing ancestor; then an AND is pushed along the kept jump tables.
 
 Every round is cut with ``checkpoint()`` so plans stay short. Only headers
 (two hashes per block) take part; block bodies are joined back at the end.
@@ -59,38 +60,44 @@ def block_headers(decoded_blocks: DataFrame) -> DataFrame:
 
 
 def _jump_tables(headers: DataFrame) -> list[DataFrame]:
-    """Pointer jumping: table ``k`` maps each block to its ancestor ``2**k`` up.
-
-    A jump that would pass the oldest candidate stops at the first
-    non-candidate hash (a stored block or an unknown parent). The last table
-    maps every block to that final hash and its distance.
+    """Pointer jumping that also carries each block's run of descendants.
+
+    Table ``k`` maps each block to its ancestor ``2**k`` up (``cur``, at
+    distance ``dist``); a jump that would pass the oldest candidate stops at
+    the first non-candidate hash (a stored block or an unknown parent).
+
+    ``run`` is the longest chain of descendants below a block: the largest
+    generation distance to a leaf. Leaves start at 0, and every round each
+    block with a known run offers ``run + dist`` to its current jump target,
+    the maximum winning. Using the round's own jump table, the offers cover
+    distances below ``2**k`` after ``k`` rounds, so the run is complete by the
+    time every jump has reached a non-candidate (the last table).
     """
-    state = cut_lineage(headers.select("hash", F.col("prev_hash").alias("cur"),
-                                       F.lit(1).cast("bigint").alias("dist")))
+    has_child = headers.select(F.col("prev_hash").alias("hash"), F.lit(True).alias("_has_child")).distinct()
+    state = cut_lineage(
+        headers.join(has_child, "hash", "left")
+        .select("hash", F.col("prev_hash").alias("cur"), F.lit(1).cast("bigint").alias("dist"),
+                F.when(F.col("_has_child").isNull(), F.lit(0).cast("bigint")).alias("run")))
     tables = [state]
     while True:
         parent = state.select(F.col("hash").alias("_p"), F.col("cur").alias("_pcur"), F.col("dist").alias("_pd"))
+        offers = (state.filter(F.col("run").isNotNull())
+                  .groupBy(F.col("cur").alias("_to")).agg(F.max(F.col("run") + F.col("dist")).alias("_offer")))
         step = (state.join(parent, state["cur"] == parent["_p"], "left")
+                .join(offers, F.col("hash") == F.col("_to"), "left")
                 .select("hash",
                         F.coalesce("_pcur", "cur").alias("cur"),
                         (F.col("dist") + F.coalesce("_pd", F.lit(0))).alias("dist"),
+                        F.greatest("run", "_offer").alias("run"),
                         F.col("_p").isNotNull().alias("_moved")))
         step = cut_lineage(step)
         if step.filter(F.col("_moved")).isEmpty():
+            tables.append(step.drop("_moved"))
             return tables
         state = step.drop("_moved")
         tables.append(state)
 
 
-def _push_max_up(values: DataFrame, tables: list[DataFrame]) -> DataFrame:
-    """For each block, the maximum ``best`` over itself and all its descendants."""
-    for table in tables:
-        up = (values.join(table.select(F.col("hash").alias("node"), F.col("cur").alias("_anc")), "node")
-              .select(F.col("_anc").alias("node"), "best"))
-        values = cut_lineage(values.unionByName(up).groupBy("node").agg(F.max("best").alias("best")))
-    return values
-
-
 def _all_ancestors_ok(flags: DataFrame, tables: list[DataFrame]) -> DataFrame:
     """AND of ``ok`` over each block and all its candidate ancestors."""
     for table in tables:
@@ -111,17 +118,9 @@ def resolve_chain(headers: DataFrame, stored_blocks: DataFrame) -> ChainResoluti
                .groupBy("cur").agg(F.min("_base").alias("_base")))
     heights = cut_lineage(
         final.join(anchors, "cur", "left")
-        .select("hash", (F.col("_base") + F.col("dist")).alias("height"))
+        .select("hash", (F.col("_base") + F.col("dist")).alias("height"), "run")
         .join(headers, "hash"))
-    placed = heights.filter(F.col("height").isNotNull())
-
-    has_child = headers.select(F.col("prev_hash").alias("hash")).distinct()
-    leaves = placed.join(has_child, "hash", "left_anti").select(F.col("hash").alias("node"),
-                                                                F.col("height").alias("best"))
-    deepest = _push_max_up(leaves, tables[:-1])
-
-    ranked = placed.join(deepest.withColumnRenamed("node", "hash"), "hash").withColumn(
-        "run", F.col("best") - F.col("height"))
+    ranked = heights.filter(F.col("height").isNotNull())
     by_height = Window.partitionBy("height")
     order = by_height.orderBy(F.col("run").desc(), F.col("hash").asc())
     chosen = cut_lineage(ranked.select(
@@ -132,9 +131,9 @@ def resolve_chain(headers: DataFrame, stored_blocks: DataFrame) -> ChainResoluti
     # ancestor pass is only needed when such a tie exists.
     tied = chosen.groupBy().agg(F.max(F.col("_longest").cast("int") - F.col("ok").cast("int"))).first()[0]
     chosen = chosen.drop("_longest")
-    active = _all_ancestors_ok(chosen, tables[:-1]) if tied else chosen
+    active = _all_ancestors_ok(chosen, tables[:-2]) if tied else chosen
 
-    result = (heights.join(active, "hash", "left")
+    result = (heights.drop("run").join(active, "hash", "left")
               .select("hash", "prev_hash", "height", "n_tx",
                       (F.col("height").isNotNull() & F.coalesce("ok", F.lit(False))).alias("active")))
     return ChainResolution(cut_lineage(result))

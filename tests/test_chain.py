@@ -200,3 +200,36 @@ def test_flatten_rules_on_made_up_block(spark):
     raw_ins = flatten.inputs_rows(nested, keep_coinbase_input=True).collect()
     assert sorted(r.in_index for r in raw_ins) == [-1, 0, 3]
     assert txs[2]["size"] > len(cb.tx_bytes([(bytes.fromhex("44" * 32), 3)], [(5, cb.p2pkh(3))]))
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_random_forests_match_bruteforce(spark, seed):
+    # Made-up header trees: random forks, equal-length rivals, several stored
+    # anchors, and chains whose parent is unknown.
+    from blockledger.operators.chain import resolve_chain
+    import hashlib
+    import random
+
+    rng = random.Random(seed)
+
+    def label(i):
+        return hashlib.sha256(f"{seed}:{i}".encode()).digest()
+
+    stored = {label(-k): 100 * k for k in range(1, 4)}
+    headers = {}
+    nodes = list(stored)
+    for i in range(300):
+        roll = rng.random()
+        if roll < 0.03:
+            parent = label(10_000 + i)  # unknown parent
+        elif roll < 0.25:
+            parent = rng.choice(nodes)  # a fork off any earlier block
+        else:
+            parent = nodes[-1]
+        headers[label(i)] = parent
+        nodes.append(label(i))
+    df = spark.createDataFrame([(h, p, 1) for h, p in headers.items()], "hash BINARY, prev_hash BINARY, n_tx INT")
+    blocks = spark.createDataFrame([(i, h, bytes(32), 1) for h, i in stored.items()], S.BLOCKS)
+    got = {bytes(r.hash): r.height for r in resolve_chain(df, blocks).active.collect()}
+    height, active = bf.resolve(headers, stored)
+    assert got == {h: height[h] for h in active}
