@@ -65,8 +65,7 @@ class Store:
             self.base["spent"] = ledger.spent_outputs(self.base["outputs"], self.base["inputs"])
         if self.base and "balances" not in self.base:
             self.base["balances"] = balance_deltas(self.base["outputs"], self.base["spent"])
-        self.create_tables()
-        self.epoch = self.spark.read.schema(WIPES).parquet(self.path("_wipes")).count()
+        self.epoch = self._read_or_empty("_wipes", WIPES).count()
 
     # ------------------------------------------------------------ layout
     def path(self, table: str) -> str:
@@ -75,11 +74,22 @@ class Store:
     def _stored_schema(self, table: str) -> T.StructType:
         return T.StructType(TABLE_SCHEMAS[table].fields + [T.StructField("load_id", T.StringType())])
 
+    def _read_or_empty(self, table: str, table_schema: T.StructType) -> DataFrame:
+        """The table's files, or no rows while nothing was ever written to it."""
+        try:
+            return self.spark.read.schema(table_schema).parquet(self.path(table))
+        except AnalysisException:
+            return self.spark.createDataFrame([], table_schema)
+
     def _read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema(table)).parquet(self.path(table))
+        return self._read_or_empty(table, self._stored_schema(table))
 
     def create_tables(self) -> None:
-        """Create every table that is absent, empty (``CREATE TABLE IF NOT EXISTS``)."""
+        """Create every table that is absent, empty (``CREATE TABLE IF NOT EXISTS``).
+
+        Optional: readers treat a table never written to as empty, so loads
+        do not need it; it gives other readers of the folder a schema.
+        """
         for table in [*TABLE_SCHEMAS, "_wipes"]:
             try:
                 self.spark.read.parquet(self.path(table)).schema
