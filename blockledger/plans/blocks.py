@@ -41,17 +41,26 @@ def file_chain(block_files: DataFrame, stored_blocks: DataFrame) -> FileChain:
     return FileChain(decoded, resolve_chain(block_headers(decoded), stored_blocks))
 
 
-def on_chain(decoded: DataFrame, active: DataFrame) -> DataFrame:
+# Chosen records up to which the record keys are broadcast to the decoded
+# blocks (about 60 bytes per key); above it the join shuffles both sides.
+BROADCAST_RECORD_KEYS = 2_000_000
+
+
+def on_chain(decoded: DataFrame, active: DataFrame, broadcast_keys: int = BROADCAST_RECORD_KEYS) -> DataFrame:
     """Canonical nested rows of the ``active`` blocks, one record per block.
 
     The first record ``(path, offset)`` of each block is chosen from the
-    headers, so only that key set is shuffled, not the block bodies twice.
+    headers alone and materialised; when the number of chosen records is
+    within ``broadcast_keys`` it is broadcast, so the decoded block bodies are
+    filtered where they lie instead of being shuffled.
     """
-    first = (decoded.select("hash", F.struct("path", "offset").alias("_rec"))
-             .groupBy("hash").agg(F.min("_rec").alias("_rec"))
-             .join(active, "hash")
-             .select(F.col("_rec.path").alias("path"), F.col("_rec.offset").alias("offset"), "height"))
-    return (decoded.join(first, ["path", "offset"])
+    first = cut_lineage(
+        decoded.select("hash", F.struct("path", "offset").alias("_rec"))
+        .groupBy("hash").agg(F.min("_rec").alias("_rec"))
+        .join(active.select("hash", "height"), "hash")
+        .select(F.col("_rec.path").alias("path"), F.col("_rec.offset").alias("offset"), "height"))
+    keys = F.broadcast(first) if first.count() <= broadcast_keys else first
+    return (decoded.join(keys, ["path", "offset"])
             .select("height", "hash", "prev_hash", "size", canonical_txs("txs").alias("txs")))
 
 
