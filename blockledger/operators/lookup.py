@@ -87,3 +87,23 @@ LOOKUP_TRXS_BY_HASH_SQL = """
 SELECT hash, ins, outs, txsize, coinbase, txdata, block_id FROM trxs
 WHERE hash IN (SELECT coinbase FROM blocks)
 """
+
+
+def find_output(outputs: DataFrame, tx_hash: bytes, index: int) -> DataFrame:
+    """Address and value of one outpoint: at most one row (the smallest address).
+
+    Both keys are literal filters pushed into the scan; on a table clustered
+    or bucketed by ``tx_hash`` only matching row groups or one bucket are read.
+    """
+    return (outputs.filter((F.col("tx_hash") == F.lit(tx_hash)) & (F.col("index") == F.lit(index)))
+            .orderBy("address").limit(1).select("address", "value"))
+
+
+def rows_with_keys(table: DataFrame, column: str, keys: DataFrame, key_column: str | None = None,
+                   broadcast: bool = False) -> DataFrame:
+    """Rows of ``table`` whose ``column`` is among ``keys`` (a semi join).
+
+    ``broadcast`` is for key sets whose size the caller has bounded.
+    """
+    k = keys.select(F.col(key_column or column).alias(column)).distinct()
+    return table.join(F.broadcast(k) if broadcast else k, column, "left_semi").select(*table.columns)

@@ -109,3 +109,30 @@ def test_truncated_record_is_rejected():
         parse_block(GENESIS[:-4])
     with pytest.raises(DecodeError):
         list(iter_records(b"\x01\x02\x03\x04" + GENESIS))
+
+
+def test_hash_expressions_match_python(spark):
+    from blockledger.functions import hashes
+    from pyspark.sql import functions as F
+
+    row = spark.createDataFrame([(GENESIS[:80], bytes.fromhex("01c3a9ff80"))], "h BINARY, b BINARY").select(
+        hashes.header_hash(F.col("h")).alias("hash"), hashes.display_order(F.col("b")).alias("rev"),
+        hashes.hex_text(F.col("b")).alias("hex")).first()
+    assert bytes(row.hash).hex() == "000000000019d6689c085ae165831e934ff763ae46a2a6c172b3f1b60a8ce26f"
+    assert bytes(row.rev).hex() == "80ffa9c301"
+    assert row.hex == "01C3A9FF80"
+
+
+def test_find_output_and_key_lookups(spark, small_dir):
+    from blockledger.operators import lookup
+    from blockledger.sources import tables
+
+    outputs = tables.read_outputs(spark, small_dir)
+    some = outputs.orderBy("tx_hash", "index").first()
+    found = lookup.find_output(outputs, bytes(some.tx_hash), some["index"]).collect()
+    assert len(found) == 1 and found[0].value == some.value
+    assert lookup.find_output(outputs, bytes(32), 0).count() == 0
+    keys = outputs.select("tx_hash").limit(3)
+    rows = lookup.rows_with_keys(outputs, "tx_hash", keys, broadcast=True)
+    assert rows.columns == outputs.columns
+    assert rows.count() == outputs.join(keys.distinct(), "tx_hash", "left_semi").count()
