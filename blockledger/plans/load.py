@@ -83,12 +83,15 @@ def _max_height(df: DataFrame, col: str = "height"):
 
 
 def bulk_load(store: Store, chain: FileChain, start: int | None = None, end: int | None = None,
-              batch_blocks: int | None = None, interrupt: Interrupt | None = None) -> list[str]:
+              batch_blocks: int | None = None, interrupt: Interrupt | None = None,
+              collect_statistics: bool = True) -> list[str]:
     """Load the active-chain heights in ``[start, end)`` that the store lacks.
 
     ``start`` defaults to one past the highest stored height (holes below it
     stay missing), ``end`` to one past the highest derived height. Batches
-    of ``batch_blocks`` heights commit in ascending order.
+    of ``batch_blocks`` heights commit in ascending order. Afterwards the
+    table statistics are collected and the tables and ``accounts`` view
+    registered.
     """
     blocks = store.table("blocks")
     if start is None:
@@ -111,6 +114,8 @@ def bulk_load(store: Store, chain: FileChain, start: int | None = None, end: int
         low = start + batch * step
         part = wanted.filter((F.col("height") >= F.lit(low)) & (F.col("height") < F.lit(low + step)))
         loads.append(load_attempt(store, on_chain(chain.decoded, part), f"bulk-{low}", interrupt))
+    if collect_statistics and loads:
+        store.collect_statistics()
     store.register_views()
     return loads
 

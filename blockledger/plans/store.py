@@ -133,6 +133,24 @@ class Store:
         return totals.filter(keep).select(
             "address", (F.col("received") - F.col("debited")).cast(S.BALANCE).alias("value"))
 
+    def collect_statistics(self) -> DataFrame:
+        """Per-column statistics of the visible tables, stored beside them.
+
+        Each collection is written to a new folder under ``_statistics`` (one
+        aggregate pass per table); ``statistics()`` reads the latest.
+        """
+        from blockledger.operators.layout import table_statistics
+
+        stats = table_statistics({name: self.table(name) for name in S.STORE_SCHEMAS})
+        folder = f"{self.path('_statistics')}/e{self.epoch}-{uuid.uuid4().hex}"
+        stats.withColumn("collected_at", F.current_timestamp()).coalesce(1).write.parquet(folder)
+        self._statistics_folder = folder
+        return self.spark.read.parquet(folder)
+
+    def statistics(self) -> DataFrame | None:
+        folder = getattr(self, "_statistics_folder", None)
+        return None if folder is None else self.spark.read.parquet(folder)
+
     def register_views(self, prefix: str = "") -> None:
         """Register the five tables and the ``accounts`` view for SQL users."""
         for table in S.STORE_SCHEMAS:
