@@ -140,38 +140,61 @@ def _is_numeric(dtype) -> bool:
     return isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DecimalType))
 
 
-def column_statistics(table_name: str, df: DataFrame, relative_sd: float = 0.02) -> DataFrame:
-    """One row per column: exact row and null counts, distinct estimate, numeric min and max.
+# HyperLogLog sketch size (log2 of buckets): about 0.8 % relative error,
+# well inside a 5 % bound on distinct counts.
+SKETCH_LG_K = 14
+MINMAX = T.DecimalType(38, 0)
 
-    All columns are summarised in a single aggregate pass; distinct counts
-    use HyperLogLog++ with ``relative_sd`` (well inside a 5 % error bound).
+
+def _sketch_input(c: Column, dtype) -> Column:
+    """The value fed to the sketch: types the sketch accepts directly, else text."""
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        return c
+    return c.cast("string")
+
+
+def column_sketches(table_name: str, df: DataFrame) -> DataFrame:
+    """Mergeable per-column summaries of ``df``, one aggregate pass.
+
+    One row per column: row and null counts, a HyperLogLog sketch of the
+    non-null values, and the numeric minimum and maximum. Summaries of
+    disjoint row sets merge exactly (counts add, sketches union, extremes
+    combine), so a table's statistics can be kept up to date per load.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
+        numeric = _is_numeric(field.dataType)
         aggs += [F.count_if(c.isNull()).alias(f"{field.name}__nulls"),
-                 F.approx_count_distinct(c, relative_sd).alias(f"{field.name}__ndv")]
-        if _is_numeric(field.dataType):
-            aggs += [F.min(c).cast("string").alias(f"{field.name}__min"),
-                     F.max(c).cast("string").alias(f"{field.name}__max")]
-        else:
-            aggs += [F.lit(None).cast("string").alias(f"{field.name}__min"),
-                     F.lit(None).cast("string").alias(f"{field.name}__max")]
-    summary = df.agg(*aggs)
+                 F.hll_sketch_agg(_sketch_input(c, field.dataType), SKETCH_LG_K).alias(f"{field.name}__sketch"),
+                 (F.min(c) if numeric else F.lit(None)).cast(MINMAX).alias(f"{field.name}__min"),
+                 (F.max(c) if numeric else F.lit(None)).cast(MINMAX).alias(f"{field.name}__max")]
     per_column = F.explode(F.array(*[
         F.struct(F.lit(f.name).alias("column_name"),
                  F.col(f"{f.name}__nulls").cast("bigint").alias("null_count"),
-                 F.col(f"{f.name}__ndv").cast("double").alias("distinct_estimate"),
-                 F.col(f"{f.name}__min").alias("min_value"),
-                 F.col(f"{f.name}__max").alias("max_value"))
+                 F.col(f"{f.name}__sketch").alias("sketch"),
+                 F.col(f"{f.name}__min").alias("min_num"),
+                 F.col(f"{f.name}__max").alias("max_num"))
         for f in df.schema.fields]))
-    return summary.select(F.col("_rows").cast("bigint").alias("row_count"), per_column.alias("c")).select(
-        F.lit(table_name).alias("table_name"), "c.column_name", "row_count", "c.null_count",
-        "c.distinct_estimate", "c.min_value", "c.max_value")
+    return df.agg(*aggs).select(F.col("_rows").cast("bigint").alias("row_count"), per_column.alias("c")).select(
+        F.lit(table_name).alias("table_name"), "c.column_name", "row_count", "c.null_count", "c.sketch",
+        "c.min_num", "c.max_num")
+
+
+def merge_column_sketches(sketches: DataFrame) -> DataFrame:
+    """Statistics from the summaries of any number of disjoint row sets."""
+    return sketches.groupBy("table_name", "column_name").agg(
+        F.sum("row_count").cast("bigint").alias("row_count"),
+        F.sum("null_count").cast("bigint").alias("null_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("distinct_estimate"),
+        F.min("min_num").cast("string").alias("min_value"),
+        F.max("max_num").cast("string").alias("max_value"))
 
 
 def table_statistics(tables: dict[str, DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, [column_statistics(n, df) for n, df in tables.items()])
+    """One row per column of every table: exact counts, distinct estimate, numeric extremes."""
+    return merge_column_sketches(reduce(DataFrame.unionByName,
+                                        [column_sketches(n, df) for n, df in tables.items()]))
 
 
 def analyze_catalog_tables(spark: SparkSession, names: list[str]) -> None:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from blockledger.operators import coverage, flatten, ledger, validate
 from blockledger.plans.blocks import FileChain, earliest_responses, feed_nested, on_chain
-from blockledger.plans.store import Store, balance_deltas
+from blockledger.plans.store import Store, balance_deltas, table_sketches
 from blockledger.session import cut_lineage
 
 # Called with a stage name ("children_written") during an attempt; raising
@@ -71,6 +71,9 @@ def load_attempt(store: Store, nested: DataFrame, label: str, interrupt: Interru
     store.write_child("spent", spent, load_id)
     store.write_child("balances", balance_deltas(store.read_attempt("outputs", load_id),
                                                  store.read_attempt("spent", load_id)), load_id)
+    store.write_child("column_stats", table_sketches(
+        {"blocks": new_blocks, **{t: store.read_attempt(t, load_id) for t in ("trxs", "outputs", "inputs", "spent")}}),
+        load_id)
     if interrupt is not None:
         interrupt("children_written")
     store.commit_blocks(new_blocks, load_id)

@@ -23,6 +23,12 @@ from pyspark.sql.utils import AnalysisException
 
 from blockledger import schema as S
 from blockledger.operators import ledger
+from blockledger.operators.layout import column_sketches, merge_column_sketches
+
+
+def table_sketches(tables: dict[str, DataFrame]) -> DataFrame:
+    """Column summaries of several tables, one aggregate pass each."""
+    return reduce(DataFrame.unionByName, [column_sketches(n, df) for n, df in tables.items()])
 
 BALANCES = T.StructType([
     T.StructField("address", T.StringType()),
@@ -32,7 +38,19 @@ BALANCES = T.StructType([
     T.StructField("n_debited", T.LongType()),
 ])
 
-TABLE_SCHEMAS = {**S.STORE_SCHEMAS, "balances": BALANCES}
+# Mergeable per-column summaries of the rows each load added (see
+# ``layout.column_sketches``); statistics merge them instead of rescanning.
+COLUMN_STATS = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("column_name", T.StringType()),
+    T.StructField("row_count", T.LongType()),
+    T.StructField("null_count", T.LongType()),
+    T.StructField("sketch", T.BinaryType()),
+    T.StructField("min_num", T.DecimalType(38, 0)),
+    T.StructField("max_num", T.DecimalType(38, 0)),
+])
+
+TABLE_SCHEMAS = {**S.STORE_SCHEMAS, "balances": BALANCES, "column_stats": COLUMN_STATS}
 # One row per wipe; the number of rows is the store's current epoch.
 WIPES = T.StructType([T.StructField("epoch", T.IntegerType()), T.StructField("wiped_at", T.TimestampType())])
 # Child tables are written before blocks; blocks commit the attempt.
@@ -65,6 +83,8 @@ class Store:
             self.base["spent"] = ledger.spent_outputs(self.base["outputs"], self.base["inputs"])
         if self.base and "balances" not in self.base:
             self.base["balances"] = balance_deltas(self.base["outputs"], self.base["spent"])
+        if self.base and "column_stats" not in self.base:
+            self.base["column_stats"] = table_sketches({n: self.base[n] for n in S.STORE_SCHEMAS})
         self.epoch = self._read_or_empty("_wipes", WIPES).count()
 
     # ------------------------------------------------------------ layout
@@ -136,12 +156,12 @@ class Store:
     def collect_statistics(self) -> DataFrame:
         """Per-column statistics of the visible tables, stored beside them.
 
-        Each collection is written to a new folder under ``_statistics`` (one
-        aggregate pass per table); ``statistics()`` reads the latest.
+        Merges the per-load column summaries (and those of the base tables)
+        instead of rescanning the tables, so the cost follows the number of
+        loads, not the data. Each collection is written to a new folder under
+        ``_statistics``; ``statistics()`` reads the latest.
         """
-        from blockledger.operators.layout import table_statistics
-
-        stats = table_statistics({name: self.table(name) for name in S.STORE_SCHEMAS})
+        stats = merge_column_sketches(self.table("column_stats"))
         folder = f"{self.path('_statistics')}/e{self.epoch}-{uuid.uuid4().hex}"
         stats.withColumn("collected_at", F.current_timestamp()).coalesce(1).write.parquet(folder)
         self._statistics_folder = folder

@@ -162,3 +162,19 @@ def test_backfill_cycles(spark, small_dir):
     assert {r.id for r in store.appended("blocks").collect()} == set(ids)
     want, _, _ = _union_spent(spark, small_dir, store)
     assert spent_rows(store) == want
+
+
+def test_statistics_after_load_merge_per_load_summaries(spark, small_dir):
+    store = _store_over(spark, small_dir)
+    bulk_load(store, file_chain(tables.read_block_files(spark, small_dir), store.table("blocks")), batch_blocks=3)
+    stats = {(r.table_name, r.column_name): r for r in store.statistics().collect()}
+    rows = {t: store.table(t).collect() for t in ("blocks", "trxs", "outputs", "inputs", "spent")}
+    for (table, column), s in stats.items():
+        values = [r[column] for r in rows[table]]
+        present = [v for v in values if v is not None]
+        assert s.row_count == len(values)
+        assert s.null_count == len(values) - len(present)
+        distinct = len({bytes(v) if isinstance(v, (bytes, bytearray)) else v for v in present})
+        assert abs(s.distinct_estimate - distinct) <= 0.05 * max(distinct, 1)
+        if present and not isinstance(present[0], (bytes, bytearray, str, bool)):
+            assert (s.min_value, s.max_value) == (str(min(present)), str(max(present)))
