@@ -153,16 +153,19 @@ def _sketch_input(c: Column, dtype) -> Column:
     return c.cast("string")
 
 
-def column_sketches(table_name: str, df: DataFrame) -> DataFrame:
+def column_sketches(table_name: str, df: DataFrame, by: str | None = None) -> DataFrame:
     """Mergeable per-column summaries of ``df``, one aggregate pass.
 
     One row per column: row and null counts, a HyperLogLog sketch of the
     non-null values, and the numeric minimum and maximum. Summaries of
     disjoint row sets merge exactly (counts add, sketches union, extremes
     combine), so a table's statistics can be kept up to date per load.
+    With ``by``, one set of rows per value of that column (e.g. per load),
+    which keeps it; the column itself is not summarised.
     """
+    fields = [f for f in df.schema.fields if f.name != by]
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    for field in df.schema.fields:
+    for field in fields:
         c = F.col(f"`{field.name}`")
         numeric = _is_numeric(field.dataType)
         aggs += [F.count_if(c.isNull()).alias(f"{field.name}__nulls"),
@@ -175,10 +178,12 @@ def column_sketches(table_name: str, df: DataFrame) -> DataFrame:
                  F.col(f"{f.name}__sketch").alias("sketch"),
                  F.col(f"{f.name}__min").alias("min_num"),
                  F.col(f"{f.name}__max").alias("max_num"))
-        for f in df.schema.fields]))
-    return df.agg(*aggs).select(F.col("_rows").cast("bigint").alias("row_count"), per_column.alias("c")).select(
+        for f in fields]))
+    keys = [by] if by else []
+    totals = df.groupBy(*keys).agg(*aggs) if by else df.agg(*aggs)
+    return totals.select(*keys, F.col("_rows").cast("bigint").alias("row_count"), per_column.alias("c")).select(
         F.lit(table_name).alias("table_name"), "c.column_name", "row_count", "c.null_count", "c.sketch",
-        "c.min_num", "c.max_num")
+        "c.min_num", "c.max_num", *keys)
 
 
 def merge_column_sketches(sketches: DataFrame) -> DataFrame:

@@ -26,9 +26,10 @@ from blockledger.operators import ledger
 from blockledger.operators.layout import column_sketches, merge_column_sketches
 
 
-def table_sketches(tables: dict[str, DataFrame]) -> DataFrame:
-    """Column summaries of several tables, one aggregate pass each."""
-    return reduce(DataFrame.unionByName, [column_sketches(n, df) for n, df in tables.items()])
+def table_sketches(tables: dict[str, DataFrame], by: str | None = None) -> DataFrame:
+    """Column summaries of several tables, one aggregate pass each (per ``by`` value if given)."""
+    return reduce(DataFrame.unionByName, [column_sketches(n, df, by) for n, df in tables.items()])
+
 
 BALANCES = T.StructType([
     T.StructField("address", T.StringType()),
@@ -39,7 +40,8 @@ BALANCES = T.StructType([
 ])
 
 # Mergeable per-column summaries of the rows each load added (see
-# ``layout.column_sketches``); statistics merge them instead of rescanning.
+# ``layout.column_sketches``), written when statistics are next collected;
+# statistics merge them instead of rescanning.
 COLUMN_STATS = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("column_name", T.StringType()),
@@ -156,17 +158,37 @@ class Store:
     def collect_statistics(self) -> DataFrame:
         """Per-column statistics of the visible tables, stored beside them.
 
-        Merges the per-load column summaries (and those of the base tables)
-        instead of rescanning the tables, so the cost follows the number of
-        loads, not the data. Each collection is written to a new folder under
-        ``_statistics``; ``statistics()`` reads the latest.
+        First summarises the committed loads that have no column summary yet,
+        all in one aggregate pass per table that reads only those loads'
+        partitions; then merges the per-load summaries (and those of the
+        base tables) instead of rescanning the tables, so the cost follows the
+        rows loaded since the last collection, not the data. Each collection is
+        written to a new folder under ``_statistics``; ``statistics()`` reads
+        the latest.
         """
+        self.summarize_new_loads()
         stats = merge_column_sketches(self.table("column_stats"))
         folder = f"{self.path('_statistics')}/e{self.epoch}-{uuid.uuid4().hex}"
         stats.withColumn("collected_at", F.current_timestamp()).coalesce(1).write.parquet(folder)
         self._statistics_folder = folder
         return self.spark.read.parquet(folder)
 
+    def summarize_new_loads(self) -> list[str]:
+        """Write column summaries for committed loads that lack them; their load ids.
+
+        The pending ids are one short string per load (a few thousand for a
+        whole chain loaded in batches), so they are collected and used as a
+        partition filter: only those loads' files are read.
+        """
+        summarized = self._read("column_stats").select("load_id").distinct()
+        pending = sorted(r.load_id for r in
+                         self.committed_loads().join(summarized, "load_id", "left_anti").collect())
+        if pending:
+            parts = {t: self._read(t).filter(F.col("load_id").isin(pending)) for t in S.STORE_SCHEMAS}
+            (table_sketches(parts, by="load_id")
+             .write.mode("append").partitionBy("load_id").parquet(self.path("column_stats")))
+        return pending
+
     def statistics(self) -> DataFrame | None:
         folder = getattr(self, "_statistics_folder", None)
         return None if folder is None else self.spark.read.parquet(folder)

@@ -164,9 +164,7 @@ def test_backfill_cycles(spark, small_dir):
     assert spent_rows(store) == want
 
 
-def test_statistics_after_load_merge_per_load_summaries(spark, small_dir):
-    store = _store_over(spark, small_dir)
-    bulk_load(store, file_chain(tables.read_block_files(spark, small_dir), store.table("blocks")), batch_blocks=3)
+def _check_statistics(store):
     stats = {(r.table_name, r.column_name): r for r in store.statistics().collect()}
     rows = {t: store.table(t).collect() for t in ("blocks", "trxs", "outputs", "inputs", "spent")}
     for (table, column), s in stats.items():
@@ -178,3 +176,23 @@ def test_statistics_after_load_merge_per_load_summaries(spark, small_dir):
         assert abs(s.distinct_estimate - distinct) <= 0.05 * max(distinct, 1)
         if present and not isinstance(present[0], (bytes, bytearray, str, bool)):
             assert (s.min_value, s.max_value) == (str(min(present)), str(max(present)))
+
+
+def test_statistics_after_load_merge_per_load_summaries(spark, small_dir):
+    store = _store_over(spark, small_dir)
+    bulk_load(store, file_chain(tables.read_block_files(spark, small_dir), store.table("blocks")), batch_blocks=3)
+    _check_statistics(store)
+
+
+def test_statistics_summarize_each_load_once_across_collections(spark, small_dir):
+    store = _store_over(spark, small_dir)
+    chain = file_chain(tables.read_block_files(spark, small_dir), store.table("blocks"))
+    start = store.table("blocks").agg(F.max("id")).first()[0] + 1
+    first = bulk_load(store, chain, end=start + 2, batch_blocks=1)
+    _check_statistics(store)
+    assert store.summarize_new_loads() == []
+    rest = bulk_load(store, chain, batch_blocks=2)
+    assert first and rest
+    _check_statistics(store)
+    summarized = {r.load_id for r in store.appended("column_stats").select("load_id").distinct().collect()}
+    assert summarized == set(first) | set(rest)
