@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from blockledger.session import cut_lineage
@@ -90,8 +90,10 @@ def _jump_tables(headers: DataFrame) -> list[DataFrame]:
                         (F.col("dist") + F.coalesce("_pd", F.lit(0))).alias("dist"),
                         F.greatest("run", "_offer").alias("run"),
                         F.col("_p").isNotNull().alias("_moved")))
-        step = cut_lineage(step)
-        if step.filter(F.col("_moved")).isEmpty():
+        # The moved count comes from the checkpoint job itself; no extra pass.
+        moved = Observation()
+        step = cut_lineage(step.observe(moved, F.count_if(F.col("_moved")).alias("n")))
+        if moved.get["n"] == 0:
             tables.append(step.drop("_moved"))
             return tables
         state = step.drop("_moved")
@@ -123,15 +125,17 @@ def resolve_chain(headers: DataFrame, stored_blocks: DataFrame) -> ChainResoluti
     ranked = heights.filter(F.col("height").isNotNull())
     by_height = Window.partitionBy("height")
     order = by_height.orderBy(F.col("run").desc(), F.col("hash").asc())
-    chosen = cut_lineage(ranked.select(
-        "hash", (F.row_number().over(order) == 1).alias("ok"),
-        (F.col("run") == F.max("run").over(by_height)).alias("_longest")))
     # Without two blocks of equal longest run at any height, a winner's parent
     # always won too (its rival's deeper child would beat the winner), so the
-    # ancestor pass is only needed when such a tie exists.
-    tied = chosen.groupBy().agg(F.max(F.col("_longest").cast("int") - F.col("ok").cast("int"))).first()[0]
+    # ancestor pass is only needed when such a tie exists; the checkpoint job
+    # counts the losers that have the longest run.
+    ties = Observation()
+    chosen = cut_lineage(ranked.select(
+        "hash", (F.row_number().over(order) == 1).alias("ok"),
+        (F.col("run") == F.max("run").over(by_height)).alias("_longest"))
+        .observe(ties, F.count_if(F.col("_longest") & ~F.col("ok")).alias("n")))
     chosen = chosen.drop("_longest")
-    active = _all_ancestors_ok(chosen, tables[:-2]) if tied else chosen
+    active = _all_ancestors_ok(chosen, tables[:-2]) if ties.get["n"] > 0 else chosen
 
     result = (heights.drop("run").join(active, "hash", "left")
               .select("hash", "prev_hash", "height", "n_tx",
