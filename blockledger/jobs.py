@@ -284,6 +284,21 @@ def bulk_load_block_files(spark: SparkSession, folder: str) -> DataFrame:
     return store.appended("blocks").select("id", "hash", "coinbase", "blksize")
 
 
+def accounts_after_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Balances after a bulk load, from the per-load balance deltas the store keeps.
+
+    Nothing is recomputed over the history: each load appended the received
+    and debited sums of its own rows, so this equals ``accounts`` over the
+    enlarged tables at the cost of one aggregate over the deltas.
+    """
+    from blockledger.plans.load import bulk_load
+
+    store = _new_store(spark, folder)
+    chain = source_blocks.file_chain(tables.read_block_files(spark, folder), store.table("blocks"))
+    bulk_load(store, chain, collect_statistics=False)
+    return store.accounts()
+
+
 class LoadStopped(RuntimeError):
     """Raised to stop a load part-way, as a crash would."""
 
@@ -339,6 +354,13 @@ def follow_block_feed(spark: SparkSession, folder: str) -> DataFrame:
     return _follow(spark, folder).appended("blocks").select("id", "hash", "coinbase", "blksize")
 
 
+def spent_after_follow(spark: SparkSession, folder: str) -> DataFrame:
+    """The spent table once the feed has streamed in: stored rows plus every
+    micro-batch's incremental spent rows, equal to the full join over the
+    enlarged tables."""
+    return _follow(spark, folder).table("spent")
+
+
 def follow_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Balances kept current per micro-batch while the feed streams in."""
     return _follow(spark, folder).accounts()

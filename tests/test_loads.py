@@ -132,6 +132,8 @@ def test_bulk_load_then_spent_equals_full_join(spark, small_dir):
     want, outputs, _ = _union_spent(spark, small_dir, store)
     assert spent_rows(store) == collections.Counter((t, i, a, v) for t, i, a, v in want.elements())
     assert balances(store.accounts()) == bf.accounts(outputs, list(want.elements()))
+    # The registered job loads the same heights into a store of its own.
+    assert balances(jobs.accounts_after_load(spark, small_dir)) == bf.accounts(outputs, list(want.elements()))
 
 
 def test_resume_after_stop_equals_single_load(spark, small_dir):

@@ -7,6 +7,7 @@ import tempfile
 import pyarrow.parquet as pq
 
 import bruteforce as bf
+from blockledger import jobs
 from blockledger.plans.store import Store
 from blockledger.session import new_work_dir
 from blockledger.sources import tables
@@ -69,6 +70,10 @@ def test_batches_and_restart_equal_one_pass(spark, small_dir):
                                     for r in store.table("spent").collect())
     assert got_spent == collections.Counter(spent)
     assert {r.address: int(r.value) for r in store.accounts().collect()} == bf.accounts(outputs, spent)
+    # The registered job streams the same responses, unsplit, into a store of its own.
+    followed = collections.Counter((bytes(r.tx_hash), r["index"], r.address, int(r.value))
+                                   for r in jobs.spent_after_follow(spark, small_dir).collect())
+    assert followed == collections.Counter(spent)
 
 
 def test_feed_rows_follow_incremental_block_rules(spark, small_dir):
