@@ -53,6 +53,8 @@ COLUMN_STATS = T.StructType([
 ])
 
 TABLE_SCHEMAS = {**S.STORE_SCHEMAS, "balances": BALANCES, "column_stats": COLUMN_STATS}
+# One row per completed summary of the base tables (normally exactly one).
+BASE_STATS_COMMITS = T.StructType([T.StructField("attempt", T.StringType())])
 # One row per wipe; the number of rows is the store's current epoch.
 WIPES = T.StructType([T.StructField("epoch", T.IntegerType()), T.StructField("wiped_at", T.TimestampType())])
 # Child tables are written before blocks; blocks commit the attempt.
@@ -85,8 +87,6 @@ class Store:
             self.base["spent"] = ledger.spent_outputs(self.base["outputs"], self.base["inputs"])
         if self.base and "balances" not in self.base:
             self.base["balances"] = balance_deltas(self.base["outputs"], self.base["spent"])
-        if self.base and "column_stats" not in self.base:
-            self.base["column_stats"] = table_sketches({n: self.base[n] for n in S.STORE_SCHEMAS})
         self.epoch = self._read_or_empty("_wipes", WIPES).count()
 
     # ------------------------------------------------------------ layout
@@ -138,8 +138,31 @@ class Store:
         parts = [self.appended(table).select(*cols)]
         if table in self.base and self.epoch == 0:
             parts.insert(0, self.base[table].select(*cols))
+        elif table == "column_stats" and self.base and self.epoch == 0:
+            parts.insert(0, self._base_summaries().select(*cols))
         return reduce(DataFrame.unionByName, parts)
 
+    def _base_summaries(self) -> DataFrame:
+        """Column summaries of the base tables: computed on first use, then read back.
+
+        The base tables are the bulk of the data, so they are summarised
+        once per store folder, not on every collection. Written like a load:
+        rows under a fresh attempt id, then a one-row commit record; an
+        attempt that stopped before its record is never read.
+        """
+        commits = self._read_or_empty("_base_stats_commits", BASE_STATS_COMMITS).collect()
+        if commits:
+            attempt = min(r.attempt for r in commits)
+        else:
+            attempt = uuid.uuid4().hex
+            (table_sketches({n: self.base[n] for n in S.STORE_SCHEMAS}).withColumn("attempt", F.lit(attempt))
+             .write.mode("append").partitionBy("attempt").parquet(self.path("_base_stats")))
+            (self.spark.createDataFrame([(attempt,)], BASE_STATS_COMMITS)
+             .write.mode("append").parquet(self.path("_base_stats_commits")))
+        stored = T.StructType(COLUMN_STATS.fields + [T.StructField("attempt", T.StringType())])
+        return (self.spark.read.schema(stored).parquet(self.path("_base_stats"))
+                .filter(F.col("attempt") == F.lit(attempt)).drop("attempt"))
+
     def accounts(self, include_unspent: bool = False) -> DataFrame:
         """Balance per address from the maintained per-load balance deltas.
 

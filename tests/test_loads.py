@@ -198,3 +198,5 @@ def test_statistics_summarize_each_load_once_across_collections(spark, small_dir
     _check_statistics(store)
     summarized = {r.load_id for r in store.appended("column_stats").select("load_id").distinct().collect()}
     assert summarized == set(first) | set(rest)
+    # The base tables were summarised once, at the first collection.
+    assert spark.read.parquet(store.path("_base_stats_commits")).count() == 1
