@@ -93,8 +93,13 @@ BUCKET_COLUMNS = {"outputs": "tx_hash", "spent": "tx_hash", "inputs": "in_hash"}
 
 def write_bucketed(df: DataFrame, table_name: str, path: str, column: str, buckets: int,
                    sort_columns: list[str] | None = None) -> DataFrame:
-    """Save ``df`` as an external table bucketed (and sorted) on ``column``."""
-    writer = (df.write.mode("errorifexists").format("parquet").option("path", path)
+    """Save ``df`` as an external table bucketed (and sorted) on ``column``.
+
+    Rows are first hash-partitioned on ``column`` into ``buckets`` partitions,
+    the same hash the buckets use, so each task writes one bucket's file
+    instead of every task writing a file per bucket.
+    """
+    writer = (df.repartition(buckets, column).write.mode("errorifexists").format("parquet").option("path", path)
               .bucketBy(buckets, column).sortBy(*(sort_columns or [column])))
     writer.saveAsTable(table_name)
     return df.sparkSession.table(table_name)

@@ -1,5 +1,6 @@
 """Gap search, ranks, range layout, row checks, export text and plan shapes."""
 
+import os
 import random
 from decimal import Decimal
 
@@ -118,3 +119,6 @@ def test_bucketed_spend_join_has_no_exchange(spark, small_dir, tmp_path):
     assert "SortMergeJoin" in plan and "Exchange" not in plan
     plain = ledger.spent_outputs(tables.read_outputs(spark, small_dir), tables.read_inputs(spark, small_dir))
     assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, plain.collect()))
+    # One file per bucket, not one per writing task and bucket.
+    files = [f for f in os.listdir(tmp_path / "o") if f.endswith(".parquet")]
+    assert 0 < len(files) <= 4
