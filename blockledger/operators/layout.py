@@ -54,12 +54,13 @@ def write_trxs_by_range(trxs: DataFrame, path: str, files_hint: int | None = Non
     Rows are range-partitioned on ``block_id`` first, so each task covers a
     contiguous run of heights and writes one or two folders; a range holding
     far more transactions than the others is still split across tasks.
+    Without ``files_hint`` adaptive execution merges adjacent small ranges up
+    to its advisory partition size, so file sizes follow the data.
     """
-    spark = trxs.sparkSession
-    n = files_hint or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (trxs.withColumn("range_start", range_start(F.col("block_id")))
-     .repartitionByRange(n, "block_id")
-     .write.mode("errorifexists").partitionBy("range_start").parquet(path))
+    keyed = trxs.withColumn("range_start", range_start(F.col("block_id")))
+    ranged = (keyed.repartitionByRange(files_hint, "block_id") if files_hint
+              else keyed.repartitionByRange("block_id"))
+    ranged.write.mode("errorifexists").partitionBy("range_start").parquet(path)
 
 
 def range_report(partitioned_trxs: DataFrame) -> DataFrame:
@@ -131,11 +132,12 @@ def write_clustered(df: DataFrame, path: str, sort_column: str, bloom_columns: l
     """Write ``df`` range-partitioned and sorted on ``sort_column``, with bloom filters.
 
     Sorted files give tight per-row-group min/max on the sort column; bloom
-    filters let lookups on the other columns skip row groups too.
+    filters let lookups on the other columns skip row groups too. Without
+    ``files`` adaptive execution merges adjacent ranges up to its advisory
+    partition size, so file sizes follow the data.
     """
-    spark = df.sparkSession
-    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    writer = df.repartitionByRange(n, sort_column).sortWithinPartitions(sort_column).write.mode("errorifexists")
+    ranged = df.repartitionByRange(files, sort_column) if files else df.repartitionByRange(sort_column)
+    writer = ranged.sortWithinPartitions(sort_column).write.mode("errorifexists")
     for col in bloom_columns:
         writer = writer.option(f"parquet.bloom.filter.enabled#{col}", "true")
     writer.parquet(path)

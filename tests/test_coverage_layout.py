@@ -122,3 +122,18 @@ def test_bucketed_spend_join_has_no_exchange(spark, small_dir, tmp_path):
     # One file per bucket, not one per writing task and bucket.
     files = [f for f in os.listdir(tmp_path / "o") if f.endswith(".parquet")]
     assert 0 < len(files) <= 4
+
+
+def test_clustered_files_cover_disjoint_key_ranges(spark, small_dir):
+    from blockledger import jobs
+    from blockledger.sources import tables
+    report = jobs.lookup_clustering(spark, small_dir).collect()
+    by_table = {}
+    for r in report:
+        by_table.setdefault(r.table_name, []).append(r)
+    assert set(by_table) == set(layout.CLUSTERING)
+    for table, files in by_table.items():
+        files.sort(key=lambda r: r.min_key)
+        assert all(a.max_key <= b.min_key for a, b in zip(files, files[1:])), table
+    assert sum(r.rows for r in by_table["outputs"]) == tables.read_outputs(spark, small_dir).count()
+    assert sum(r.rows for r in by_table["trxs"]) == tables.read_trxs(spark, small_dir).count()
