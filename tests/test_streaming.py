@@ -3,7 +3,9 @@
 import collections
 import os
 import tempfile
+import time
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 import bruteforce as bf
@@ -16,7 +18,10 @@ from blockledger.streaming.follow import feed_stream, follow
 
 def _split_feed(folder, parts):
     """Write the landed responses, in arrival order, as ``parts`` files of a new folder."""
-    table = pq.read_table(os.path.join(folder, "block_feed.parquet")).sort_by("received_at")
+    table = pq.read_table(os.path.join(folder, "block_feed.parquet"))
+    # Arrival order breaks equal times by the lower-case hash, as the earliest-response rule does.
+    keyed = table.append_column("_hash_key", pc.utf8_lower(table["hash"]))
+    table = keyed.sort_by([("received_at", "ascending"), ("_hash_key", "ascending")]).drop_columns(["_hash_key"])
     target = tempfile.mkdtemp(prefix="feed-")
     step = -(-table.num_rows // parts)
     paths = []
@@ -26,6 +31,20 @@ def _split_feed(folder, parts):
     return target, paths
 
 
+def _land(path, part, order):
+    """Write one part and stamp it ``order`` seconds after a fixed start.
+
+    The file source takes files by modification time, so parts written in
+    quick succession get distinct, increasing times to land in order.
+    """
+    pq.write_table(part, path)
+    stamp = LANDING_START + order
+    os.utime(path, (stamp, stamp))
+
+
+LANDING_START = int(time.time()) - 3600
+
+
 def _expected_blocks(folder):
     feed = pq.read_table(os.path.join(folder, "block_feed.parquet")).to_pylist()
     stored = {r["id"] for r in pq.read_table(os.path.join(folder, "blocks.parquet")).to_pylist()}
@@ -45,14 +64,14 @@ def _store(spark, folder):
 
 def test_batches_and_restart_equal_one_pass(spark, small_dir):
     target, parts = _split_feed(small_dir, 3)
-    for path, part in parts[:2]:
-        pq.write_table(part, path)
+    for k, (path, part) in enumerate(parts[:2]):
+        _land(path, part, k)
     store = _store(spark, small_dir)
     checkpoint = new_work_dir(spark, "stream-checkpoint")
     follow(store, feed_stream(spark, target, max_files_per_trigger=1), checkpoint)
     first = store.appended("blocks").count()
     # The last file lands after the stream stopped; the restart picks it up.
-    pq.write_table(parts[2][1], parts[2][0])
+    _land(parts[2][0], parts[2][1], 2)
     follow(store, feed_stream(spark, target, max_files_per_trigger=1), checkpoint)
     got = {r.id: bytes(r.hash) for r in store.appended("blocks").collect()}
     assert got == _expected_blocks(small_dir)
@@ -78,8 +97,8 @@ def test_batches_and_restart_equal_one_pass(spark, small_dir):
 
 def test_feed_rows_follow_incremental_block_rules(spark, small_dir):
     target, parts = _split_feed(small_dir, 1)
-    for path, part in parts:
-        pq.write_table(part, path)
+    for k, (path, part) in enumerate(parts):
+        _land(path, part, k)
     store = _store(spark, small_dir)
     follow(store, feed_stream(spark, target), new_work_dir(spark, "stream-checkpoint"))
     new_ids = {r.id for r in store.appended("blocks").collect()}
