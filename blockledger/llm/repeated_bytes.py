@@ -183,6 +183,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, task_runs: int = TASK_
     runs = docs.mapInArrow(_runs(length), "doc_id long, text_hash long, first int, places int, anchor int, a long, x long")
     frequent = runs.groupBy("a").agg(
         F.count("*").alias("n_runs"), (F.min("x") == F.max("x")).alias("alike")).where("n_runs > 1")
+    # Written first, so that the join may split the runs of a frequent anchor over several tasks.
+    frequent.write.parquet(f"{folder}/frequent")
+    frequent = spark.read.schema(frequent.schema).parquet(f"{folder}/frequent")
     runs.join(frequent, "a").write.partitionBy("alike").parquet(f"{folder}/runs")
     near = spark.read.schema(
         "a long, doc_id long, text_hash long, first int, places int, anchor int, x long, n_runs long, alike boolean"
