@@ -127,7 +127,10 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: in
         inside = [F.col("doc_id") > low] * (low is not None) + [F.col("doc_id") <= high] * (high is not None)
         runs.add(lines.where(reduce(Column.__and__, inside, F.lit(True))))
 
-    dropped = (lines.join(runs.repeated(min_docs), KEY).where(F.col("doc_id") < F.col("last_doc"))
+    # Written first, so that the join may split the lines of a frequent key over several tasks.
+    runs.repeated(min_docs).write.parquet(f"{folder}/repeated")
+    repeated = spark.read.schema("h1 long, h2 long, last_doc long").parquet(f"{folder}/repeated")
+    dropped = (lines.join(repeated, KEY).where(F.col("doc_id") < F.col("last_doc"))
                .groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set("pos")).alias("cuts")))
     marked = (keyed.join(dropped, ["doc_id", "text_hash"], "left")
               .select("row", F.coalesce("cuts", F.array().cast("array<int>")).alias("cuts"),
