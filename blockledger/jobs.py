@@ -344,7 +344,8 @@ def _follow(spark: SparkSession, folder: str):
     from blockledger.streaming.follow import feed_stream, follow
 
     store = _new_store(spark, folder)
-    stream = feed_stream(spark, folder, file_glob="block_feed.parquet")
+    # The pattern matches the table whether it is one file or a folder of part files.
+    stream = feed_stream(spark, f"{folder}/block_feed.parque[t]")
     follow(store, stream, new_work_dir(spark, "follow-checkpoint"))
     return store
 
@@ -374,13 +375,21 @@ def trxs_range_layout(spark: SparkSession, folder: str) -> DataFrame:
     from blockledger.session import new_work_dir
 
     path = new_work_dir(spark, "trxs-by-range")
-    layout.write_trxs_by_range(tables.read_trxs(spark, folder), path)
-    return layout.range_report(spark.read.parquet(path))
+    trxs = tables.read_trxs(spark, folder)
+    layout.write_trxs_by_range(trxs, path)
+    # A fixed schema, since an empty table leaves no file to infer one from.
+    return layout.range_report(spark.read.schema(trxs.schema.add("range_start", "long")).parquet(path))
 
 
-def hash_bucket_layout(spark: SparkSession, folder: str, buckets: int = 8) -> DataFrame:
+# Rows that one bucket of the largest table holds, about a file of 256 MB.
+ROWS_PER_BUCKET = 4_000_000
+
+
+def hash_bucket_layout(spark: SparkSession, folder: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Bucket outputs and spent on tx_hash and inputs on in_hash; report each table.
 
+    The number of buckets, 8 or more, follows the larger table's rows.
+
     ``spent`` is rebuilt from the bucketed outputs and inputs with no shuffle
     and written bucketed too.
     """
@@ -390,6 +399,8 @@ def hash_bucket_layout(spark: SparkSession, folder: str, buckets: int = 8) -> Da
     from blockledger.session import new_work_dir
 
     t = _store(spark, folder)
+    rows = max(t["outputs"].count(), t["inputs"].count())
+    buckets = max(8, -(-rows // rows_per_bucket))
     root = new_work_dir(spark, "bucketed")
     tag = uuid.uuid4().hex[:12]
     outputs = layout.write_bucketed(t["outputs"], f"outputs_{tag}", f"{root}/outputs", "tx_hash", buckets,

@@ -6,7 +6,9 @@ round each block jumps to its pointer's pointer — so a chain of ``D`` blocks
 needs ``log2(D)`` self-joins of the header table instead of ``D`` rounds. The
 jump tables of every round are kept and reused:
 
-* heights: the jump that ends at a stored block gives ``stored id + distance``;
+* heights: a block whose parent is stored has the stored height + 1; every round
+  a block without a height takes that of its jump target plus the distance,
+  so stored blocks that are in the files too don't get in the way;
 * run of descendants: carried in the same rounds — each block offers its
   run plus its jump distance to its jump target, the maximum winning;
 * active chain: at each height the block with the longest run wins (ties: the
@@ -27,6 +29,9 @@ from pyspark.sql import functions as F
 
 from blockledger.session import cut_lineage
 
+# The parent hash of a chain's first block.
+NO_PARENT = bytes(32)
+
 
 @dataclass
 class ChainResolution:
@@ -59,8 +64,8 @@ def block_headers(decoded_blocks: DataFrame) -> DataFrame:
             .groupBy("hash").agg(F.first("prev_hash").alias("prev_hash"), F.max("n_tx").alias("n_tx")))
 
 
-def _jump_tables(headers: DataFrame) -> list[DataFrame]:
-    """Pointer jumping that also carries each block's run of descendants.
+def _jump_tables(headers: DataFrame, stored_blocks: DataFrame, from_genesis: bool) -> list[DataFrame]:
+    """Pointer jumping that also carries each block's height and run of descendants.
 
     Table ``k`` maps each block to its ancestor ``2**k`` up (``cur``, at
     distance ``dist``); a jump that would pass the oldest candidate stops at
@@ -74,13 +79,20 @@ def _jump_tables(headers: DataFrame) -> list[DataFrame]:
     time every jump has reached a non-candidate (the last table).
     """
     has_child = headers.select(F.col("prev_hash").alias("hash"), F.lit(True).alias("_has_child")).distinct()
+    anchors = (stored_blocks.select(F.col("hash").alias("prev_hash"), F.col("id").alias("_base"))
+               .groupBy("prev_hash").agg(F.min("_base").alias("_base")))
+    base = F.col("_base")
+    if from_genesis:
+        base = F.coalesce(base, F.when(F.col("prev_hash") == F.lit(NO_PARENT), F.lit(-1)))
     state = cut_lineage(
-        headers.join(has_child, "hash", "left")
+        headers.join(has_child, "hash", "left").join(anchors, "prev_hash", "left")
         .select("hash", F.col("prev_hash").alias("cur"), F.lit(1).cast("bigint").alias("dist"),
+                (base + 1).cast("bigint").alias("height"),
                 F.when(F.col("_has_child").isNull(), F.lit(0).cast("bigint")).alias("run")))
     tables = [state]
     while True:
-        parent = state.select(F.col("hash").alias("_p"), F.col("cur").alias("_pcur"), F.col("dist").alias("_pd"))
+        parent = state.select(F.col("hash").alias("_p"), F.col("cur").alias("_pcur"), F.col("dist").alias("_pd"),
+                              F.col("height").alias("_ph"))
         offers = (state.filter(F.col("run").isNotNull())
                   .groupBy(F.col("cur").alias("_to")).agg(F.max(F.col("run") + F.col("dist")).alias("_offer")))
         step = (state.join(parent, state["cur"] == parent["_p"], "left")
@@ -88,6 +100,7 @@ def _jump_tables(headers: DataFrame) -> list[DataFrame]:
                 .select("hash",
                         F.coalesce("_pcur", "cur").alias("cur"),
                         (F.col("dist") + F.coalesce("_pd", F.lit(0))).alias("dist"),
+                        F.coalesce("height", F.col("_ph") + F.col("dist")).alias("height"),
                         F.greatest("run", "_offer").alias("run"),
                         F.col("_p").isNotNull().alias("_moved")))
         step = cut_lineage(step)
@@ -109,17 +122,15 @@ def _all_ancestors_ok(flags: DataFrame, tables: list[DataFrame]) -> DataFrame:
     return flags
 
 
-def resolve_chain(headers: DataFrame, stored_blocks: DataFrame) -> ChainResolution:
-    """Heights and the active chain for candidate ``headers`` over stored blocks."""
+def resolve_chain(headers: DataFrame, stored_blocks: DataFrame, from_genesis: bool = False) -> ChainResolution:
+    """Heights and the active chain for candidate ``headers`` over stored blocks.
+
+    ``from_genesis`` gives height 0 to a block whose parent is 32 zero bytes,
+    which lets an empty store load a chain from its first block.
+    """
     headers = cut_lineage(headers.select("hash", "prev_hash", "n_tx"))
-    tables = _jump_tables(headers)
-    final = tables[-1]
-    anchors = (stored_blocks.select(F.col("hash").alias("cur"), F.col("id").alias("_base"))
-               .groupBy("cur").agg(F.min("_base").alias("_base")))
-    heights = cut_lineage(
-        final.join(anchors, "cur", "left")
-        .select("hash", (F.col("_base") + F.col("dist")).alias("height"), "run")
-        .join(headers, "hash"))
+    tables = _jump_tables(headers, stored_blocks, from_genesis)
+    heights = cut_lineage(tables[-1].select("hash", "height", "run").join(headers, "hash"))
     ranked = heights.filter(F.col("height").isNotNull())
     by_height = Window.partitionBy("height")
     order = by_height.orderBy(F.col("run").desc(), F.col("hash").asc())

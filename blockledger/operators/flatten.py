@@ -29,10 +29,10 @@ def signed_index(col: Column) -> Column:
 
 def is_coinbase_by_content(inputs: Column) -> Column:
     """The transaction's only input is the null outpoint."""
-    first = inputs[0]
-    return ((F.size(inputs) == 1)
-            & (first["prev_txid"] == F.lit(NULL_TXID))
-            & (first["prev_index"] == F.lit(NULL_INDEX)))
+    first = F.get(inputs, F.lit(0))
+    return F.coalesce(
+        (F.size(inputs) == 1) & (first["prev_txid"] == F.lit(NULL_TXID)) & (first["prev_index"] == F.lit(NULL_INDEX)),
+        F.lit(False))
 
 
 def blocks_rows(nested: DataFrame) -> DataFrame:

@@ -131,13 +131,17 @@ def write_clustered(df: DataFrame, path: str, sort_column: str, bloom_columns: l
                     files: int | None = None) -> None:
     """Write ``df`` range-partitioned and sorted on ``sort_column``, with bloom filters.
 
+    The bloom columns also take part in the ranges, so the rows of one frequent
+    value spread over several files.
+
     Sorted files give tight per-row-group min/max on the sort column; bloom
     filters let lookups on the other columns skip row groups too. Without
     ``files`` adaptive execution merges adjacent ranges up to its advisory
     partition size, so file sizes follow the data.
     """
-    ranged = df.repartitionByRange(files, sort_column) if files else df.repartitionByRange(sort_column)
-    writer = ranged.sortWithinPartitions(sort_column).write.mode("errorifexists")
+    keys = [sort_column, *bloom_columns]
+    ranged = df.repartitionByRange(files, *keys) if files else df.repartitionByRange(*keys)
+    writer = ranged.sortWithinPartitions(*keys).write.mode("errorifexists")
     for col in bloom_columns:
         writer = writer.option(f"parquet.bloom.filter.enabled#{col}", "true")
     writer.parquet(path)

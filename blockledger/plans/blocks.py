@@ -36,9 +36,10 @@ def decoded_block_files(block_files: DataFrame) -> DataFrame:
     return cut_lineage(decode_block_files(block_files))
 
 
-def file_chain(block_files: DataFrame, stored_blocks: DataFrame) -> FileChain:
+def file_chain(block_files: DataFrame, stored_blocks: DataFrame, from_genesis: bool = False) -> FileChain:
+    """The files' blocks and their active chain; ``from_genesis`` as in ``resolve_chain``."""
     decoded = decoded_block_files(block_files)
-    return FileChain(decoded, resolve_chain(block_headers(decoded), stored_blocks))
+    return FileChain(decoded, resolve_chain(block_headers(decoded), stored_blocks, from_genesis))
 
 
 # Chosen records up to which the record keys are broadcast to the decoded

@@ -235,8 +235,11 @@ class Store:
         return self._read(table).filter(F.col("load_id") == F.lit(load_id)).select(*TABLE_SCHEMAS[table].names)
 
     def commit_blocks(self, blocks_rows: DataFrame, load_id: str) -> None:
-        """Append the attempt's blocks rows as one file: this makes it visible."""
-        (blocks_rows.select(*S.BLOCKS.names).withColumn("load_id", F.lit(load_id)).coalesce(1)
+        """Append the attempt's blocks rows as one file: this makes it visible.
+
+        Only these narrow rows meet in one task; the nested blocks are read in parallel.
+        """
+        (blocks_rows.select(*S.BLOCKS.names).withColumn("load_id", F.lit(load_id)).repartition(1)
          .write.mode("append").partitionBy("load_id").parquet(self.path("blocks")))
 
     def wipe(self, prefix: str = "") -> list[str]:

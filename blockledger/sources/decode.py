@@ -57,6 +57,8 @@ def _file_batches(batches):
                         yield pa.RecordBatch.from_pylist(rows, schema=out_schema)
                         rows = []
             except (DecodeError, KeyError, ValueError) as err:
+                broken = getattr(err, "offset", None)
+                offset = offset if broken is None else broken
                 raise DecodeError(f"malformed block record in {path} at byte {offset}: {err}") from err
     if rows:
         yield pa.RecordBatch.from_pylist(rows, schema=out_schema)

@@ -72,7 +72,7 @@ def resolve(headers: dict, stored: dict):
     def a(x):
         if x not in active:
             prev = headers[x]
-            active[x] = x in chosen and (prev not in headers or a(prev))
+            active[x] = x in chosen and (height.get(prev) is None or a(prev))
         return active[x]
 
     for x in headers:

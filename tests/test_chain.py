@@ -10,6 +10,7 @@ import chainbuilder as cb
 from blockledger import jobs, schema as S
 from blockledger.operators import flatten
 from blockledger.plans.blocks import file_chain
+from blockledger.sources.decode import decode_block_files
 
 
 def _files(spark, folder):
@@ -233,3 +234,30 @@ def test_random_forests_match_bruteforce(spark, seed):
     got = {bytes(r.hash): r.height for r in resolve_chain(df, blocks).active.collect()}
     height, active = bf.resolve(headers, stored)
     assert got == {h: height[h] for h in active}
+
+
+def _chain_of(length):
+    """A made-up chain from its first block: hashes, and the file that holds it."""
+    hashes, content, parent = [], b"", bytes(32)
+    for height in range(length):
+        parent, raw = cb.block(parent, [cb.coinbase(height + 1)], nonce=height)
+        hashes.append(parent)
+        content += cb.record(raw)
+    return hashes, content
+
+
+@pytest.mark.parametrize("stored, from_genesis, first", [
+    ([0, 1], False, 1), ([0, 1, 3], False, 1), ([], False, None), ([], True, 0), ([2], True, 0)])
+def test_heights_when_files_overlap_the_store(spark, stored, from_genesis, first):
+    hashes, content = _chain_of(6)
+    files = spark.createDataFrame([("f", content)], S.BLOCK_FILES)
+    blocks = spark.createDataFrame([(i, hashes[i], bytes(32), 100) for i in stored], S.BLOCKS)
+    got = {bytes(r.hash): r.height for r in file_chain(files, blocks, from_genesis).resolution.active.collect()}
+    assert got == ({} if first is None else {hashes[i]: i for i in range(first, 6)})
+
+
+def test_broken_framing_names_its_own_offset(spark):
+    _, content = _chain_of(1)
+    files = spark.createDataFrame([("f", content + b"junk after the record")], S.BLOCK_FILES)
+    with pytest.raises(Exception, match=f"in f at byte {len(content)}"):
+        decode_block_files(files).collect()

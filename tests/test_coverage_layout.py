@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from blockledger import schema as S
+from blockledger import jobs, schema as S
 from blockledger.operators import coverage, export, flatten, layout, ledger, lookup, validate
 
 
@@ -137,3 +137,16 @@ def test_clustered_files_cover_disjoint_key_ranges(spark, small_dir):
         assert all(a.max_key <= b.min_key for a, b in zip(files, files[1:])), table
     assert sum(r.rows for r in by_table["outputs"]) == tables.read_outputs(spark, small_dir).count()
     assert sum(r.rows for r in by_table["trxs"]) == tables.read_trxs(spark, small_dir).count()
+
+
+def test_layouts_take_empty_tables_and_size_their_buckets(spark, small_dir, tmp_path):
+    for name in os.listdir(small_dir):
+        if name != "trxs.parquet":
+            os.symlink(os.path.join(small_dir, name), tmp_path / name)
+    spark.read.parquet(f"{small_dir}/trxs.parquet").where("false").write.parquet(str(tmp_path / "trxs.parquet"))
+    assert jobs.trxs_range_layout(spark, str(tmp_path)).count() == 0
+    outputs = spark.read.parquet(f"{small_dir}/txouts.parquet").count()
+    inputs = spark.read.parquet(f"{small_dir}/txins.parquet").count()
+    per_bucket = max(outputs, inputs) // 12
+    got = {r.table_name: (r.rows, r.buckets) for r in jobs.hash_bucket_layout(spark, small_dir, per_bucket).collect()}
+    assert got["outputs"] == (outputs, 13) and got["inputs"] == (inputs, 13)

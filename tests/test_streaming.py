@@ -107,3 +107,15 @@ def test_feed_rows_follow_incremental_block_rules(spark, small_dir):
     # Loaded rows use the default rules: coinbases have no input row and ins = 0.
     assert all(r.ins == 0 for r in trxs if r.coinbase)
     assert store.appended("inputs").filter("in_index = -1").count() == 0
+
+
+def test_feed_gives_the_same_as_one_file_and_as_a_folder(spark, small_dir, tmp_path):
+    for name in os.listdir(small_dir):
+        if name != "block_feed.parquet":
+            os.symlink(os.path.join(small_dir, name), tmp_path / name)
+    parts, files = _split_feed(small_dir, 3)
+    for order, (path, part) in enumerate(files):
+        _land(path, part, order)
+    os.symlink(parts, tmp_path / "block_feed.parquet")
+    rows = [sorted(map(repr, jobs.follow_block_feed(spark, folder).collect())) for folder in (small_dir, str(tmp_path))]
+    assert rows[0] == rows[1] and rows[0]
