@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockledger.operators import coverage, flatten, ledger, lookup, reports, validate
+from blockledger.operators import coverage, flatten, flows, ledger, lookup, reports, validate
 from blockledger.plans import blocks as source_blocks
 from blockledger.sources import tables
 from blockledger.sources.decode import decode_block_feed, decode_block_files, public_txs
@@ -25,8 +25,18 @@ def _store(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 # ---------------------------------------------------------------- ledger
 
 def spent_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the spent table anew in buckets of ``tx_hash`` and point the view ``spent`` at it; its rows."""
+    import uuid
+
+    from blockledger.operators import layout
+    from blockledger.session import new_work_dir
+
     t = _store(spark, folder)
-    return ledger.spent_outputs(t["outputs"], t["inputs"])
+    spent = layout.write_bucketed(ledger.spent_outputs(t["outputs"], t["inputs"]), f"spent_{uuid.uuid4().hex}",
+                                  new_work_dir(spark, "spent"), "tx_hash", layout.bucket_count(t["inputs"].count()),
+                                  ["tx_hash", "index"])
+    spent.createOrReplaceTempView("spent")
+    return spent
 
 
 def received_by_address(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +44,8 @@ def received_by_address(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def debited_by_address(spark: SparkSession, folder: str) -> DataFrame:
-    return ledger.debited_by_address(spent_outputs(spark, folder))
+    t = _store(spark, folder)
+    return ledger.debited_by_address(ledger.spent_outputs(t["outputs"], t["inputs"]))
 
 
 def accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,6 +76,24 @@ def dangling_inputs(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.dangling_inputs(t["outputs"], t["inputs"])
 
 
+def address_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses grouped by probable owner: those whose coins were spent together."""
+    t = _store(spark, folder)
+    return flows.address_clusters(t["outputs"], t["inputs"])
+
+
+def balance_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each address's balance after every height that touched it."""
+    t = _store(spark, folder)
+    return flows.balance_history(t["trxs"], t["outputs"], t["inputs"])
+
+
+def trace_funds(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the coins of the most frequent address went, to any depth."""
+    t = _store(spark, folder)
+    return flows.trace_funds(t["outputs"], t["inputs"], lookup.most_frequent_address(t["outputs"]))
+
+
 # ---------------------------------------------------------------- coverage
 
 def source_tip(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,6 +256,12 @@ def inputs_rows(spark: SparkSession, folder: str) -> DataFrame:
     return flatten.inputs_rows(_file_chain(spark, folder).nested)
 
 
+def block_fees(spark: SparkSession, folder: str) -> DataFrame:
+    """Reward and fees of every active-chain block in the node files."""
+    chain = _file_chain(spark, folder)
+    return flows.block_fees(chain.nested, chain.decoded, tables.read_outputs(spark, folder))
+
+
 def _feed_chosen_nested(spark: SparkSession, folder: str) -> DataFrame:
     return source_blocks.feed_nested(source_blocks.earliest_responses(tables.read_block_feed(spark, folder)))
 
@@ -248,30 +283,30 @@ def _new_store(spark: SparkSession, folder: str):
     return Store(spark, new_work_dir(spark, "store"), base=tables.read_store_tables(spark, folder))
 
 
-def _new_file_rows(spark: SparkSession, folder: str):
-    """Outputs and inputs rows of active-chain file blocks at heights not stored."""
-    t = _store(spark, folder)
-    chain = source_blocks.file_chain(tables.read_block_files(spark, folder), t["blocks"])
-    fresh = chain.resolution.active.join(t["blocks"].select(F.col("id").alias("height")), "height", "left_anti")
-    nested = source_blocks.on_chain(chain.decoded, fresh)
-    return t, flatten.outputs_rows(nested), flatten.inputs_rows(nested)
-
-
 def incremental_spent_delta(spark: SparkSession, folder: str) -> DataFrame:
-    """Spent rows that the not-yet-stored file blocks add, late funding included."""
-    t, new_outputs, new_inputs = _new_file_rows(spark, folder)
-    return ledger.spent_delta(t["outputs"], t["inputs"], new_outputs, new_inputs)
+    """Load the file blocks at heights not stored; the spent rows that this appends, late funding included."""
+    from blockledger.plans.load import load_attempt
+
+    store = _new_store(spark, folder)
+    stored = store.table("blocks")
+    chain = source_blocks.file_chain(tables.read_block_files(spark, folder), stored)
+    fresh = chain.resolution.active.join(stored.select(F.col("id").alias("height")), "height", "left_anti")
+    load_id = load_attempt(store, source_blocks.on_chain(chain.decoded, fresh), "new-heights")
+    return store.read_attempt("spent", load_id)
 
 
 def late_funding_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """Spent rows stored inputs gain once the store's holes are loaded from the files."""
-    t = _store(spark, folder)
-    top = t["blocks"].agg(F.max("id")).first()[0]
-    holes = coverage.missing_heights(t["blocks"], None if top is None else top - 1)
-    chain = source_blocks.file_chain(tables.read_block_files(spark, folder), t["blocks"])
+    """Load the store's holes from the files; the spent rows that inputs stored before gain by it."""
+    from blockledger.plans.load import load_attempt
+
+    store = _new_store(spark, folder)
+    stored = store.table("blocks")
+    top = stored.agg(F.max("id")).first()[0]
+    holes = coverage.missing_heights(stored, None if top is None else top - 1)
+    chain = source_blocks.file_chain(tables.read_block_files(spark, folder), stored)
     at_holes = chain.resolution.active.join(holes.withColumnRenamed("id", "height"), "height", "left_semi")
-    new_outputs = flatten.outputs_rows(source_blocks.on_chain(chain.decoded, at_holes))
-    return ledger.spent_outputs(new_outputs, t["inputs"])
+    load_id = load_attempt(store, source_blocks.on_chain(chain.decoded, at_holes), "holes")
+    return ledger.spent_outputs(store.read_attempt("outputs", load_id), tables.read_inputs(spark, folder))
 
 
 def bulk_load_block_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,9 +322,9 @@ def bulk_load_block_files(spark: SparkSession, folder: str) -> DataFrame:
 def accounts_after_load(spark: SparkSession, folder: str) -> DataFrame:
     """Balances after a bulk load, from the per-load balance deltas the store keeps.
 
-    Nothing is recomputed over the history: each load appended the received
-    and debited sums of its own rows, so this equals ``accounts`` over the
-    enlarged tables at the cost of one aggregate over the deltas.
+    Each load appended the received and debited sums of its own rows, so this
+    equals ``accounts`` over the enlarged tables. The sums of tables from an
+    earlier loader are worked out on reading, until the store is compacted.
     """
     from blockledger.plans.load import bulk_load
 
@@ -299,35 +334,42 @@ def accounts_after_load(spark: SparkSession, folder: str) -> DataFrame:
     return store.accounts()
 
 
-class LoadStopped(RuntimeError):
-    """Raised to stop a load part-way, as a crash would."""
+def resume_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
+    """A bulk load of the lower half of the heights, then one that goes on to the end; the appended blocks rows."""
+    from blockledger.plans.load import bulk_load
 
+    store = _new_store(spark, folder)
+    chain = source_blocks.file_chain(tables.read_block_files(spark, folder), store.table("blocks"))
+    start = coverage.resume_height(store.table("blocks")).first()[0]
+    top = chain.resolution.active.agg(F.max("height")).first()[0]
+    bulk_load(store, chain, end=start if top is None else (start + max(start, top + 1)) // 2, collect_statistics=False)
+    bulk_load(store, chain)
+    return store.appended("blocks").select("id", "hash", "coinbase", "blksize")
 
-def resume_bulk_load(spark: SparkSession, folder: str, batch_blocks: int = 8) -> DataFrame:
-    """A bulk load stopped inside its second batch, then rerun to the end.
 
-    The stopped attempt wrote its child rows but not its blocks rows, so it
-    stays invisible; the rerun starts after the highest stored height and
-    the appended blocks equal one uninterrupted load.
-    """
+def first_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the block files into an empty store; each block with the rows that it added."""
+    from blockledger.plans.load import bulk_load
+    from blockledger.plans.store import Store
+    from blockledger.session import new_work_dir
+
+    store = Store(spark, new_work_dir(spark, "store"))
+    store.create_tables()
+    chain = source_blocks.first_chain(tables.read_block_files(spark, folder), tables.read_block_feed(spark, folder))
+    bulk_load(store, chain)
+    return reports.rows_per_block(store.table("blocks"), chain.nested, store.table("outputs"))
+
+
+def compact_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Bulk-load the block files, then rewrite the live tables in the store's layout; rows per table."""
+    from blockledger.operators import layout
     from blockledger.plans.load import bulk_load
 
     store = _new_store(spark, folder)
-    files = tables.read_block_files(spark, folder)
-    attempts = []
-
-    def stop_in_second_batch(stage: str) -> None:
-        attempts.append(stage)
-        if len(attempts) == 2:
-            raise LoadStopped(f"stopped after stage {stage}")
-
-    try:
-        bulk_load(store, source_blocks.file_chain(files, store.table("blocks")),
-                  batch_blocks=batch_blocks, interrupt=stop_in_second_batch)
-    except LoadStopped:
-        pass
-    bulk_load(store, source_blocks.file_chain(files, store.table("blocks")), batch_blocks=batch_blocks)
-    return store.appended("blocks").select("id", "hash", "coinbase", "blksize")
+    bulk_load(store, source_blocks.file_chain(tables.read_block_files(spark, folder), store.table("blocks")))
+    store.compact()
+    names = ["blocks", "trxs", "outputs", "inputs", "spent"]
+    return reports.rows_per_table({n: store.table(n) for n in names}, {"trxs": "block_id", **layout.BUCKET_COLUMNS})
 
 
 def backfill_missing_heights(spark: SparkSession, folder: str) -> DataFrame:
@@ -381,11 +423,7 @@ def trxs_range_layout(spark: SparkSession, folder: str) -> DataFrame:
     return layout.range_report(spark.read.schema(trxs.schema.add("range_start", "long")).parquet(path))
 
 
-# Rows that one bucket of the largest table holds, about a file of 256 MB.
-ROWS_PER_BUCKET = 4_000_000
-
-
-def hash_bucket_layout(spark: SparkSession, folder: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def hash_bucket_layout(spark: SparkSession, folder: str, rows_per_bucket: int | None = None) -> DataFrame:
     """Bucket outputs and spent on tx_hash and inputs on in_hash; report each table.
 
     The number of buckets, 8 or more, follows the larger table's rows.
@@ -399,8 +437,7 @@ def hash_bucket_layout(spark: SparkSession, folder: str, rows_per_bucket: int =
     from blockledger.session import new_work_dir
 
     t = _store(spark, folder)
-    rows = max(t["outputs"].count(), t["inputs"].count())
-    buckets = max(8, -(-rows // rows_per_bucket))
+    buckets = layout.bucket_count(max(t["outputs"].count(), t["inputs"].count()), rows_per_bucket or layout.ROWS_PER_BUCKET)
     root = new_work_dir(spark, "bucketed")
     tag = uuid.uuid4().hex[:12]
     outputs = layout.write_bucketed(t["outputs"], f"outputs_{tag}", f"{root}/outputs", "tx_hash", buckets,

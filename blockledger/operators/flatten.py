@@ -77,20 +77,21 @@ def trxs_rows(nested: DataFrame, keep_coinbase_input: bool = False) -> DataFrame
         F.col("height").alias("block_id"))
 
 
-def outputs_rows(nested: DataFrame) -> DataFrame:
-    """``outputs`` rows: one per output and address, each with the full value.
+def outputs_rows(nested: DataFrame, with_height: bool = False) -> DataFrame:
+    """``outputs`` rows: one per output and address, each with the full value; ``height`` too if wanted.
 
     An output with no address gives no row but keeps its position.
     """
     outs = (_transactions(nested)
-            .select(F.col("tx.txid").alias("tx_hash"), F.posexplode("tx.outputs").alias("index", "o")))
+            .select("height", F.col("tx.txid").alias("tx_hash"), F.posexplode("tx.outputs").alias("index", "o")))
     return outs.select(
         F.col("o.value").cast(S.AMOUNT).alias("value"), F.col("index").cast("int").alias("index"),
-        F.explode("o.addresses").alias("address"), "tx_hash").select(*S.OUTPUTS.names)
+        F.explode("o.addresses").alias("address"), "tx_hash", "height",
+    ).select(*S.OUTPUTS.names, *(["height"] if with_height else []))
 
 
-def inputs_rows(nested: DataFrame, keep_coinbase_input: bool = False) -> DataFrame:
-    """``inputs`` rows, one per input with the outpoint it spends.
+def inputs_rows(nested: DataFrame, keep_coinbase_input: bool = False, with_height: bool = False) -> DataFrame:
+    """``inputs`` rows, one per input with the outpoint it spends; ``height`` too if wanted.
 
     Default rules drop the coinbase's null input; ``keep_coinbase_input=True``
     keeps every input, the null outpoint becoming ``in_index = -1``.
@@ -98,10 +99,10 @@ def inputs_rows(nested: DataFrame, keep_coinbase_input: bool = False) -> DataFra
     txs = _transactions(nested)
     if not keep_coinbase_input:
         txs = txs.filter(~is_coinbase_by_content(F.col("tx.inputs")))
-    ins = txs.select(F.col("tx.txid").alias("tx_hash"), F.posexplode("tx.inputs").alias("index", "i"))
+    ins = txs.select("height", F.col("tx.txid").alias("tx_hash"), F.posexplode("tx.inputs").alias("index", "i"))
     return ins.select("tx_hash", F.col("index").cast("int").alias("index"),
                       F.col("i.prev_txid").alias("in_hash"),
-                      signed_index(F.col("i.prev_index")).alias("in_index"))
+                      signed_index(F.col("i.prev_index")).alias("in_index"), *(["height"] if with_height else []))
 
 
 def nested_outputs(nested: DataFrame) -> DataFrame:

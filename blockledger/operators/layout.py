@@ -87,9 +87,16 @@ SELECT range_start,
 FROM r GROUP BY range_start
 """
 
-# Bucket column of each stored table; 8 buckets suit tests only, so the
-# count is a parameter sized to the data.
+# Bucket column of each stored table, and the position that completes its outpoint.
 BUCKET_COLUMNS = {"outputs": "tx_hash", "spent": "tx_hash", "inputs": "in_hash"}
+POSITION_COLUMNS = {"outputs": "index", "spent": "index", "inputs": "in_index"}
+# Rows that one bucket of the largest table holds, about a file of 256 MB.
+ROWS_PER_BUCKET = 4_000_000
+
+
+def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Buckets for a table of ``rows`` rows: 8 or more."""
+    return max(8, -(-rows // rows_per_bucket))
 
 
 def write_bucketed(df: DataFrame, table_name: str, path: str, column: str, buckets: int,
@@ -106,6 +113,15 @@ def write_bucketed(df: DataFrame, table_name: str, path: str, column: str, bucke
     return df.sparkSession.table(table_name)
 
 
+def open_bucketed(spark: SparkSession, table_name: str, path: str, table_schema: T.StructType, column: str,
+                  buckets: int) -> DataFrame:
+    """A table that ``write_bucketed`` wrote, also in a session whose catalog doesn't know it yet."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table_schema)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{table_name}` ({columns}) USING parquet "
+              f"CLUSTERED BY (`{column}`) INTO {buckets} BUCKETS LOCATION '{path}'")
+    return spark.table(table_name)
+
+
 def bucketed_spent(outputs: DataFrame, inputs: DataFrame) -> DataFrame:
     """The spend join over tables bucketed on the hash column.
 

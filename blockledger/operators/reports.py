@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blockledger.operators import flatten
+
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table: ``table_name``, ``rows`` (repeats included, zeros kept)."""
@@ -113,3 +115,26 @@ MULTI_ADDRESS_OUTPUTS_SQL = """
 SELECT tx_hash, "index", count(DISTINCT address) AS n_addresses, count(*) AS n_rows, min(value) AS value
 FROM txouts GROUP BY tx_hash, "index" HAVING count(DISTINCT address) > 1
 """
+
+
+def rows_per_table(tables: dict[str, DataFrame], split_by: dict[str, str]) -> DataFrame:
+    """Rows and different rows of each table, with the column that its files are split by."""
+    return reduce(DataFrame.unionByName, [
+        df.groupBy(*df.columns).agg(F.count("*").alias("_n")).agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("n_rows"), F.count("*").alias("n_distinct"))
+        .select(F.lit(name).alias("table_name"), F.lit(split_by.get(name)).cast("string").alias("split_by"), "n_rows", "n_distinct")
+        for name, df in tables.items()])
+
+
+def rows_per_block(blocks: DataFrame, nested: DataFrame, outputs: DataFrame) -> DataFrame:
+    """``blocks`` rows with the number of rows each ``nested`` block adds to the other tables.
+
+    ``n_spent`` counts the pairs of its inputs and the ``outputs`` rows that they spend.
+    """
+    inputs = flatten.inputs_rows(nested, with_height=True)
+    spends = inputs.select(F.col("in_hash").alias("tx_hash"), F.col("in_index").alias("index"), "height")
+    added = {"n_trxs": nested.select("height", F.explode("txs")), "n_outputs": flatten.outputs_rows(nested, with_height=True),
+             "n_inputs": inputs, "n_spent": outputs.join(spends, ["tx_hash", "index"])}
+    tagged = reduce(DataFrame.union, [df.select("height", F.lit(name).alias("_what")) for name, df in added.items()])
+    counts = tagged.groupBy(F.col("height").alias("id")).agg(*[F.count_if(F.col("_what") == name).alias(name) for name in added])
+    return blocks.join(counts, "id", "left").select(*blocks.columns, *[F.coalesce(name, F.lit(0)).alias(name) for name in added])

@@ -42,6 +42,19 @@ def file_chain(block_files: DataFrame, stored_blocks: DataFrame, from_genesis: b
     return FileChain(decoded, resolve_chain(block_headers(decoded), stored_blocks, from_genesis))
 
 
+def first_chain(block_files: DataFrame, feed: DataFrame) -> FileChain:
+    """The files' blocks and their active chain for an empty store.
+
+    Heights count from the block without a parent. Where the files don't reach
+    back to it, the node responses tell the height of the files' oldest parents.
+    """
+    decoded = decoded_block_files(block_files)
+    headers = block_headers(decoded)
+    parents = (feed.groupBy(F.unhex("hash").alias("hash")).agg(F.min("height").alias("id"))
+               .join(headers.select("hash"), "hash", "left_anti"))
+    return FileChain(decoded, resolve_chain(headers, parents, from_genesis=True))
+
+
 # Chosen records up to which the record keys are broadcast to the decoded
 # blocks (about 60 bytes per key); above it the join shuffles both sides.
 BROADCAST_RECORD_KEYS = 2_000_000

@@ -98,7 +98,7 @@ def bulk_load(store: Store, chain: FileChain, start: int | None = None, end: int
         start = coverage.resume_height(blocks).first()[0]
     if end is None:
         top = _max_height(chain.resolution.active)
-        end = 0 if top is None else top + 1
+        end = start if top is None else max(start, top + 1)
     if start is not None and end is not None and start > end:
         raise ValueError(f"start {start} is after end {end}")
     wanted = (chain.resolution.active

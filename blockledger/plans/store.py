@@ -9,6 +9,9 @@ blocks landed is invisible, and its heights are simply loaded again.
 
 The store may sit on top of base tables an earlier loader left (read in
 place, never copied); visible rows are the base rows plus committed appends.
+``compact`` rewrites all visible rows as a new base, so that small files don't
+pile up: ``trxs`` by height range, ``outputs``, ``inputs`` and ``spent`` in
+buckets of the hash that lookups and the spend join use.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from blockledger import schema as S
-from blockledger.operators import ledger
+from blockledger.operators import layout, ledger
 from blockledger.operators.layout import column_sketches, merge_column_sketches
 
 
@@ -57,6 +60,14 @@ TABLE_SCHEMAS = {**S.STORE_SCHEMAS, "balances": BALANCES, "column_stats": COLUMN
 BASE_STATS_COMMITS = T.StructType([T.StructField("attempt", T.StringType())])
 # One row per wipe; the number of rows is the store's current epoch.
 WIPES = T.StructType([T.StructField("epoch", T.IntegerType()), T.StructField("wiped_at", T.TimestampType())])
+# One row per finished compaction; its folder holds the tables and the ids of the loads in them.
+COMPACTIONS = T.StructType([
+    T.StructField("epoch", T.IntegerType()),
+    T.StructField("folder", T.StringType()),
+    T.StructField("buckets", T.IntegerType()),
+    T.StructField("done_at", T.TimestampType()),
+])
+LOADS = T.StructType([T.StructField("load_id", T.StringType())])
 # Child tables are written before blocks; blocks commit the attempt.
 CHILD_TABLES = ["trxs", "outputs", "inputs", "spent", "balances"]
 
@@ -88,6 +99,10 @@ class Store:
         if self.base and "balances" not in self.base:
             self.base["balances"] = balance_deltas(self.base["outputs"], self.base["spent"])
         self.epoch = self._read_or_empty("_wipes", WIPES).count()
+        if self.epoch:
+            self.base = {}
+        self.compacted: str | None = None
+        self._open_compacted()
 
     # ------------------------------------------------------------ layout
     def path(self, table: str) -> str:
@@ -123,22 +138,34 @@ class Store:
                      .write.mode("append").partitionBy("load_id").parquet(self.path(table)))
 
     # ------------------------------------------------------------ reading
-    def committed_loads(self) -> DataFrame:
-        """Load ids of the current epoch whose blocks rows landed (one row per load, small)."""
+    def _finished_loads(self) -> DataFrame:
         return (self._read("blocks").select("load_id")
                 .filter(F.col("load_id").startswith(f"e{self.epoch}-")).distinct())
 
+    def _outside_base(self, loads: DataFrame) -> DataFrame:
+        """The loads whose rows the last compaction didn't take into the base."""
+        if self.compacted is None:
+            return loads
+        return loads.join(self.spark.read.schema(LOADS).parquet(f"{self.compacted}/loads"), "load_id", "left_anti")
+
+    def committed_loads(self) -> DataFrame:
+        """Load ids of the current epoch whose blocks rows landed, since the last compaction (one row per load, small)."""
+        return self._outside_base(self._finished_loads())
+
     def appended(self, table: str) -> DataFrame:
-        """Committed appended rows of ``table``, with their ``load_id``."""
+        """Rows of ``table`` that loads appended since the last compaction, with their ``load_id``."""
         return self._read(table).join(F.broadcast(self.committed_loads()), "load_id", "left_semi")
 
     def table(self, table: str) -> DataFrame:
         """Visible rows: base rows plus committed appends, the table's own columns."""
+        return self._with_base(table, self.appended(table))
+
+    def _with_base(self, table: str, appended: DataFrame) -> DataFrame:
         cols = TABLE_SCHEMAS[table].names
-        parts = [self.appended(table).select(*cols)]
-        if table in self.base and self.epoch == 0:
+        parts = [appended.select(*cols)]
+        if table in self.base:
             parts.insert(0, self.base[table].select(*cols))
-        elif table == "column_stats" and self.base and self.epoch == 0:
+        elif table == "column_stats" and self.base:
             parts.insert(0, self._base_summaries().select(*cols))
         return reduce(DataFrame.unionByName, parts)
 
@@ -146,21 +173,23 @@ class Store:
         """Column summaries of the base tables: computed on first use, then read back.
 
         The base tables are the bulk of the data, so they are summarised
-        once per store folder, not on every collection. Written like a load:
+        once per base, not on every collection. Written like a load:
         rows under a fresh attempt id, then a one-row commit record; an
         attempt that stopped before its record is never read.
         """
-        commits = self._read_or_empty("_base_stats_commits", BASE_STATS_COMMITS).collect()
+        # A compacted base keeps its summaries in its own folder.
+        prefix = "" if self.compacted is None else self.compacted.removeprefix(f"{self.root}/") + "/"
+        commits = self._read_or_empty(f"{prefix}_base_stats_commits", BASE_STATS_COMMITS).collect()
         if commits:
             attempt = min(r.attempt for r in commits)
         else:
             attempt = uuid.uuid4().hex
             (table_sketches({n: self.base[n] for n in S.STORE_SCHEMAS}).withColumn("attempt", F.lit(attempt))
-             .write.mode("append").partitionBy("attempt").parquet(self.path("_base_stats")))
+             .write.mode("append").partitionBy("attempt").parquet(self.path(f"{prefix}_base_stats")))
             (self.spark.createDataFrame([(attempt,)], BASE_STATS_COMMITS)
-             .write.mode("append").parquet(self.path("_base_stats_commits")))
+             .write.mode("append").parquet(self.path(f"{prefix}_base_stats_commits")))
         stored = T.StructType(COLUMN_STATS.fields + [T.StructField("attempt", T.StringType())])
-        return (self.spark.read.schema(stored).parquet(self.path("_base_stats"))
+        return (self.spark.read.schema(stored).parquet(self.path(f"{prefix}_base_stats"))
                 .filter(F.col("attempt") == F.lit(attempt)).drop("attempt"))
 
     def accounts(self, include_unspent: bool = False) -> DataFrame:
@@ -256,4 +285,48 @@ class Store:
          .select("epoch", F.current_timestamp().alias("wiped_at"))
          .write.mode("append").parquet(self.path("_wipes")))
         self.epoch += 1
+        self.base, self.compacted = {}, None
         return dropped
+
+    # ------------------------------------------------------------ compaction
+    def compact(self, rows_per_bucket: int = layout.ROWS_PER_BUCKET) -> None:
+        """Rewrite all visible rows in the store's layout; later reads and loads use the new files.
+
+        The tables go to a fresh folder and one row appended last makes them
+        the base, so readers see all old tables or all new ones, and a stopped
+        compaction is never seen. Loads that finish meanwhile stay beside the
+        new base. The old files are left to storage retention.
+        """
+        folder = self.path(f"_compacted/{uuid.uuid4().hex}")
+        self._finished_loads().write.parquet(f"{folder}/loads")
+        loads = self._outside_base(self.spark.read.schema(LOADS).parquet(f"{folder}/loads"))
+        rows = {t: self._with_base(t, self._read(t).join(F.broadcast(loads), "load_id", "left_semi"))
+                for t in ["blocks", *CHILD_TABLES]}
+        buckets = layout.bucket_count(max(rows["outputs"].count(), rows["inputs"].count()), rows_per_bucket)
+        rows["blocks"].repartitionByRange("id").sortWithinPartitions("id").write.parquet(f"{folder}/blocks")
+        layout.write_trxs_by_range(rows["trxs"], f"{folder}/trxs")
+        for table, column in layout.BUCKET_COLUMNS.items():
+            layout.write_bucketed(rows[table], self._bucketed_name(table, folder), f"{folder}/{table}", column, buckets,
+                                  [column, layout.POSITION_COLUMNS[table]])
+        sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in BALANCES.fields[1:]]
+        rows["balances"].groupBy("address").agg(*sums).write.parquet(f"{folder}/balances")
+        (self.spark.createDataFrame([(self.epoch, folder, buckets)], "epoch INT, folder STRING, buckets INT")
+         .withColumn("done_at", F.current_timestamp()).write.mode("append").parquet(self.path("_compactions")))
+        self._open_compacted()
+
+    @staticmethod
+    def _bucketed_name(table: str, folder: str) -> str:
+        return f"{table}_{folder.rsplit('/', 1)[-1]}"
+
+    def _open_compacted(self) -> None:
+        """Take the latest finished compaction of this epoch, if any, as the base."""
+        last = (self._read_or_empty("_compactions", COMPACTIONS).filter(F.col("epoch") == self.epoch)
+                .orderBy(F.desc("done_at"), "folder").first())
+        if last is None:
+            return
+        self.compacted = last.folder
+        self.base = {t: self.spark.read.schema(TABLE_SCHEMAS[t]).parquet(f"{last.folder}/{t}").select(*TABLE_SCHEMAS[t].names)
+                     for t in ["blocks", "trxs", "balances"]}
+        for table, column in layout.BUCKET_COLUMNS.items():
+            self.base[table] = layout.open_bucketed(self.spark, self._bucketed_name(table, last.folder), f"{last.folder}/{table}",
+                                                    TABLE_SCHEMAS[table], column, last.buckets)

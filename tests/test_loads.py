@@ -136,15 +136,86 @@ def test_bulk_load_then_spent_equals_full_join(spark, small_dir):
     assert balances(jobs.accounts_after_load(spark, small_dir)) == bf.accounts(outputs, list(want.elements()))
 
 
+def block_keys(df):
+    return sorted((r.id, bytes(r.hash), bytes(r.coinbase), r.blksize) for r in df.collect())
+
+
 def test_resume_after_stop_equals_single_load(spark, small_dir):
-    single = _store_over(spark, small_dir)
-    bulk_load(single, file_chain(tables.read_block_files(spark, small_dir), single.table("blocks")))
-    resumed = jobs.resume_bulk_load(spark, small_dir, batch_blocks=2)
+    store = _store_over(spark, small_dir)
+    chain = file_chain(tables.read_block_files(spark, small_dir), store.table("blocks"))
+    attempts = []
+
+    def crash_in_second_batch(stage):
+        attempts.append(stage)
+        if len(attempts) == 2:
+            raise RuntimeError("made-up crash inside a batch")
+
+    with pytest.raises(RuntimeError):
+        bulk_load(store, chain, batch_blocks=2, interrupt=crash_in_second_batch)
+    bulk_load(store, chain, batch_blocks=4)
+    assert bulk_load(store, chain) == []
+    single = block_keys(jobs.bulk_load_block_files(spark, small_dir))
+    assert block_keys(store.appended("blocks")) == single
+    assert block_keys(jobs.resume_bulk_load(spark, small_dir)) == single
+    want, _, _ = _union_spent(spark, small_dir, store)
+    assert spent_rows(store) == want
+
+
+def table_rows(store):
+    return {t: collections.Counter(map(str, store.table(t).collect())) for t in S.STORE_SCHEMAS}
+
+
+def test_compaction_keeps_all_rows_and_later_loads_build_on_it(spark):
+    store = empty_store(spark)
+    load_attempt(store, micro_nested(spark, [2]), "h2")
+
+    def crash(stage):
+        raise RuntimeError("made-up crash before blocks")
+
+    with pytest.raises(RuntimeError):
+        load_attempt(store, micro_nested(spark, [0]), "h0", interrupt=crash)
+    reader, before = Store(spark, store.root), table_rows(store)
+    store.compact()
+    assert store.compacted and store.appended("trxs").count() == 0
+    assert table_rows(store) == table_rows(reader) == table_rows(Store(spark, store.root)) == before
+    load_attempt(store, micro_nested(spark, [0, 1]), "h01")
+    assert spent_rows(store) == EXPECTED_SPENT
+    before = table_rows(store)
+    store.compact()
+    store.compact()
+    assert table_rows(store) == before
+    assert balances(store.accounts()) == {"A": 1900, "C": 0, "D": 0, "E": 0}
+    store.collect_statistics()
+    _check_statistics(store)
+    found = store.table("outputs").where(F.col("tx_hash") == F.lit(h("T4")))
+    assert "SelectedBucketsCount: 1 out of 8" in found._jdf.queryExecution().toString()
+    assert found.count() == 2
+    store.wipe()
+    assert store.table("trxs").count() == Store(spark, store.root).table("trxs").count() == 0
+
+
+def test_first_load_counts_the_rows_of_every_block(spark, small_dir):
+    got = {r.id: r for r in jobs.first_load(spark, small_dir).collect()}
+    nested = {r.id: r for r in jobs.blocks_rows(spark, small_dir).collect()}
+    assert got and all(bytes(r.hash) == bytes(nested[i].hash) for i, r in got.items() if i in nested)
+    store = {t: spark.table(t).collect() for t in ("trxs", "outputs", "inputs", "spent")}
+    for table, rows in store.items():
+        assert sum(r[f"n_{table}"] for r in got.values()) == len(rows)
+    assert collections.Counter(r.block_id for r in store["trxs"]) == {i: r.n_trxs for i, r in got.items()}
+
+
+def test_new_spent_rows_complete_the_stored_ones(spark, small_dir):
+    store = _store_over(spark, small_dir)
+    old = spent_rows(store)
+    chain = file_chain(tables.read_block_files(spark, small_dir), store.table("blocks"))
+    bulk_load(store, chain, start=0)
 
-    def key(r):
-        return r.id, bytes(r.hash), bytes(r.coinbase), r.blksize
+    def counted(df):
+        return collections.Counter((bytes(r.tx_hash), r["index"], r.address, int(r.value)) for r in df.collect())
 
-    assert sorted(map(key, resumed.collect())) == sorted(map(key, single.appended("blocks").collect()))
+    delta = counted(jobs.incremental_spent_delta(spark, small_dir))
+    assert delta and old + delta == spent_rows(store)
+    assert counted(jobs.late_funding_repair(spark, small_dir)) <= delta
 
 
 def test_backfill_cycles(spark, small_dir):

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from blockledger import jobs
-from blockledger.operators import coverage, export, layout, ledger, lookup, reports, validate
+from blockledger.operators import coverage, export, flows, layout, ledger, lookup, reports, validate
 
 CASES = {
     "source_tip": (jobs.source_tip, coverage.SOURCE_TIP_SQL),
@@ -37,6 +37,7 @@ CASES = {
     "repeated_txids": (jobs.repeated_txids, reports.REPEATED_TXIDS_SQL),
     "addressless_outputs": (jobs.addressless_outputs, reports.ADDRESSLESS_OUTPUTS_SQL),
     "multi_address_outputs": (jobs.multi_address_outputs, reports.MULTI_ADDRESS_OUTPUTS_SQL),
+    "balance_history": (jobs.balance_history, flows.BALANCE_HISTORY_SQL),
     "trxs_range_layout": (jobs.trxs_range_layout, layout.TRXS_RANGE_LAYOUT_SQL),
     "export_delimited_text": (jobs.export_delimited_text, export.EXPORT_DELIMITED_TEXT_SQL),
 }
