@@ -292,7 +292,7 @@ def incremental_spent_delta(spark: SparkSession, folder: str) -> DataFrame:
     chain = source_blocks.file_chain(tables.read_block_files(spark, folder), stored)
     fresh = chain.resolution.active.join(stored.select(F.col("id").alias("height")), "height", "left_anti")
     load_id = load_attempt(store, source_blocks.on_chain(chain.decoded, fresh), "new-heights")
-    return store.read_attempt("spent", load_id)
+    return store.read_attempt("spent", load_id).drop("load_id")
 
 
 def late_funding_repair(spark: SparkSession, folder: str) -> DataFrame:

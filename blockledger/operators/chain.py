@@ -60,7 +60,8 @@ class ChainResolution:
 
 def block_headers(decoded_blocks: DataFrame) -> DataFrame:
     """Distinct headers ``(hash, prev_hash, n_tx)``; repeated records collapse."""
-    return (decoded_blocks.select("hash", "prev_hash", F.size("txs").alias("n_tx"))
+    n_tx = F.col("n_tx") if "n_tx" in decoded_blocks.columns else F.size("txs")
+    return (decoded_blocks.select("hash", "prev_hash", n_tx.alias("n_tx"))
             .groupBy("hash").agg(F.first("prev_hash").alias("prev_hash"), F.max("n_tx").alias("n_tx")))
 
 

@@ -13,6 +13,8 @@ rules find it by position and keep its null input (``ins = 1``,
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,15 +37,18 @@ def is_coinbase_by_content(inputs: Column) -> Column:
         F.lit(False))
 
 
-def blocks_rows(nested: DataFrame) -> DataFrame:
-    """``blocks`` rows: height, hash, txid of the first transaction, size."""
+def blocks_rows(nested: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``blocks`` rows: height, hash, txid of the first transaction, size.
+
+    Here and below, ``keep`` names columns of the nested rows to carry along.
+    """
     return nested.select(F.col("height").alias("id"), "hash",
                          F.col("txs")[0]["txid"].alias("coinbase"),
-                         F.col("size").alias("blksize"))
+                         F.col("size").alias("blksize"), *keep)
 
 
-def _transactions(nested: DataFrame) -> DataFrame:
-    return nested.select("height", F.posexplode("txs").alias("pos", "tx"))
+def _transactions(nested: DataFrame, keep: Sequence[str] = ("height",)) -> DataFrame:
+    return nested.select(*keep, F.posexplode("txs").alias("pos", "tx"))
 
 
 def transaction_scan(nested: DataFrame) -> DataFrame:
@@ -55,14 +60,14 @@ def transaction_scan(nested: DataFrame) -> DataFrame:
         (F.col("pos") == 0).alias("coinbase"))
 
 
-def trxs_rows(nested: DataFrame, keep_coinbase_input: bool = False) -> DataFrame:
+def trxs_rows(nested: DataFrame, keep_coinbase_input: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """``trxs`` rows with real sizes.
 
     Default rules: a coinbase is found by content and counted with no input.
     ``keep_coinbase_input=True``: the coinbase is the first transaction and
     its null input counts.
     """
-    txs = _transactions(nested)
+    txs = _transactions(nested, ["height", *keep])
     n_inputs = F.size("tx.inputs")
     if keep_coinbase_input:
         coinbase = F.col("pos") == 0
@@ -74,35 +79,34 @@ def trxs_rows(nested: DataFrame, keep_coinbase_input: bool = False) -> DataFrame
         F.col("tx.txid").alias("hash"), ins.cast("int").alias("ins"),
         F.size("tx.outputs").cast("int").alias("outs"), F.col("tx.size").alias("txsize"),
         coinbase.alias("coinbase"), F.lit(None).cast(S.TXDATA).alias("txdata"),
-        F.col("height").alias("block_id"))
+        F.col("height").alias("block_id"), *keep)
 
 
-def outputs_rows(nested: DataFrame, with_height: bool = False) -> DataFrame:
-    """``outputs`` rows: one per output and address, each with the full value; ``height`` too if wanted.
+def outputs_rows(nested: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``outputs`` rows: one per output and address, each with the full value.
 
     An output with no address gives no row but keeps its position.
     """
-    outs = (_transactions(nested)
-            .select("height", F.col("tx.txid").alias("tx_hash"), F.posexplode("tx.outputs").alias("index", "o")))
+    outs = (_transactions(nested, keep)
+            .select(*keep, F.col("tx.txid").alias("tx_hash"), F.posexplode("tx.outputs").alias("index", "o")))
     return outs.select(
         F.col("o.value").cast(S.AMOUNT).alias("value"), F.col("index").cast("int").alias("index"),
-        F.explode("o.addresses").alias("address"), "tx_hash", "height",
-    ).select(*S.OUTPUTS.names, *(["height"] if with_height else []))
+        F.explode("o.addresses").alias("address"), "tx_hash", *keep)
 
 
-def inputs_rows(nested: DataFrame, keep_coinbase_input: bool = False, with_height: bool = False) -> DataFrame:
-    """``inputs`` rows, one per input with the outpoint it spends; ``height`` too if wanted.
+def inputs_rows(nested: DataFrame, keep_coinbase_input: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """``inputs`` rows, one per input with the outpoint it spends.
 
     Default rules drop the coinbase's null input; ``keep_coinbase_input=True``
     keeps every input, the null outpoint becoming ``in_index = -1``.
     """
-    txs = _transactions(nested)
+    txs = _transactions(nested, keep)
     if not keep_coinbase_input:
         txs = txs.filter(~is_coinbase_by_content(F.col("tx.inputs")))
-    ins = txs.select("height", F.col("tx.txid").alias("tx_hash"), F.posexplode("tx.inputs").alias("index", "i"))
+    ins = txs.select(*keep, F.col("tx.txid").alias("tx_hash"), F.posexplode("tx.inputs").alias("index", "i"))
     return ins.select("tx_hash", F.col("index").cast("int").alias("index"),
                       F.col("i.prev_txid").alias("in_hash"),
-                      signed_index(F.col("i.prev_index")).alias("in_index"), *(["height"] if with_height else []))
+                      signed_index(F.col("i.prev_index")).alias("in_index"), *keep)
 
 
 def nested_outputs(nested: DataFrame) -> DataFrame:

@@ -23,24 +23,17 @@ def is_coinbase_input(in_hash: Column, in_index: Column) -> Column:
     return (in_hash == F.lit(NULL_OUTPOINT_HASH)) & (in_index == F.lit(-1))
 
 
-def _outpoints(inputs: DataFrame) -> DataFrame:
-    return inputs.select(F.col("in_hash").alias("tx_hash"), F.col("in_index").alias("index"))
+def _outpoints(inputs: DataFrame, *more: Column) -> DataFrame:
+    return inputs.select(F.col("in_hash").alias("tx_hash"), F.col("in_index").alias("index"), *more)
 
 
-def spent_outputs(outputs: DataFrame, inputs: DataFrame, broadcast: str | None = None) -> DataFrame:
+def spent_outputs(outputs: DataFrame, inputs: DataFrame) -> DataFrame:
     """Every stored output row matched by an input spending its outpoint.
 
     An inner equi-join, not a semi join: an output row spent twice, repeated
     or paying several addresses yields a row per matching pair.
-    ``broadcast`` ('outputs' or 'inputs') broadcasts that side; callers pass
-    it only for a side whose size they have checked.
     """
-    outpoints = _outpoints(inputs)
-    if broadcast == "inputs":
-        outpoints = F.broadcast(outpoints)
-    elif broadcast == "outputs":
-        outputs = F.broadcast(outputs)
-    return (outputs.join(outpoints, ["tx_hash", "index"], "inner")
+    return (outputs.join(_outpoints(inputs), ["tx_hash", "index"], "inner")
             .select("tx_hash", "index", "address", "value"))
 
 
@@ -60,15 +53,21 @@ def spent_delta(old_outputs: DataFrame, old_inputs: DataFrame,
     disjoint, so appending them keeps ``spent`` exact whatever order blocks
     arrive in, and funding that lands after its spender is picked up.
 
+    New rows carry the ``load_id`` they belong to, and load ids sort in the order
+    of the loads. A spent row belongs to the later of its two sides, so
+    the table is exact after each of the loads.
+
     With ``broadcast_new`` (for a batch whose size the caller checked) the new
     rows are broadcast and the history is scanned once per term without a
     shuffle; otherwise both terms are shuffled joins.
     """
-    all_outputs = old_outputs.select(*S.OUTPUTS.names).unionByName(new_outputs.select(*S.OUTPUTS.names))
-    side = "inputs" if broadcast_new else None
-    late = "outputs" if broadcast_new else None
-    return (spent_outputs(all_outputs, new_inputs, broadcast=side)
-            .unionByName(spent_outputs(new_outputs, old_inputs, broadcast=late)))
+    old = F.lit("")
+    sent = F.broadcast if broadcast_new else lambda df: df
+    all_outputs = old_outputs.select(*S.OUTPUTS.names, old.alias("load_id")).unionByName(new_outputs)
+    spends = all_outputs.join(sent(_outpoints(new_inputs, F.col("load_id").alias("spent_by"))), ["tx_hash", "index"])
+    late = sent(new_outputs).join(_outpoints(old_inputs, old.alias("spent_by")), ["tx_hash", "index"])
+    return spends.unionByName(late).select(
+        "tx_hash", "index", "address", "value", F.greatest("load_id", "spent_by").alias("load_id"))
 
 
 def received_by_address(outputs: DataFrame) -> DataFrame:

@@ -131,9 +131,9 @@ def rows_per_block(blocks: DataFrame, nested: DataFrame, outputs: DataFrame) ->
 
     ``n_spent`` counts the pairs of its inputs and the ``outputs`` rows that they spend.
     """
-    inputs = flatten.inputs_rows(nested, with_height=True)
+    inputs = flatten.inputs_rows(nested, keep=["height"])
     spends = inputs.select(F.col("in_hash").alias("tx_hash"), F.col("in_index").alias("index"), "height")
-    added = {"n_trxs": nested.select("height", F.explode("txs")), "n_outputs": flatten.outputs_rows(nested, with_height=True),
+    added = {"n_trxs": nested.select("height", F.explode("txs")), "n_outputs": flatten.outputs_rows(nested, keep=["height"]),
              "n_inputs": inputs, "n_spent": outputs.join(spends, ["tx_hash", "index"])}
     tagged = reduce(DataFrame.union, [df.select("height", F.lit(name).alias("_what")) for name, df in added.items()])
     counts = tagged.groupBy(F.col("height").alias("id")).agg(*[F.count_if(F.col("_what") == name).alias(name) for name in added])

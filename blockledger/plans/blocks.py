@@ -1,8 +1,8 @@
 """Nested block rows from the raw sources, ready for flattening.
 
-Node block files: decode once (checkpointed, since decoding is the only
-Python work), resolve heights against the stored blocks, and keep one record
-of each active-chain block. Node responses: keep one response per height
+Node block files: decode once (written to working files, since decoding is the
+only Python work), resolve heights against the stored blocks, and keep one
+record of each active-chain block. Node responses: keep one response per height
 (earliest received, ties: smaller hash) before decoding, so repeats are never
 decoded.
 """
@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockledger import schema as S
 from blockledger.operators.chain import ChainResolution, block_headers, resolve_chain
-from blockledger.session import cut_lineage
+from blockledger.session import cut_lineage, written
 from blockledger.sources.decode import canonical_txs, decode_block_feed, decode_block_files
 
 
@@ -32,8 +32,8 @@ class FileChain:
 
 
 def decoded_block_files(block_files: DataFrame) -> DataFrame:
-    """Decoded records of the node block files, materialised once."""
-    return cut_lineage(decode_block_files(block_files))
+    """Decoded records of the node block files with their number of transactions, written once."""
+    return written(decode_block_files(block_files).withColumn("n_tx", F.size("txs")), "decoded")
 
 
 def file_chain(block_files: DataFrame, stored_blocks: DataFrame, from_genesis: bool = False) -> FileChain:
@@ -55,40 +55,53 @@ def first_chain(block_files: DataFrame, feed: DataFrame) -> FileChain:
     return FileChain(decoded, resolve_chain(headers, parents, from_genesis=True))
 
 
-# Chosen records up to which the record keys are broadcast to the decoded
-# blocks (about 60 bytes per key); above it the join shuffles both sides.
-BROADCAST_RECORD_KEYS = 2_000_000
+# Measured size up to which rows are broadcast to what they are joined with; above it the join shuffles both sides.
+BROADCAST_BYTES = 64 << 20
 
 
-def on_chain(decoded: DataFrame, active: DataFrame, broadcast_keys: int = BROADCAST_RECORD_KEYS) -> DataFrame:
+def total_bytes(df: DataFrame) -> Column:
+    """About what the rows of ``df`` take in memory: eight bytes a column, and the lengths of texts and binaries."""
+    long = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if f.dataType.typeName() in ("string", "binary")]
+    return F.coalesce(F.sum(sum(long, F.lit(8 * len(df.columns)))), F.lit(0)).cast("bigint")
+
+
+def sent_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``rows``, materialised and marked for broadcast if their measured size allows it."""
+    rows = cut_lineage(rows)
+    return F.broadcast(rows) if rows.agg(total_bytes(rows)).first()[0] <= max_bytes else rows
+
+
+def on_chain(decoded: DataFrame, active: DataFrame) -> DataFrame:
     """Canonical nested rows of the ``active`` blocks, one record per block.
 
     The first record ``(path, offset)`` of each block is chosen from the
-    headers alone and materialised; when the number of chosen records is
-    within ``broadcast_keys`` it is broadcast, so the decoded block bodies are
-    filtered where they lie instead of being shuffled.
+    headers alone; if these keys are small they are broadcast, so the decoded
+    block bodies are filtered where they lie instead of being shuffled.
     """
-    first = cut_lineage(
+    first = sent_if_small(
         decoded.select("hash", F.struct("path", "offset").alias("_rec"))
         .groupBy("hash").agg(F.min("_rec").alias("_rec"))
         .join(active.select("hash", "height"), "hash")
         .select(F.col("_rec.path").alias("path"), F.col("_rec.offset").alias("offset"), "height"))
-    keys = F.broadcast(first) if first.count() <= broadcast_keys else first
-    return (decoded.join(keys, ["path", "offset"])
+    return (decoded.join(first, ["path", "offset"])
             .select("height", "hash", "prev_hash", "size", canonical_txs("txs").alias("txs")))
 
 
 def earliest_responses(feed: DataFrame) -> DataFrame:
     """One node response per height: earliest ``received_at``, ties smaller hash.
 
-    A min over a struct led by the ordering keys; partial aggregation keeps
-    only one candidate per height per task, so repeated heights never pile
-    up in one task.
+    ``feed`` has the columns ``file`` and ``row`` of ``tables.with_place``. The
+    choice reads no transactions; those of the chosen responses are fetched by
+    their place. Partial aggregation keeps only one candidate per height per
+    task, so repeated heights never pile up in one task.
     """
-    cols = [c for c in S.BLOCK_FEED.names if c not in ("height", "received_at", "hash")]
-    best = F.min(F.struct("received_at", F.lower("hash").alias("_h"), "hash", *cols)).alias("r")
-    return (feed.filter(F.col("height").isNotNull()).groupBy("height").agg(best)
-            .select("height", *[F.col(f"r.{c}").alias(c) for c in S.BLOCK_FEED.names if c != "height"]))
+    return feed.join(sent_if_small(first_places(feed).select("file", "row")), ["file", "row"], "left_semi").select(*S.BLOCK_FEED.names)
+
+
+def first_places(feed: DataFrame) -> DataFrame:
+    """``height``, ``hash``, ``file`` and ``row`` of each height's earliest response."""
+    best = F.min(F.struct("received_at", F.lower("hash").alias("lower"), "hash", "file", "row")).alias("r")
+    return feed.filter(F.col("height").isNotNull()).groupBy("height").agg(best).select("height", "r.hash", "r.file", "r.row")
 
 
 def feed_nested(responses: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ against the store rules (nothing is written on a violation), append ``trxs``,
 (new inputs against all outputs, old inputs against new outputs), the
 per-address balance deltas, and ``blocks`` last.
 
-The bulk load resumes after the highest stored height, in height batches
-committed in order, so any number of stops and reruns give the tables of one
+The bulk load resumes after the highest stored height and commits height
+batches in order, so any number of stops and reruns give the tables of one
 uninterrupted load. The gap backfill loads missing heights below the source
 tip, ten lowest first per cycle, from the block files or, failing that, the
 node responses.
@@ -22,59 +22,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockledger.operators import coverage, flatten, ledger, validate
-from blockledger.plans.blocks import FileChain, earliest_responses, feed_nested, on_chain
+from blockledger.plans.blocks import (
+    BROADCAST_BYTES, FileChain, feed_nested, first_places, on_chain, sent_if_small, total_bytes)
 from blockledger.plans.store import Store, balance_deltas
-from blockledger.session import cut_lineage
+from blockledger.session import cut_lineage, written
 
 # Called with a stage name ("children_written") during an attempt; raising
 # from it stops the attempt there, as a crash would.
 Interrupt = Callable[[str], None]
 
 
-# New rows of one attempt up to which they are broadcast against the whole
-# history in the spend join; larger attempts use shuffled joins.
-BROADCAST_NEW_ROWS = 2_000_000
+def load_attempt(store: Store, nested: DataFrame, label: str, interrupt: Interrupt | None = None,
+                 broadcast_bytes: int = BROADCAST_BYTES) -> str:
+    """Append canonical nested blocks, all or nothing; return the load id."""
+    return load_batches(store, nested.withColumn("batch", F.lit(0)), [0], label, interrupt, broadcast_bytes)[0]
 
 
-def load_attempt(store: Store, nested: DataFrame, label: str, interrupt: Interrupt | None = None,
-                 broadcast_new_rows: int = BROADCAST_NEW_ROWS, materialize: bool = True) -> str:
-    """Append one batch of canonical nested blocks; return its load id.
+def load_batches(store: Store, nested: DataFrame, batches: list[int], label: str, interrupt: Interrupt | None = None,
+                 broadcast_bytes: int = BROADCAST_BYTES) -> list[str]:
+    """Append canonical nested blocks, one load for each value of their column ``batch``; return the load ids.
 
-    The batch is materialised once; the rule checks and the row counts that
-    size the spend join run as a single job before anything is written.
-    ``materialize=False`` is for a batch the caller already checkpointed.
+    The rows of all batches are checked and written in one pass, and spends are
+    matched once, so the history is scanned as often for many batches as for
+    one. Then the batches are committed in ascending order of ``batches``;
+    the tables are exact after each.
     """
-    if materialize:
-        nested = cut_lineage(nested)
-    new_blocks = flatten.blocks_rows(nested)
-    trxs = flatten.trxs_rows(nested)
-    outputs = flatten.outputs_rows(nested)
-    inputs = flatten.inputs_rows(nested)
-    sizes = [df.agg(F.count(F.lit(1)).alias("violations"))
-             .select(F.lit(name).alias("table_name"), F.lit("rows").alias("rule"), "violations")
-             for name, df in [("outputs", outputs), ("inputs", inputs)]]
-    checked = validate.violations(new_blocks, trxs, outputs, inputs).unionByName(sizes[0]).unionByName(sizes[1])
-    rows = checked.collect()
-    validate.raise_on_violations([r for r in rows if r.rule != "rows"])
-    new_rows = max(r.violations for r in rows if r.rule == "rows")
-
-    old_outputs = store.table("outputs")
-    old_inputs = store.table("inputs")
-    load_id = store.new_load_id(label)
-    store.write_child("trxs", trxs, load_id)
-    store.write_child("outputs", outputs, load_id)
-    store.write_child("inputs", inputs, load_id)
-    # The attempt's own rows are not visible yet, so old_* exclude them.
-    spent = ledger.spent_delta(old_outputs, old_inputs,
-                               store.read_attempt("outputs", load_id), store.read_attempt("inputs", load_id),
-                               broadcast_new=new_rows <= broadcast_new_rows)
-    store.write_child("spent", spent, load_id)
-    store.write_child("balances", balance_deltas(store.read_attempt("outputs", load_id),
-                                                 store.read_attempt("spent", load_id)), load_id)
-    if interrupt is not None:
-        interrupt("children_written")
-    store.commit_blocks(new_blocks, load_id)
-    return load_id
+    prefix = store.new_load_id(label)
+    load_ids = {batch: f"{prefix}-{batch:012d}" for batch in sorted(batches)}
+    nested = written(nested.withColumn(
+        "load_id", F.concat(F.lit(f"{prefix}-"), F.lpad(F.col("batch").cast("string"), 12, "0"))), "nested")
+    own = ["load_id"]
+    new_blocks = cut_lineage(flatten.blocks_rows(nested, keep=own))
+    new = {"trxs": flatten.trxs_rows(nested, keep=own), "outputs": flatten.outputs_rows(nested, keep=own),
+           "inputs": flatten.inputs_rows(nested, keep=own)}
+    # The sizes that decide how spends are joined come from the job that checks the rows.
+    sizes = [new[name].agg(total_bytes(new[name]).alias("violations"))
+             .select(F.lit(name).alias("table_name"), F.lit("bytes").alias("rule"), "violations")
+             for name in ("outputs", "inputs")]
+    checked = validate.violations(new_blocks, *new.values()).unionByName(sizes[0]).unionByName(sizes[1]).collect()
+    validate.raise_on_violations([r for r in checked if r.rule != "bytes"])
+    new_bytes = max(r.violations for r in checked if r.rule == "bytes")
+
+    def write(table: str, rows: DataFrame) -> DataFrame:
+        # Rows of one batch are brought together, or every task would write a file for each batch.
+        store.write_child(table, rows.repartitionByRange("load_id", rows.columns[0]) if len(load_ids) > 1 else rows)
+        return store.read_attempt(table, prefix)
+
+    # The new rows are not visible yet, so the store's tables exclude them.
+    old_outputs, old_inputs = store.table("outputs"), store.table("inputs")
+    _, outputs, inputs = [write(table, rows) for table, rows in new.items()]
+    spent = write("spent", ledger.spent_delta(old_outputs, old_inputs, outputs, inputs, new_bytes <= broadcast_bytes))
+    write("balances", balance_deltas(outputs, spent, *own))
+    for load_id in load_ids.values():
+        if interrupt is not None:
+            interrupt("children_written")
+        store.commit_blocks(new_blocks.filter(F.col("load_id") == load_id), load_id)
+    return list(load_ids.values())
 
 
 def _max_height(df: DataFrame, col: str = "height"):
@@ -107,13 +110,12 @@ def bulk_load(store: Store, chain: FileChain, start: int | None = None, end: int
     wanted = cut_lineage(wanted)
     step = batch_blocks or max(end - start, 1)
     # Batch numbers that hold a height: at most (end - start) / step small rows.
-    batches = sorted(r[0] for r in wanted.select(F.floor((F.col("height") - start) / step).alias("b"))
-                     .distinct().collect())
+    batch = F.floor((F.col("height") - start) / step)
+    batches = [r[0] for r in wanted.select(batch).distinct().collect()]
     loads = []
-    for batch in batches:
-        low = start + batch * step
-        part = wanted.filter((F.col("height") >= F.lit(low)) & (F.col("height") < F.lit(low + step)))
-        loads.append(load_attempt(store, on_chain(chain.decoded, part), f"bulk-{low}", interrupt))
+    if batches:
+        nested = on_chain(chain.decoded, wanted).withColumn("batch", batch)
+        loads = load_batches(store, nested, batches, f"bulk-{start}", interrupt)
     if collect_statistics and loads:
         store.collect_statistics()
     store.register_views()
@@ -131,24 +133,23 @@ class Backfill:
 def gap_sources(blocks: DataFrame, chain: FileChain, feed: DataFrame):
     """Missing heights below the source tip and where each can be loaded from.
 
-    Returns ``(missing, available, responses)``: the missing heights
-    (materialised), the available ones with ``hash`` and ``source`` ('files'
-    when on the active chain of the block files, else 'feed' for the
-    earliest node response), and the chosen responses per height.
+    Returns the missing heights (materialised) and the available ones with
+    ``hash`` and ``source``: 'files' when on the active chain of the block
+    files, else 'feed' for the earliest node response, whose place in the
+    landed files is in ``file`` and ``row``. No transactions are read.
     """
     tip = coverage.tip_of(feed)
     missing = cut_lineage(coverage.missing_heights(blocks, tip).withColumnRenamed("id", "height"))
     from_files = chain.resolution.active.select("height", "hash", F.lit("files").alias("source"))
-    responses = earliest_responses(feed)
-    from_feed = (responses.join(from_files.select("height"), "height", "left_anti")
-                 .select("height", F.unhex("hash").alias("hash"), F.lit("feed").alias("source")))
-    available = from_files.unionByName(from_feed).join(missing, "height", "left_semi")
-    return missing, available, responses
+    from_feed = (first_places(feed).join(from_files.select("height"), "height", "left_anti")
+                 .select("height", F.unhex("hash").alias("hash"), F.lit("feed").alias("source"), "file", "row"))
+    available = from_files.unionByName(from_feed, allowMissingColumns=True).join(missing, "height", "left_semi")
+    return missing, available
 
 
 def unavailable_heights(blocks: DataFrame, chain: FileChain, feed: DataFrame) -> DataFrame:
     """Missing heights below the source tip that no source holds."""
-    missing, available, _ = gap_sources(blocks, chain, feed)
+    missing, available = gap_sources(blocks, chain, feed)
     return missing.join(available, "height", "left_anti").select(F.col("height").alias("id"))
 
 
@@ -156,24 +157,21 @@ def backfill(store: Store, chain: FileChain, feed: DataFrame, per_cycle: int = 1
     """Fill the heights missing below the source tip, ``per_cycle`` lowest first.
 
     A height is available from the active chain of the block files or, when
-    the files lack it, from the earliest node response. Each cycle is one
-    load attempt; an unavailable height never stops later cycles.
+    the files lack it, from the earliest node response. Each cycle is committed
+    by itself; an unavailable height never stops later cycles.
     """
-    # Materialised before any cycle writes, so later cycles see the same plan.
-    missing, available, responses = gap_sources(store.table("blocks"), chain, feed)
+    missing, available = gap_sources(store.table("blocks"), chain, feed)
     plan = cut_lineage(coverage.with_ordinal(available, "height")
                        .withColumn("cycle", (F.floor(F.col("ordinal") / per_cycle) + 1).cast("int")))
     unavailable = missing.join(available, "height", "left_anti").select(F.col("height").alias("id"))
 
-    feed_heights = plan.filter(F.col("source") == "feed").select("height")
-    feed_blocks = cut_lineage(feed_nested(responses.join(feed_heights, "height", "left_semi")))
+    places = sent_if_small(plan.filter(F.col("source") == "feed").select("file", "row"))
+    feed_blocks = feed_nested(feed.join(places, ["file", "row"], "left_semi"))
     file_blocks = on_chain(chain.decoded, plan.filter(F.col("source") == "files").select("hash", "height"))
-    candidates = cut_lineage(file_blocks.unionByName(feed_blocks).join(plan.select("height", "cycle"), "height"))
-
-    cycles = _max_height(plan, "cycle") or 0
-    for cycle in range(1, cycles + 1):
-        nested = candidates.filter(F.col("cycle") == cycle).drop("cycle")
-        load_attempt(store, nested, f"backfill-{cycle}", materialize=False)
+    cycles = sent_if_small(plan.select("height", F.col("cycle").alias("batch")))
+    batches = [r.batch for r in cycles.select("batch").distinct().collect()]
+    if batches:
+        load_batches(store, file_blocks.unionByName(feed_blocks).join(cycles, "height"), batches, "backfill")
     store.register_views()
     loaded = plan.select(F.col("height").alias("id"), "cycle", "hash", "source")
     return Backfill(loaded=loaded, unavailable=unavailable)

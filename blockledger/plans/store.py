@@ -72,15 +72,15 @@ LOADS = T.StructType([T.StructField("load_id", T.StringType())])
 CHILD_TABLES = ["trxs", "outputs", "inputs", "spent", "balances"]
 
 
-def balance_deltas(outputs: DataFrame, spent: DataFrame) -> DataFrame:
-    """Per-address received and debited sums of some output and spent rows."""
-    received = outputs.groupBy("address").agg(F.sum("value").cast(S.AMOUNT_SUM).alias("received"),
+def balance_deltas(outputs: DataFrame, spent: DataFrame, *by: str) -> DataFrame:
+    """Received and debited sums of some output and spent rows, per address and value of the columns ``by``."""
+    received = outputs.groupBy("address", *by).agg(F.sum("value").cast(S.AMOUNT_SUM).alias("received"),
                                               F.count(F.lit(1)).alias("n_received"))
-    debited = spent.groupBy("address").agg(F.sum("value").cast(S.AMOUNT_SUM).alias("debited"),
+    debited = spent.groupBy("address", *by).agg(F.sum("value").cast(S.AMOUNT_SUM).alias("debited"),
                                            F.count(F.lit(1)).alias("n_debited"))
     zero = F.lit(0).cast(S.AMOUNT_SUM)
-    return (received.join(debited, "address", "full")
-            .select("address",
+    return (received.join(debited, ["address", *by], "full")
+            .select("address", *by,
                     F.coalesce("received", zero).alias("received"),
                     F.coalesce("n_received", F.lit(0).cast("bigint")).alias("n_received"),
                     F.coalesce("debited", zero).alias("debited"),
@@ -255,13 +255,14 @@ class Store:
     def new_load_id(self, label: str) -> str:
         return f"e{self.epoch}-{label}-{uuid.uuid4().hex}"
 
-    def write_child(self, table: str, rows: DataFrame, load_id: str) -> None:
-        (rows.select(*TABLE_SCHEMAS[table].names).withColumn("load_id", F.lit(load_id))
+    def write_child(self, table: str, rows: DataFrame) -> None:
+        """Append rows that carry the ``load_id`` they belong to; they stay invisible until its blocks land."""
+        (rows.select(*TABLE_SCHEMAS[table].names, "load_id")
          .write.mode("append").partitionBy("load_id").parquet(self.path(table)))
 
     def read_attempt(self, table: str, load_id: str) -> DataFrame:
-        """Rows one attempt wrote, committed or not (partition-pruned read)."""
-        return self._read(table).filter(F.col("load_id") == F.lit(load_id)).select(*TABLE_SCHEMAS[table].names)
+        """Rows that loads wrote whose id starts with ``load_id``, committed or not (partition-pruned read)."""
+        return self._read(table).filter(F.col("load_id").startswith(load_id))
 
     def commit_blocks(self, blocks_rows: DataFrame, load_id: str) -> None:
         """Append the attempt's blocks rows as one file: this makes it visible.

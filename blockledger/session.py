@@ -27,6 +27,9 @@ RECOMMENDED_CONF = {
 }
 
 
+ROW_GROUP_BYTES = 32 << 20
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "blockledger",
                   extra: dict | None = None) -> SparkSession:
     """A session with the recommended settings, for local runs and tests."""
@@ -68,6 +71,18 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` as read back from Parquet files in a new working folder.
+
+    For wide rows: later steps read only the columns they need, which a
+    checkpoint of whole rows doesn't allow. Small row groups keep few bodies in
+    memory at a time.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably and return it with a short lineage."""
     scratch_root(df.sparkSession)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blockledger import schema as S
 
@@ -40,8 +41,14 @@ def read_block_files_binary(spark: SparkSession, path_glob: str) -> DataFrame:
             .select("path", "content"))
 
 
+def with_place(feed: DataFrame) -> DataFrame:
+    """``feed``, just read from files, with each row's ``file`` and its number ``row`` there."""
+    return feed.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
 def read_block_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return read_parquet_table(spark, folder, "block_feed", S.BLOCK_FEED)
+    """The landed node responses, each with its place in the files."""
+    return with_place(read_parquet_table(spark, folder, "block_feed", S.BLOCK_FEED))
 
 
 def read_store_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -23,20 +23,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockledger import schema as S
-from blockledger.plans.blocks import earliest_responses, feed_nested
+from blockledger.plans.blocks import feed_nested, first_places, sent_if_small
 from blockledger.plans.load import load_attempt
 from blockledger.plans.store import Store
-from blockledger.session import cut_lineage
+from blockledger.sources.tables import with_place
 
 
 def load_feed_batch(store: Store, batch: DataFrame, batch_id: int) -> str | None:
     """Load one micro-batch of landed responses; return the load id, if any."""
-    responses = earliest_responses(batch)
     stored = store.table("blocks").select(F.col("id").alias("height"))
-    nested = cut_lineage(feed_nested(responses.join(stored, "height", "left_anti")))
-    if nested.isEmpty():
+    fresh = sent_if_small(first_places(batch).join(stored, "height", "left_anti").select("file", "row"))
+    if fresh.isEmpty():
         return None
-    return load_attempt(store, nested, f"feed-{batch_id}", materialize=False)
+    return load_attempt(store, feed_nested(batch.join(fresh, ["file", "row"], "left_semi")), f"feed-{batch_id}")
 
 
 def feed_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -51,14 +50,22 @@ def feed_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return with_place(reader.parquet(folder))
 
 
 def follow(store: Store, stream: DataFrame, checkpoint_location: str, available_now: bool = True,
            processing_time: str = "15 seconds"):
-    """Start following; with ``available_now`` run until the landed input is consumed."""
+    """Start following; with ``available_now`` run until the landed input is consumed.
+
+    The store's views are registered at the end, or after each micro-batch of a stream that goes on.
+    """
+    def load(batch: DataFrame, batch_id: int) -> None:
+        load_feed_batch(store, batch, batch_id)
+        if not available_now:
+            store.register_views()
+
     writer = (stream.writeStream
-              .foreachBatch(lambda batch, batch_id: load_feed_batch(store, batch, batch_id))
+              .foreachBatch(load)
               .option("checkpointLocation", checkpoint_location))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     query = writer.start()
