@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 import bruteforce as bf
 from blockledger import jobs, schema as S
 from blockledger.operators import ledger
+from blockledger.operators.chain import block_headers
 from blockledger.operators.validate import LoadRejected
-from blockledger.plans.blocks import file_chain
-from blockledger.plans.load import backfill, bulk_load, load_attempt
+from blockledger.plans.blocks import decoded_block_files, file_chain, first_places
+from blockledger.plans.load import backfill, bulk_load, load_attempt, load_batches
 from blockledger.plans.store import Store
 from blockledger.session import new_work_dir
 from blockledger.sources import tables
@@ -103,6 +104,35 @@ def test_interrupted_attempt_is_invisible(spark):
     assert spent_rows(store) == EXPECTED_SPENT
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_tables_are_exact_after_each_batch_of_one_load(spark, broadcast_bytes):
+    store = empty_store(spark)
+    order = {2: 0, 0: 1, 1: 2}
+    batch = F.element_at(F.create_map(*[F.lit(x) for pair in order.items() for x in pair]), F.col("height").cast("int"))
+    seen = []
+
+    def look(stage):
+        seen.append((store.table("blocks").count(), spent_rows(store), balances(store.accounts())))
+
+    loads = load_batches(store, micro_nested(spark, [0, 1, 2]).withColumn("batch", batch), [2, 0, 1], "micro", look, broadcast_bytes)
+    within_top = collections.Counter({(h("T4"), 0, "D", 2900): 1, (h("T4"), 0, "E", 2900): 1})
+    assert seen == [(0, {}, {}), (1, within_top, {"D": 0, "E": 0}), (2, within_top, {"D": 0, "E": 0})]
+    assert spent_rows(store) == EXPECTED_SPENT
+    assert balances(store.accounts()) == {"A": 1900, "C": 0, "D": 0, "E": 0}
+    assert len(set(loads)) == 3
+
+
+def test_headers_and_the_choice_of_responses_read_no_transactions(spark, small_dir):
+    def columns_read(df):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        return [line.split("ReadSchema: ")[1] for line in plan.splitlines() if "ReadSchema: " in line]
+
+    headers = columns_read(block_headers(decoded_block_files(tables.read_block_files(spark, small_dir))))
+    responses = columns_read(first_places(tables.read_block_feed(spark, small_dir)))
+    assert headers == ["struct<hash:binary,prev_hash:binary,n_tx:int>"]
+    assert responses and all("tx" not in schema for schema in responses)
+
+
 def test_violations_write_nothing(spark):
     store = empty_store(spark)
     bad = micro_nested(spark, [0]).withColumn(
