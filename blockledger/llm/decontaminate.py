@@ -47,6 +47,18 @@ def question_and_answer(text: bytes) -> list[list[bytes]]:
     return [question, parts[-1]] if len(question) >= SHINGLE_WORDS else [question + parts[-1]]
 
 
+def share_in_order(part: list[bytes], stretch: list[bytes]) -> float:
+    """Share of the part's words in its longest common subsequence with ``stretch``; bit i of ``free`` is word i."""
+    places: dict[bytes, int] = {}
+    for i, word in enumerate(part):
+        places[word] = places.get(word, 0) | 1 << i
+    every = free = (1 << len(part)) - 1
+    for word in stretch:
+        same = free & places.get(word, 0)
+        free = (free + same | free - same) & every
+    return 1 - free.bit_count() / len(part)
+
+
 class ItemIndex:
     """Inverted index of test items with the largest score of each block of items."""
 
@@ -54,7 +66,7 @@ class ItemIndex:
         items = [(item, text) for item, text in items if len(plain_words(text)) >= SHINGLE_WORDS]
         words = [plain_words(text) for _, text in items]
         self.ids = [item for item, _ in items]
-        self.parts = [[shingles(p) for p in question_and_answer(text)] for _, text in items]
+        self.parts = [question_and_answer(text) for _, text in items]
         self.longest = max(map(len, words), default=1)
         found = Counter(t for w in words for t in set(w))
         mean = sum(map(len, words)) / max(len(words), 1)
@@ -115,6 +127,31 @@ class ItemIndex:
         inside = open_blocks[at // BLOCK_ITEMS]
         return np.flatnonzero(np.bincount(at[inside], score[inside]) >= 1 - 1e-9).tolist() if inside.any() else []
 
+    def overlaps(self, at: int, passage: list[bytes], here: dict[tuple[bytes, ...], list[int]]) -> list[float]:
+        """How much of each part of an item is in ``passage``, whose shingles start at the places in ``here``.
+
+        A part counts by its shingles. Where OVERLAP of the whole item's
+        shingles are there, it also counts by its words in order, as one
+        changed word can void all shingles of a short part.
+        """
+        parts = self.parts[at]
+        own = [shingles(part) for part in parts]
+        shares = [len(s & here.keys()) / len(s) for s in own]
+        words = sum(parts, [])
+        whole = list(zip(*[words[i:] for i in range(SHINGLE_WORDS)]))
+        if min(shares) >= OVERLAP or len(set(whole) & here.keys()) < OVERLAP * len(set(whole)):
+            return shares
+        # Where the item would start, by each of its shingles.
+        starts = [[place - i for place in here.get(shingle, ())] for i, shingle in enumerate(whole)]
+        first = 0
+        for i, part in enumerate(parts):
+            end, spare = first + len(part), len(part) // SHINGLE_WORDS
+            near = sum(starts[max(first - SHINGLE_WORDS, 0):end + 1], []) or sum(starts, [])
+            stretch = passage[max(min(near) + first - spare, 0):max(near) + end + spare]
+            shares[i] = max(shares[i], share_in_order(part, stretch))
+            first = end
+        return shares
+
     def leaks(self, text: bytes | None) -> dict[int, tuple[float, float]]:
         """Items found in ``text`` with the overlap of question and answer, both at least OVERLAP."""
         words, found = plain_words(text), {}
@@ -127,9 +164,11 @@ class ItemIndex:
             if sum(map(self.bound.get, terms)) < 1 - 1e-9:
                 continue
             hits = self.retrieve(terms)
-            here = shingles(passage) if hits else set()
+            here: dict[tuple[bytes, ...], list[int]] = {}
+            for place, shingle in enumerate(zip(*[passage[i:] for i in range(SHINGLE_WORDS)]) if hits else ()):
+                here.setdefault(shingle, []).append(place)
             for at in hits:
-                shares = [len(p & here) / len(p) for p in self.parts[at]]
+                shares = self.overlaps(at, passage, here)
                 if min(shares) >= OVERLAP and min(shares) > min(found.get(self.ids[at], (0.0,))):
                     found[self.ids[at]] = (shares[0], shares[-1])
         return found

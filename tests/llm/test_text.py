@@ -116,6 +116,22 @@ def test_leaked_items_are_found_and_their_documents_dropped(spark, make_docs):
     assert decontaminate.without_leaks(docs, benchmark.where("false")).count() == len(rows)
 
 
+def test_items_with_one_changed_word_are_found():
+    pick = random.Random(13)
+    words = lambda n: ["".join(pick.choice("etaoinsrhl") for _ in range(pick.randrange(2, 9))) for _ in range(n)]
+    plain = lambda words: " ".join(words).encode()
+    items = [(words(30), words(n)) for n in (5, 6, 7, 8)]
+    index = decontaminate.ItemIndex([(i, plain(q) + b". " + plain(a) + b".") for i, (q, a) in enumerate(items)])
+    for i, (question, answer) in enumerate(items):
+        whole = question + answer
+        for at in range(len(whole)):
+            for new in ([], ["changed"], [whole[at], "added"]):
+                text = plain(words(50) + whole[:at] + new + whole[at + 1:] + words(50))
+                assert index.leaks(text).keys() == {i}
+        assert index.leaks(plain(words(50) + question + words(60))) == {}
+        assert index.leaks(plain(words(50) + question + ["answer"] + answer + words(50))).keys() == {i}
+
+
 def test_bounds_skip_no_item_that_scores(make_docs):
     pick = random.Random(11)
     text = lambda n: " ".join(pick.choice(["the", "of", "and", *(f"w{i}" for i in range(150))]) for _ in range(n)).encode()
