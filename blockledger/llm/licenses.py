@@ -7,7 +7,9 @@ their size, so one of them covers a piece but for a sixteenth at an end.
 
 from __future__ import annotations
 
+import heapq
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,9 +27,31 @@ MISS = 1e-4
 # Texts scanned together, in characters; it bounds a worker's memory.
 GROUP_CHARS = 4 << 20
 
+
+def gnu_notices(kind: str, version: str = "") -> list[str]:
+    """Notices of a GNU license; without a version, those that name none or an unlisted one."""
+    granted = f"licensed under the GNU {kind} Public License"
+    free = (f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}"
+            " Public License{} as published by the Free Software Foundation")
+    if not version:
+        return [granted, free.format("")]
+    return [f"{granted}, version {version}", f"{granted} v{version}", free.format(f" version {version}"),
+            f"{free.format('')}, either version {version} of the License"]
+
+
+def creative_commons(code: str, name: str) -> dict[str, list[str]]:
+    """Notices of a Creative Commons license in its last two versions."""
+    return {f"CC-{code}-{version}": [
+        f"Licensed under CC {code.replace('-', ' ', 1)} {version}",
+        f"licensed under a Creative Commons {name} {version} {scope} License",
+        f"licensed under the Creative Commons {name} {version} {scope} License",
+    ] for version, scope in (("3.0", "Unported"), ("4.0", "International"))}
+
+
 # Notices by which licenses are granted in files and pages.
 TEMPLATES = {
     "Apache-2.0": [
+        "Licensed under the Apache License 2.0",
         "Licensed under the Apache License, Version 2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance'
         " with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
@@ -38,13 +62,35 @@ TEMPLATES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
         ' documentation files (the "Software"), to deal in the Software without restriction',
     ],
-    "GPL-3.0": ["licensed under the GNU General Public License, version 3"],
-    "GPL": [
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-        " Public License as published by the Free Software Foundation",
+    "GPL": gnu_notices("General"),
+    "GPL-2.0": gnu_notices("General", "2"),
+    "GPL-3.0": gnu_notices("General", "3"),
+    "LGPL": gnu_notices("Lesser General"),
+    "LGPL-2.1": gnu_notices("Lesser General", "2.1"),
+    "LGPL-3.0": gnu_notices("Lesser General", "3"),
+    "AGPL": gnu_notices("Affero General"),
+    "AGPL-3.0": gnu_notices("Affero General", "3"),
+    "MPL-2.0": [
+        "Licensed under the Mozilla Public License 2.0",
+        "Licensed under the Mozilla Public License, version 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    ],
+    "EPL-2.0": [
+        "Licensed under the Eclipse Public License 2.0",
+        "made available under the terms of the Eclipse Public License 2.0",
     ],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+        " granted",
+    ],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "CC0-1.0": ["Licensed under CC0 1.0 Universal"],
+    **creative_commons("BY", "Attribution"),
+    **creative_commons("BY-SA", "Attribution-ShareAlike"),
+    **creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    **creative_commons("BY-NC", "Attribution-NonCommercial"),
+    **creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    **creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
         " the following conditions are met",
@@ -74,6 +120,21 @@ def window_minima(hashes: np.ndarray, size: int, step: int) -> np.ndarray:
     return hashes
 
 
+def closest(places: np.ndarray, hashes: np.ndarray) -> slice:
+    """The shortest run of ``places`` that has each of their ``hashes``."""
+    missing, inside, start, best = len(np.unique(hashes)), Counter(), 0, (math.inf, 0, 0)
+    own = hashes.tolist()
+    for end, new in enumerate(own):
+        missing -= not inside[new]
+        inside[new] += 1
+        while inside[own[start]] > 1:
+            inside[own[start]] -= 1
+            start += 1
+        if not missing:
+            best = min(best, (int(places[end] - places[start]), start, end + 1))
+    return slice(*best[1:])
+
+
 class TemplateIndex:
     """MinHash band keys of the templates' pieces, by window size. A band is one hash."""
 
@@ -118,16 +179,33 @@ class TemplateIndex:
                 known = np.sort(np.fromiter(table, np.uint64, len(table)))
                 hits = np.flatnonzero(known[np.searchsorted(known, keys).clip(max=len(known) - 1)] == keys)
                 near |= {(template, at * step) for at in hits.tolist() for template in table[int(keys[at])]}
+        # The best match of a place goes first, of equals the longest, then the densest; others then need places of their own.
+        taken: set[int] = set()
+        todo: list[tuple[float, int, int, int, int, list[int]]] = []
+
+        def add(template: int, text: int, own: np.ndarray) -> None:
+            count = len(np.unique(hashes[own]))
+            share = count / len(self.wanted[template])
+            if share >= CONTAINMENT:
+                span = own[closest(own, hashes[own])]
+                heapq.heappush(todo, (-share, -count, int(span[-1] - span[0]), template, text, own.tolist()))
+
         for template, at in near:
             first = max(at - self.length[template], 0)
             places = first + np.flatnonzero(np.isin(hashes[first:at + 2 * self.length[template]], self.wanted[template]))
             for text in set(text_of[places].tolist()) - {-1}:
-                own = places[text_of[places] == text]
-                share = len(np.unique(hashes[own])) / len(self.wanted[template])
-                if share >= CONTAINMENT:
-                    key = text, self.names[template]
-                    start, best = found.get(key, (own[0], share))
-                    found[key] = min(own[0], start), max(share, best)
+                add(template, text, places[text_of[places] == text])
+        while todo:
+            share, _, _, template, text, places = heapq.heappop(todo)
+            own = np.array([place for place in places if place not in taken], np.int64)
+            if len(own) == len(places):
+                span = closest(own, hashes[own])
+                taken.update(own[span].tolist())
+                key = text, self.names[template]
+                start, best = found.get(key, (own[span][0], -share))
+                found[key] = min(own[span][0], start), max(-share, best)
+                own = np.delete(own, span)
+            add(template, text, own)
         starts = ends - [len(words) for words in split]
         return [(text, name, int(start - starts[text]), best) for (text, name), (start, best) in sorted(found.items())]
 
@@ -135,6 +213,7 @@ class TemplateIndex:
 def license_notices(docs: DataFrame, templates: dict[str, list[str]] | None = None) -> DataFrame:
     """doc_id, ``license``, ``first_word`` (from 0) and ``containment`` for each license noticed in a document.
 
+    Where notices of several licenses match one place, it counts for the one with the highest containment.
     Case and punctuation don't matter. Null and empty texts have no notices;
     repeated rows give repeated results. Templates need at least
     ``SHINGLE_WORDS`` words.

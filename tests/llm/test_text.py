@@ -159,6 +159,29 @@ def test_license_notices_in_any_case_and_place(make_docs):
     assert all(r.containment >= 0.8 for r in got)
 
 
+def test_each_notice_counts_for_its_own_license():
+    gpl = "licensed under the GNU General Public License"
+    free = "is free software; you can redistribute it and/or modify it under the terms of the GNU"
+    by = "as published by the Free Software Foundation; either"
+    texts = {
+        "Licensed under CC BY-SA 4.0": {"CC-BY-SA-4.0"},
+        "Licensed under CC BY-NC-SA 4.0.": {"CC-BY-NC-SA-4.0"},
+        f"{gpl}, version 2": {"GPL-2.0"},
+        f"{gpl}, version 3": {"GPL-3.0"},
+        f"{gpl}, version 1": {"GPL"},
+        f"{gpl}, version 2, and parts are {gpl}, version 3": {"GPL-2.0", "GPL-3.0"},
+        f"{gpl}, version 2, {gpl}, version 2": {"GPL-2.0"},
+        "licensed under the GNU Lesser General Public License, version 2.1": {"LGPL-2.1"},
+        f"This library {free} Lesser General Public License {by} version 3 of the License": {"LGPL-3.0"},
+        f"This program {free} Affero General Public License {by} version 3 of the License": {"AGPL-3.0"},
+        f"This program {free} General Public License {by} version 2 of the License, or any later version": {"GPL-2.0"},
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": {"MPL-2.0"},
+    }
+    found = licenses.TemplateIndex(licenses.TEMPLATES).find([f"Some words. {text}. The end.".encode() for text in texts])
+    assert [{name for text, name, *_ in found if text == i} for i in range(len(texts))] == list(texts.values())
+    assert all(first >= 2 for _, _, first, _ in found)
+
+
 def test_network_learns_labels_of_documents_it_never_saw(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
