@@ -2,9 +2,9 @@
 
 Fingerprints that differ in at most ``reach`` bits agree wholly in at least one
 of ``reach + 1`` bands, so they lie at distance 0 from each other there. Each
-band value is a shard. A shard is searched as a vantage-point tree: rows are
-split by their distance to a vantage point, the halves overlap by the reach
-(the triangle bound), and leaves are compared exactly. Splitting all 64 bits by
+band value is a shard, in which all pairs are compared. A large shard is first
+split by distance to a vantage point where that saves comparisons, which it
+seldom does; the halves overlap by the reach (the triangle bound). Splitting by
 distance alone would not prune: between unrelated texts distances lie at
 32 +- 4 bits, so a search of reach 4 crosses most boundaries.
 """
