@@ -1,8 +1,8 @@
 """Removal of byte strings that occur more than once anywhere in the corpus.
 
-The strings of all places are told apart in rounds of growing length, as in
-prefix doubling, and places drop out as soon as their rank is unique. A rank is
-a 64-bit hash, so it needs no sort of all places.
+Places are grouped by a short string near them and then compared over the full
+length, by 64-bit hashes. No suffixes are sorted, and places drop out as soon as
+their string is known to be unique.
 
 1. Neighbouring places share an anchor of 32 bytes. A run of places whose
    anchor occurs once has no repeats.
