@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,9 +26,10 @@ from blockledger.session import ROW_GROUP_BYTES, new_work_dir
 MAX_LENGTH = 2048
 END_OF_DOCUMENT = 1
 ID_BYTES = 4
-# Words remembered by a task, and bytes of a text that are split into words at once: they bound a worker's memory.
-REMEMBERED = 500_000
-PART_BYTES = 1 << 20
+# Bytes of text that are split into words at once: they bound a worker's memory.
+GROUP_BYTES = 16 << 20
+# The end of the Latin letters, which all versions of Unicode agree on.
+LATIN_END = "\u0250"
 BLANK = re.compile(rb"[ \t\n\r\x0b\f]")
 
 
@@ -34,51 +37,59 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def _as_bytes(ids: Iterable[int]) -> bytes:
-    return np.fromiter(ids, "<u4").tobytes()
-
-
-class WordIds:
-    """Token ids of texts, word by word: this tokenizer's tokens never cross white space."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
-        self.known: dict[bytes, bytes] = {}
-
-    def _letters(self, word: bytes) -> bytes:
-        """Ids of ASCII letters alone, which are one run for the model and need no normalising but lower case."""
-        word = word.lower()
-        if word not in self.known:
-            self.known[word] = _as_bytes(t.id for t in self.tokenizer.model.tokenize(word.decode()))
-        return self.known[word]
-
-    def learn(self, words: Iterable[bytes]) -> None:
-        others = []
-        for word in words:
-            letters = word.rstrip(b".,")
-            if letters.isalpha():
-                end = word[len(letters):]
-                if end and end not in self.known:
-                    self.learn([end])
-                self.known[word] = self._letters(letters) + (self.known[end] if end else b"")
-            else:
-                others.append(word)
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
-        self.known.update(zip(others, (_as_bytes(e.ids) for e in encoded)))
-
-    def of(self, text: bytes) -> bytes:
-        """The ids of ``text``, each as four bytes, the lowest first."""
-        found, start = [], 0
-        while start < len(text):
-            blank = BLANK.search(text, start + PART_BYTES)
-            end = blank.start() if blank else len(text)
-            words = text[start:end].split()
-            if len(self.known) > REMEMBERED:
-                self.known = {}
-            self.learn({w for w in words if w not in self.known})
-            found.append(b"".join(map(self.known.__getitem__, words)))
-            start = end
-        return b"".join(found)
+def _as_bytes(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
+def _part_ids(parts: pa.Array, tokenizer: Tokenizer) -> pa.Array:
+    """The ids of each part of a word."""
+    plain = pc.and_(pc.string_is_ascii(parts), pc.utf8_is_alpha(parts))
+    # ASCII letters alone are one run for the model and need no normalising but lower case.
+    letters = [_as_bytes([t.id for t in tokenizer.model.tokenize(part)]) for part in pc.ascii_lower(parts.filter(plain)).to_pylist()]
+    others = [_as_bytes(e.ids) for e in tokenizer.encode_batch_fast(parts.filter(pc.invert(plain)).to_pylist(), add_special_tokens=False)]
+    return pc.replace_with_mask(pc.replace_with_mask(pa.nulls(len(parts), pa.binary()), plain, pa.array(letters, pa.binary())),
+                                pc.invert(plain), pa.array(others, pa.binary()))
+
+
+def _word_ids(words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
+    """The ids of distinct words. Points and commas after a last letter have tokens of their own, so words share the rest."""
+    begins = pc.utf8_rtrim(words, ".,")
+    last = pc.utf8_slice_codeunits(begins, -1)
+    apart = pc.and_(pc.utf8_is_alpha(last), pc.less(last, LATIN_END))
+    begins = pc.if_else(apart, begins, words)
+    ends = pc.if_else(apart, pc.replace_substring_regex(words, "^.*[^.,]", ""), "")
+    parts = pa.chunked_array([begins, ends]).dictionary_encode().unify_dictionaries()
+    ids = _part_ids(parts.chunk(0).dictionary, tokenizer)
+    return pc.binary_join_element_wise(*[ids.take(chunk.indices) for chunk in parts.chunks], b"")
+
+
+def ids_of(texts: list[bytes], tokenizer: Tokenizer) -> list[bytes]:
+    """The ids of each text, four bytes each, the lowest first. This tokenizer's tokens never cross white space."""
+    words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+    flat = words.flatten().dictionary_encode()
+    ids = _word_ids(flat.dictionary, tokenizer).take(flat.indices)
+    if not len(ids):
+        return [b""] * len(texts)
+    # The ids of all words lie behind each other, so a text's are one stretch.
+    ends = np.frombuffer(ids.buffers()[1], np.int32)[words.offsets.to_numpy()]
+    data = memoryview(ids.buffers()[2] or b"")
+    return [bytes(data[start:end]) for start, end in zip(ends, ends[1:])]
+
+
+def _groups(texts: pa.Array) -> Iterator[list[tuple[bytes, bool]]]:
+    """The texts in order, long ones cut at blanks, in lists of about ``GROUP_BYTES``; each with whether a text ends there."""
+    group, size = [], 0
+    for text in texts:
+        text, start = (text.as_py() or "").encode(), 0
+        while start is not None:
+            blank = BLANK.search(text, start + GROUP_BYTES)
+            end = blank.start() if blank else None
+            group.append((text[start:end], end is None))
+            size, start = size + len(group[-1][0]), end
+            if size > GROUP_BYTES:
+                yield group
+                group, size = [], 0
+    yield group
 
 
 def document_ids(tokenizer_file: str | None = None):
@@ -88,13 +99,23 @@ def document_ids(tokenizer_file: str | None = None):
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words, end = WordIds(Tokenizer.from_file(path)), _as_bytes([END_OF_DOCUMENT])
+        tokenizer = Tokenizer.from_file(path)
         for texts in batches:
-            yield pa.array((words.of((t.as_py() or "").encode()) + end for t in texts), pa.binary())
+            yield pa.array(text_ids(texts, tokenizer), pa.binary())
 
     return ids
 
 
+def text_ids(texts: pa.Array, tokenizer: Tokenizer) -> Iterator[bytes]:
+    parts = []
+    for group in _groups(texts):
+        for ids, (_, ended) in zip(ids_of([part for part, _ in group], tokenizer), group):
+            parts.append(ids)
+            if ended:
+                yield b"".join([*parts, _as_bytes([END_OF_DOCUMENT])])
+                parts = []
+
+
 def sequences(docs: DataFrame, max_length: int = MAX_LENGTH, tokenizer_file: str | None = None) -> DataFrame:
     """One row per piece: doc_id, ``start`` in the document's ids, ``length``, its ``ids`` and the document's ``doc_tokens``.
 

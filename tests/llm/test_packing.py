@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -43,10 +44,10 @@ def test_pieces_hold_every_id_once_at_powers_of_two(make_docs, tokenizer, tmp_pa
 
 
 def test_parts_of_a_long_text_join_to_the_ids_of_the_whole(tokenizer, monkeypatch):
-    monkeypatch.setattr(packing, "PART_BYTES", 50)
-    monkeypatch.setattr(packing, "REMEMBERED", 3)
-    text = rows()[5][1][:5000]
-    assert np.frombuffer(packing.WordIds(tokenizer).of(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(packing, "GROUP_BYTES", 50)
+    texts = [rows()[5][1][:5000], "", None, "b " * 50]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in packing.text_ids(pa.array(texts), tokenizer)]
+    assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids + [1] for text in texts]
 
 
 def test_empty_table_and_checksums(spark, make_docs, tmp_path):
