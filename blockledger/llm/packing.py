@@ -11,7 +11,8 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,9 @@ from blockledger.session import ROW_GROUP_BYTES, new_work_dir
 MAX_LENGTH = 2048
 END_OF_DOCUMENT = 1
 ID_BYTES = 4
-# Bytes of text that are split into words at once: they bound a worker's memory.
-GROUP_BYTES = 16 << 20
+# Bytes of text that are split into words at once, and parts of words given to the tokenizer at once: they bound a worker's memory.
+GROUP_BYTES = 12 << 20
+PARTS_AT_ONCE = 10_000
 # The end of the Latin letters, which all versions of Unicode agree on.
 LATIN_END = "\u0250"
 BLANK = re.compile(rb"[ \t\n\r\x0b\f]")
@@ -37,18 +39,27 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def _as_bytes(ids: list[int]) -> bytes:
-    return array("I", ids).tobytes()
+def _as_binary(ids: Iterable[list[int]]) -> pa.Array:
+    """Each list of ids as one binary value, four bytes an id."""
+    flat, ends = array("I"), array("i", [0])
+    for own in ids:
+        flat.extend(own)
+        ends.append(ID_BYTES * len(flat))
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(flat)])
+
+
+def _encoded(parts: list[str], tokenizer: Tokenizer) -> Iterator[list[int]]:
+    for few in batched(parts, PARTS_AT_ONCE):
+        yield from (e.ids for e in tokenizer.encode_batch_fast(few, add_special_tokens=False))
 
 
 def _part_ids(parts: pa.Array, tokenizer: Tokenizer) -> pa.Array:
     """The ids of each part of a word."""
     plain = pc.and_(pc.string_is_ascii(parts), pc.utf8_is_alpha(parts))
     # ASCII letters alone are one run for the model and need no normalising but lower case.
-    letters = [_as_bytes([t.id for t in tokenizer.model.tokenize(part)]) for part in pc.ascii_lower(parts.filter(plain)).to_pylist()]
-    others = [_as_bytes(e.ids) for e in tokenizer.encode_batch_fast(parts.filter(pc.invert(plain)).to_pylist(), add_special_tokens=False)]
-    return pc.replace_with_mask(pc.replace_with_mask(pa.nulls(len(parts), pa.binary()), plain, pa.array(letters, pa.binary())),
-                                pc.invert(plain), pa.array(others, pa.binary()))
+    letters = _as_binary([t.id for t in tokenizer.model.tokenize(part)] for part in pc.ascii_lower(parts.filter(plain)).to_pylist())
+    others = _as_binary(_encoded(parts.filter(pc.invert(plain)).to_pylist(), tokenizer))
+    return pc.replace_with_mask(pc.replace_with_mask(pa.nulls(len(parts), pa.binary()), plain, letters), pc.invert(plain), others)
 
 
 def _word_ids(words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
@@ -112,7 +123,7 @@ def text_ids(texts: pa.Array, tokenizer: Tokenizer) -> Iterator[bytes]:
         for ids, (_, ended) in zip(ids_of([part for part, _ in group], tokenizer), group):
             parts.append(ids)
             if ended:
-                yield b"".join([*parts, _as_bytes([END_OF_DOCUMENT])])
+                yield b"".join([*parts, END_OF_DOCUMENT.to_bytes(ID_BYTES, "little")])
                 parts = []
 
 
