@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockledger.operators import coverage, flatten, flows, ledger, lookup, reports, validate
+from blockledger.operators import coverage, flatten, flows, ledger, lookup, reports, unspent, validate
 from blockledger.plans import blocks as source_blocks
 from blockledger.sources import tables
 from blockledger.sources.decode import decode_block_feed, decode_block_files, public_txs
@@ -404,6 +404,11 @@ def spent_after_follow(spark: SparkSession, folder: str) -> DataFrame:
     return _follow(spark, folder).table("spent")
 
 
+def follow_unspent(spark: SparkSession, folder: str) -> DataFrame:
+    """Unspent outputs and inputs waiting for their output, kept current while the feed streams in."""
+    return unspent.open_report(_follow(spark, folder).open_rows())
+
+
 def follow_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Balances kept current per micro-batch while the feed streams in."""
     return _follow(spark, folder).accounts()

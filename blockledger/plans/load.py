@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockledger.operators import coverage, flatten, ledger, validate
+from blockledger.operators import coverage, flatten, ledger, unspent, validate
 from blockledger.plans.blocks import (
     BROADCAST_BYTES, FileChain, feed_nested, first_places, on_chain, sent_if_small, total_bytes)
 from blockledger.plans.store import Store, balance_deltas
@@ -69,9 +69,15 @@ def load_batches(store: Store, nested: DataFrame, batches: list[int], label: str
         return store.read_attempt(table, prefix)
 
     # The new rows are not visible yet, so the store's tables exclude them.
-    old_outputs, old_inputs = store.table("outputs"), store.table("inputs")
+    small = new_bytes <= broadcast_bytes
     _, outputs, inputs = [write(table, rows) for table, rows in new.items()]
-    spent = write("spent", ledger.spent_delta(old_outputs, old_inputs, outputs, inputs, new_bytes <= broadcast_bytes))
+    if store.snapshot is None:
+        old_outputs, old_inputs = store.table("outputs"), store.table("inputs")
+    else:
+        old_outputs, old_inputs = touched_rows(store, outputs, inputs, new_blocks, small)
+        old = F.lit("").alias("load_id")
+        write("open", unspent.open_changes(old_outputs.select("*", old).unionByName(outputs), old_inputs.select("*", old).unionByName(inputs)))
+    spent = write("spent", ledger.spent_delta(old_outputs, old_inputs, outputs, inputs, small))
     write("balances", balance_deltas(outputs, spent, *own))
     for load_id in load_ids.values():
         if interrupt is not None:
@@ -80,6 +86,35 @@ def load_batches(store: Store, nested: DataFrame, batches: list[int], label: str
     return list(load_ids.values())
 
 
+def touched_rows(store: Store, outputs: DataFrame, inputs: DataFrame, blocks: DataFrame, small: bool) -> tuple[DataFrame, DataFrame]:
+    """The stored output rows and inputs at the outpoints that new rows create or spend.
+
+    They come from what the store keeps open. All history is searched only for
+    inputs whose outpoint is neither open nor new. If a new transaction is a
+    stored one repeated, its outputs may be spent already, so they are searched too.
+    """
+    sent = F.broadcast if small else lambda df: df
+    created = outputs.select(*unspent.OUTPOINT).distinct()
+    spends = inputs.select(F.col("in_hash").alias("tx_hash"), F.col("in_index").alias("index")).distinct()
+    points = created.union(spends).distinct()
+    opened = cut_lineage(store.open_rows(sent(points)))
+    open_outputs, open_inputs = unspent.stored_rows(opened)
+
+    def searched(unknown: DataFrame) -> tuple[DataFrame, DataFrame]:
+        unknown = cut_lineage(unknown.join(opened, unspent.OUTPOINT, "left_anti"))
+        if unknown.isEmpty():
+            return open_outputs, open_inputs
+        return (open_outputs.unionByName(cut_lineage(store.table("outputs").join(sent(unknown), unspent.OUTPOINT, "left_semi"))),
+                open_inputs.unionByName(cut_lineage(store.table("inputs").join(
+                    sent(unknown.toDF("in_hash", "in_index")), ["in_hash", "in_index"], "left_semi"))))
+
+    old_outputs, old_inputs = searched(spends.join(created, unspent.OUTPOINT, "left_anti"))
+    # The first of several repeated transactions shows by its inputs, which are stored too, or is a coinbase.
+    again = (old_inputs.select("tx_hash").join(inputs.select("tx_hash"), "tx_hash", "left_semi")
+             .union(store.table("blocks").select("coinbase").join(F.broadcast(blocks.select("coinbase")), "coinbase", "left_semi")))
+    return (old_outputs, old_inputs) if again.isEmpty() else searched(points)
+
+
 def _max_height(df: DataFrame, col: str = "height"):
     row = df.agg(F.max(col)).first()
     return None if row is None else row[0]

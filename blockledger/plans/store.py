@@ -9,6 +9,9 @@ blocks landed is invisible, and its heights are simply loaded again.
 
 The store may sit on top of base tables an earlier loader left (read in
 place, never copied); visible rows are the base rows plus committed appends.
+A store can also keep what is still open, unspent outputs and inputs whose
+output isn't stored yet, so that a load needn't search all history.
+
 ``compact`` rewrites all visible rows as a new base, so that small files don't
 pile up: ``trxs`` by height range, ``outputs``, ``inputs`` and ``spent`` in
 buckets of the hash that lookups and the spend join use.
@@ -25,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from blockledger import schema as S
-from blockledger.operators import layout, ledger
+from blockledger.operators import layout, ledger, unspent
 from blockledger.operators.layout import column_sketches, merge_column_sketches
 
 
@@ -55,7 +58,7 @@ COLUMN_STATS = T.StructType([
     T.StructField("max_num", T.DecimalType(38, 0)),
 ])
 
-TABLE_SCHEMAS = {**S.STORE_SCHEMAS, "balances": BALANCES, "column_stats": COLUMN_STATS}
+TABLE_SCHEMAS = {**S.STORE_SCHEMAS, "balances": BALANCES, "column_stats": COLUMN_STATS, "open": unspent.OPEN}
 # One row per completed summary of the base tables (normally exactly one).
 BASE_STATS_COMMITS = T.StructType([T.StructField("attempt", T.StringType())])
 # One row per wipe; the number of rows is the store's current epoch.
@@ -68,6 +71,12 @@ COMPACTIONS = T.StructType([
     T.StructField("done_at", T.TimestampType()),
 ])
 LOADS = T.StructType([T.StructField("load_id", T.StringType())])
+# One row per finished snapshot of what is open; its folder holds the rows and the ids of the loads in them.
+SNAPSHOTS = T.StructType([
+    T.StructField("epoch", T.IntegerType()),
+    T.StructField("folder", T.StringType()),
+    T.StructField("done_at", T.TimestampType()),
+])
 # Child tables are written before blocks; blocks commit the attempt.
 CHILD_TABLES = ["trxs", "outputs", "inputs", "spent", "balances"]
 
@@ -103,6 +112,8 @@ class Store:
             self.base = {}
         self.compacted: str | None = None
         self._open_compacted()
+        last = self._last("_snapshots", SNAPSHOTS)
+        self.snapshot: str | None = last and last.folder
 
     # ------------------------------------------------------------ layout
     def path(self, table: str) -> str:
@@ -245,6 +256,36 @@ class Store:
         folder = getattr(self, "_statistics_folder", None)
         return None if folder is None else self.spark.read.parquet(folder)
 
+    # ------------------------------------------------------------ open outputs and inputs
+    def track_open(self) -> None:
+        """Keep unspent outputs and waiting inputs from now on, so that loads match their spends against these.
+
+        The first snapshot reads all stored outputs and inputs once; a later one
+        takes the changes since into account and reads no history. Loads append
+        their changes. No load may run meanwhile.
+        """
+        folder = self.path(f"_open/{uuid.uuid4().hex}")
+        self._finished_loads().write.parquet(f"{folder}/loads")
+        if self.snapshot is None:
+            now = F.lit("now").alias("load_id")
+            rows = unspent.open_changes(self.table("outputs").select("*", now), self.table("inputs").select("*", now))
+        else:
+            rows = self.open_rows()
+        rows.select(*unspent.OPEN.names).write.parquet(f"{folder}/rows")
+        (self.spark.createDataFrame([(self.epoch, folder)], "epoch INT, folder STRING")
+         .withColumn("done_at", F.current_timestamp()).write.mode("append").parquet(self.path("_snapshots")))
+        self.snapshot = folder
+
+    def open_rows(self, points: DataFrame | None = None) -> DataFrame:
+        """Unspent outputs and waiting inputs, all or those at some outpoints; the store has to keep them."""
+        if self.snapshot is None:
+            raise ValueError("this store doesn't keep what is open; call track_open first")
+        taken = self.spark.read.schema(LOADS).parquet(f"{self.snapshot}/loads")
+        since = self._finished_loads().join(taken, "load_id", "left_anti")
+        changes = (self.spark.read.schema(unspent.OPEN).parquet(f"{self.snapshot}/rows")
+                   .unionByName(self._read("open").join(F.broadcast(since), "load_id", "left_semi").drop("load_id")))
+        return unspent.still_open(changes if points is None else changes.join(points, unspent.OUTPOINT, "left_semi"))
+
     def register_views(self, prefix: str = "") -> None:
         """Register the five tables and the ``accounts`` view for SQL users."""
         for table in S.STORE_SCHEMAS:
@@ -286,7 +327,7 @@ class Store:
          .select("epoch", F.current_timestamp().alias("wiped_at"))
          .write.mode("append").parquet(self.path("_wipes")))
         self.epoch += 1
-        self.base, self.compacted = {}, None
+        self.base, self.compacted, self.snapshot = {}, None, None
         return dropped
 
     # ------------------------------------------------------------ compaction
@@ -314,15 +355,21 @@ class Store:
         (self.spark.createDataFrame([(self.epoch, folder, buckets)], "epoch INT, folder STRING, buckets INT")
          .withColumn("done_at", F.current_timestamp()).write.mode("append").parquet(self.path("_compactions")))
         self._open_compacted()
+        if self.snapshot is not None:
+            self.track_open()
 
     @staticmethod
     def _bucketed_name(table: str, folder: str) -> str:
         return f"{table}_{folder.rsplit('/', 1)[-1]}"
 
+    def _last(self, table: str, table_schema: T.StructType):
+        """The latest record of this epoch in ``table``, if any."""
+        return (self._read_or_empty(table, table_schema).filter(F.col("epoch") == self.epoch)
+                .orderBy(F.desc("done_at"), "folder").first())
+
     def _open_compacted(self) -> None:
         """Take the latest finished compaction of this epoch, if any, as the base."""
-        last = (self._read_or_empty("_compactions", COMPACTIONS).filter(F.col("epoch") == self.epoch)
-                .orderBy(F.desc("done_at"), "folder").first())
+        last = self._last("_compactions", COMPACTIONS)
         if last is None:
             return
         self.compacted = last.folder

@@ -8,8 +8,10 @@ micro-batch runs in ``foreachBatch``:
    repeats, late duplicates and replays of a batch after a restart are
    skipped by this anti join;
 3. decode and append through the same all-or-nothing load as the bulk path,
-   which resolves spends against all history and maintains the per-address
-   balance deltas.
+   which resolves spends and maintains the per-address balance deltas.
+
+The store keeps what is unspent or waiting while it follows, so a micro-batch
+joins its rows with that instead of all history.
 
 The streaming checkpoint records which input files each batch consumed, so a
 restart neither loses nor repeats a batch; a batch cut short before its
@@ -28,6 +30,9 @@ from blockledger.plans.load import load_attempt
 from blockledger.plans.store import Store
 from blockledger.sources.tables import with_place
 
+# Micro-batches after which the changes to what is open are merged into a new snapshot.
+SNAPSHOT_EVERY = 100
+
 
 def load_feed_batch(store: Store, batch: DataFrame, batch_id: int) -> str | None:
     """Load one micro-batch of landed responses; return the load id, if any."""
@@ -59,7 +64,12 @@ def follow(store: Store, stream: DataFrame, checkpoint_location: str, available_
 
     The store's views are registered at the end, or after each micro-batch of a stream that goes on.
     """
+    if store.snapshot is None:
+        store.track_open()
+
     def load(batch: DataFrame, batch_id: int) -> None:
+        if batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
+            store.track_open()
         load_feed_batch(store, batch, batch_id)
         if not available_now:
             store.register_views()
