@@ -397,6 +397,13 @@ def follow_block_feed(spark: SparkSession, folder: str) -> DataFrame:
     return _follow(spark, folder).appended("blocks").select("id", "hash", "coinbase", "blksize")
 
 
+def repair_reorgs(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed responses into the store, then replace the blocks that the chain abandoned; the heights replaced."""
+    from blockledger.plans.reorgs import repair_reorgs as repair
+
+    return repair(_follow(spark, folder), tables.read_block_feed(spark, folder))
+
+
 def spent_after_follow(spark: SparkSession, folder: str) -> DataFrame:
     """The spent table once the feed has streamed in: stored rows plus every
     micro-batch's incremental spent rows, equal to the full join over the

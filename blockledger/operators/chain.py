@@ -16,6 +16,9 @@ jump tables of every round are kept and reused:
   when two blocks tie on the longest run at some height can a winner have a
   losing ancestor; then an AND is pushed along the kept jump tables.
 
+``kept_blocks`` follows a chain from its lowest height up instead, for rules that
+choose among the children of the block chosen before.
+
 Every round is cut with ``checkpoint()`` so plans stay short. Only headers
 (two hashes per block) take part; block bodies are joined back at the end.
 """
@@ -24,7 +27,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockledger.session import cut_lineage
@@ -149,3 +152,42 @@ def resolve_chain(headers: DataFrame, stored_blocks: DataFrame, from_genesis: bo
               .select("hash", "prev_hash", "height", "n_tx",
                       (F.col("height").isNotNull() & F.coalesce("ok", F.lit(False))).alias("active")))
     return ChainResolution(cut_lineage(result))
+
+
+def longest_lines(headers: DataFrame) -> DataFrame:
+    """``hash`` and ``run``, the length of the longest line of descendants, for each of ``headers`` (``hash``, ``prev_hash``)."""
+    no_blocks = headers.sparkSession.createDataFrame([], "hash binary, id long")
+    return _jump_tables(headers, no_blocks, False)[-1].select("hash", F.coalesce("run", F.lit(0)).alias("run"))
+
+
+def _nothing_at(height: Column) -> Column:
+    """Stands for a height that keeps no block; shorter than any hash."""
+    return F.unhex(F.lpad(F.hex(height), 16, "0"))
+
+
+def kept_blocks(candidates: DataFrame, *order: Column) -> DataFrame:
+    """The hashes of the blocks that each height keeps, from the lowest height up.
+
+    A height keeps the first in ``order`` of the children of the block that the
+    height below keeps and of the blocks whose parent is no candidate.
+    ``candidates`` has ``hash``, ``height`` and ``parent``, null if that is no candidate.
+
+    Which block follows is looked up once for every block, kept or not. The kept
+    ones are then reached by jumps of doubling length from below the lowest height.
+    """
+    ranked = cut_lineage(candidates.withColumn("rank", F.row_number().over(Window.partitionBy("height").orderBy(*order)))
+                         .select("hash", "height", "parent", "rank"))
+    low, high = ranked.agg(F.min("height"), F.max("height")).first()
+    if low is None:
+        return ranked.select("hash")
+    best = F.min(F.struct("rank", "hash"))
+    children = ranked.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(best.alias("child"))
+    first = ranked.where("parent is null").groupBy((F.col("height") - 1).alias("height")).agg(best.alias("root"))
+    empty = ranked.sparkSession.range(low - 1, high).select(_nothing_at(F.col("id")).alias("node"), F.col("id").alias("height"))
+    jumps = cut_lineage(empty.union(ranked.select("hash", "height")).join(children, "node", "left").join(first, "height", "left").select(
+        "node", F.coalesce(F.least("child", "root")["hash"], _nothing_at(F.col("height") + 1)).alias("to")))
+    kept = jumps.where(F.col("node") == _nothing_at(F.lit(low - 1).cast("long"))).select("node")
+    for _ in range((high - low + 1).bit_length()):
+        kept = cut_lineage(kept.union(kept.join(jumps, "node").select("to")))
+        jumps = cut_lineage(jumps.join(jumps.toDF("to", "further"), "to").select("node", F.col("further").alias("to")))
+    return kept.where(F.length("node") > 8).select(F.col("node").alias("hash"))

@@ -20,6 +20,7 @@ buckets of the hash that lookups and the spend join use.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +78,13 @@ SNAPSHOTS = T.StructType([
     T.StructField("folder", T.StringType()),
     T.StructField("done_at", T.TimestampType()),
 ])
+# One row per finished replacement of loads: the load that took their place, and the snapshot that it made wrong.
+REPLACEMENTS = T.StructType([
+    T.StructField("epoch", T.IntegerType()),
+    T.StructField("load_id", T.StringType()),
+    T.StructField("replaced", T.ArrayType(T.StringType())),
+    T.StructField("snapshot", T.StringType()),
+])
 # Child tables are written before blocks; blocks commit the attempt.
 CHILD_TABLES = ["trxs", "outputs", "inputs", "spent", "balances"]
 
@@ -110,10 +118,11 @@ class Store:
         self.epoch = self._read_or_empty("_wipes", WIPES).count()
         if self.epoch:
             self.base = {}
+        self._read_replacements()
         self.compacted: str | None = None
         self._open_compacted()
         last = self._last("_snapshots", SNAPSHOTS)
-        self.snapshot: str | None = last and last.folder
+        self.snapshot: str | None = None if last is None or any(r.snapshot == last.folder for r in self.replacements) else last.folder
 
     # ------------------------------------------------------------ layout
     def path(self, table: str) -> str:
@@ -149,9 +158,16 @@ class Store:
                      .write.mode("append").partitionBy("load_id").parquet(self.path(table)))
 
     # ------------------------------------------------------------ reading
+    def _read_replacements(self) -> None:
+        """Replacements of this epoch: few rows, each with the short ids of the loads that shared a block's coins."""
+        self.replacements = self._read_or_empty("_replacements", REPLACEMENTS).filter(F.col("epoch") == self.epoch).collect()
+
     def _finished_loads(self) -> DataFrame:
-        return (self._read("blocks").select("load_id")
-                .filter(F.col("load_id").startswith(f"e{self.epoch}-")).distinct())
+        load = F.col("load_id")
+        replaced = [old for r in self.replacements for old in r.replaced]
+        return (self._read("blocks").select("load_id").filter(load.startswith(f"e{self.epoch}-"))
+                .filter(~load.startswith(self._replacement_id()) | load.isin([r.load_id for r in self.replacements]))
+                .filter(~load.isin(replaced)).distinct())
 
     def _outside_base(self, loads: DataFrame) -> DataFrame:
         """The loads whose rows the last compaction didn't take into the base."""
@@ -167,9 +183,10 @@ class Store:
         """Rows of ``table`` that loads appended since the last compaction, with their ``load_id``."""
         return self._read(table).join(F.broadcast(self.committed_loads()), "load_id", "left_semi")
 
-    def table(self, table: str) -> DataFrame:
-        """Visible rows: base rows plus committed appends, the table's own columns."""
-        return self._with_base(table, self.appended(table))
+    def table(self, table: str, without: Sequence[str] = ()) -> DataFrame:
+        """Visible rows: base rows plus committed appends but for the loads ``without``, the table's own columns."""
+        appended = self.appended(table)
+        return self._with_base(table, appended.filter(~F.col("load_id").isin(list(without))) if without else appended)
 
     def _with_base(self, table: str, appended: DataFrame) -> DataFrame:
         cols = TABLE_SCHEMAS[table].names
@@ -296,6 +313,27 @@ class Store:
     def new_load_id(self, label: str) -> str:
         return f"e{self.epoch}-{label}-{uuid.uuid4().hex}"
 
+    def _replacement_id(self) -> str:
+        return f"e{self.epoch}-in-place-"
+
+    def replace_loads(self, replaced: list[str], rows: dict[str, DataFrame]) -> str:
+        """Put ``rows`` of all tables in the place of some loads' rows; readers see the old ones or the new ones.
+
+        One row appended last makes the change. What the store keeps open is then worked out anew.
+        """
+        load_id = f"{self._replacement_id()}{uuid.uuid4().hex}"
+        for table in CHILD_TABLES:
+            self.write_child(table, rows[table].withColumn("load_id", F.lit(load_id)))
+        self.commit_blocks(rows["blocks"], load_id)
+        tracked = self.snapshot
+        (self.spark.createDataFrame([(self.epoch, load_id, replaced, tracked)], REPLACEMENTS)
+         .coalesce(1).write.mode("append").parquet(self.path("_replacements")))
+        self.snapshot = None
+        self._read_replacements()
+        if tracked is not None:
+            self.track_open()
+        return load_id
+
     def write_child(self, table: str, rows: DataFrame) -> None:
         """Append rows that carry the ``load_id`` they belong to; they stay invisible until its blocks land."""
         (rows.select(*TABLE_SCHEMAS[table].names, "load_id")
@@ -327,7 +365,7 @@ class Store:
          .select("epoch", F.current_timestamp().alias("wiped_at"))
          .write.mode("append").parquet(self.path("_wipes")))
         self.epoch += 1
-        self.base, self.compacted, self.snapshot = {}, None, None
+        self.base, self.compacted, self.snapshot, self.replacements = {}, None, None, []
         return dropped
 
     # ------------------------------------------------------------ compaction
