@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockledger.operators import coverage, flatten, flows, ledger, lookup, reports, unspent, validate
+from blockledger.functions.hashes import header_hash
+from blockledger.operators import chain, coverage, flatten, flows, ledger, lookup, proof, reports, unspent, validate
 from blockledger.plans import blocks as source_blocks
 from blockledger.sources import tables
-from blockledger.sources.decode import decode_block_feed, decode_block_files, public_txs
+from blockledger.sources.decode import decode_block_feed, decode_block_files, public_txs, record_headers
 
 
 def _store(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -236,6 +237,19 @@ def stale_blocks(spark: SparkSession, folder: str) -> DataFrame:
     return _file_chain(spark, folder).resolution.stale(tables.read_blocks(spark, folder))
 
 
+def verify_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Check every block in the node files against its own header, before anything is loaded."""
+    return proof.verified_blocks(record_headers(tables.read_block_files(spark, folder), with_txids=True))
+
+
+def most_work_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """The node files' blocks with the work in them, and the chain that holds the most."""
+    header = F.col("header")
+    headers = record_headers(tables.read_block_files(spark, folder)).select(
+        header_hash(header).alias("hash"), proof.prev_hash(header).alias("prev_hash"), proof.work(header).alias("work"))
+    return chain.most_work_chain(headers, tables.read_blocks(spark, folder))
+
+
 def transaction_scan(spark: SparkSession, folder: str) -> DataFrame:
     return flatten.transaction_scan(_file_chain(spark, folder).nested)
 
@@ -334,6 +348,20 @@ def accounts_after_load(spark: SparkSession, folder: str) -> DataFrame:
     return store.accounts()
 
 
+def load_node_folder(spark: SparkSession, folder: str, node_folder: str) -> DataFrame:
+    """Load a node's own block files, masked or not, at all heights not stored; the appended blocks and their records' places."""
+    from blockledger.plans.load import load_attempt
+    from blockledger.sources.node_files import read_node_files
+
+    store = _new_store(spark, folder)
+    stored = store.table("blocks")
+    found = source_blocks.file_chain(read_node_files(spark, node_folder), stored)
+    fresh = found.resolution.active.join(stored.select(F.col("id").alias("height")), "height", "left_anti")
+    load_attempt(store, source_blocks.on_chain(found.decoded, fresh), "node-folder")
+    places = found.decoded.groupBy("hash").agg(F.min(F.struct("path", "offset")).alias("place"))
+    return store.appended("blocks").join(places, "hash").select("id", "hash", "coinbase", "blksize", "place.*")
+
+
 def resume_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
     """A bulk load of the lower half of the heights, then one that goes on to the end; the appended blocks rows."""
     from blockledger.plans.load import bulk_load

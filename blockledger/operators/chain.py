@@ -85,25 +85,27 @@ def _jump_tables(headers: DataFrame, stored_blocks: DataFrame, from_genesis: boo
     has_child = headers.select(F.col("prev_hash").alias("hash"), F.lit(True).alias("_has_child")).distinct()
     anchors = (stored_blocks.select(F.col("hash").alias("prev_hash"), F.col("id").alias("_base"))
                .groupBy("prev_hash").agg(F.min("_base").alias("_base")))
+    weight = F.col("weight") if "weight" in headers.columns else F.lit(1).cast("bigint")
     base = F.col("_base")
     if from_genesis:
         base = F.coalesce(base, F.when(F.col("prev_hash") == F.lit(NO_PARENT), F.lit(-1)))
     state = cut_lineage(
         headers.join(has_child, "hash", "left").join(anchors, "prev_hash", "left")
-        .select("hash", F.col("prev_hash").alias("cur"), F.lit(1).cast("bigint").alias("dist"),
+        .select("hash", F.col("prev_hash").alias("cur"), F.lit(1).cast("bigint").alias("dist"), weight.alias("gain"),
                 (base + 1).cast("bigint").alias("height"),
-                F.when(F.col("_has_child").isNull(), F.lit(0).cast("bigint")).alias("run")))
+                F.when(F.col("_has_child").isNull(), weight - weight).alias("run")))
     tables = [state]
     while True:
         parent = state.select(F.col("hash").alias("_p"), F.col("cur").alias("_pcur"), F.col("dist").alias("_pd"),
-                              F.col("height").alias("_ph"))
+                              F.col("gain").alias("_pg"), F.col("height").alias("_ph"))
         offers = (state.filter(F.col("run").isNotNull())
-                  .groupBy(F.col("cur").alias("_to")).agg(F.max(F.col("run") + F.col("dist")).alias("_offer")))
+                  .groupBy(F.col("cur").alias("_to")).agg(F.max(F.col("run") + F.col("gain")).alias("_offer")))
         step = (state.join(parent, state["cur"] == parent["_p"], "left")
                 .join(offers, F.col("hash") == F.col("_to"), "left")
                 .select("hash",
                         F.coalesce("_pcur", "cur").alias("cur"),
                         (F.col("dist") + F.coalesce("_pd", F.lit(0))).alias("dist"),
+                        (F.col("gain") + F.coalesce("_pg", F.lit(0))).alias("gain"),
                         F.coalesce("height", F.col("_ph") + F.col("dist")).alias("height"),
                         F.greatest("run", "_offer").alias("run"),
                         F.col("_p").isNotNull().alias("_moved")))
@@ -191,3 +193,24 @@ def kept_blocks(candidates: DataFrame, *order: Column) -> DataFrame:
         kept = cut_lineage(kept.union(kept.join(jumps, "node").select("to")))
         jumps = cut_lineage(jumps.join(jumps.toDF("to", "further"), "to").select("node", F.col("further").alias("to")))
     return kept.where(F.length("node") > 8).select(F.col("node").alias("hash"))
+
+
+def most_work_chain(headers: DataFrame, stored_blocks: DataFrame) -> DataFrame:
+    """The chain that holds the most work, as nodes choose it; a shorter one may hold more.
+
+    ``headers`` has ``hash``, ``prev_hash`` and ``work``, repeated or not. One row
+    per block that a path of parents links to a stored one: ``height``, ``work``,
+    ``line_work``, the most work of any line of blocks from this one on, and
+    whether the block is ``active``. Each height chooses the most ``line_work``, then the smaller
+    hash, among the children of active and of stored blocks.
+    """
+    headers = cut_lineage(headers.groupBy("hash").agg(F.first("prev_hash").alias("prev_hash"), F.first("work").alias("weight")))
+    found = _jump_tables(headers, stored_blocks, False)[-1].where("height is not null").select("hash", "height", "run")
+    work = F.col("weight").cast("decimal(38,0)")
+    blocks = cut_lineage(found.join(headers, "hash").select(
+        "hash", "prev_hash", "height", work.alias("work"), (work + F.coalesce("run", F.lit(0))).cast("decimal(38,0)").alias("line_work")))
+    parents = (blocks.select(F.col("hash").alias("prev_hash"), F.col("hash").alias("parent"))
+               .join(stored_blocks.select(F.col("hash").alias("prev_hash")), "prev_hash", "left_anti"))
+    kept = kept_blocks(blocks.join(parents, "prev_hash", "left"), F.desc("line_work"), F.asc("hash"))
+    return (blocks.join(kept.withColumn("kept", F.lit(True)), "hash", "left")
+            .select("hash", "height", "work", "line_work", F.coalesce("kept", F.lit(False)).alias("active")))

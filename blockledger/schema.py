@@ -110,6 +110,14 @@ DECODED_FILE_BLOCK = T.StructType([
     T.StructField("txs", T.ArrayType(NESTED_TX)),
 ])
 
+# Header of a block record, and the ids of its transactions if they were asked for and parse.
+BLOCK_HEADER = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("header", T.BinaryType()),
+    T.StructField("txids", T.ArrayType(T.BinaryType())),
+])
+
 # Decoded node response; ``computed_txid`` is the double SHA-256 of each
 # transaction's witness-free serialization and ``given_hash`` the block hash
 # text as landed, both kept for the txid check.

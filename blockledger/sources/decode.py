@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from blockledger import schema as S
 from blockledger.functions.wire import (
+    HEADER_SIZE,
     DecodeError,
     iter_records,
     nested_transaction,
@@ -31,46 +32,89 @@ def _arrow(spark_schema):
     return to_arrow_schema(spark_schema)
 
 
-def _file_batches(batches):
-    out_schema = _arrow(S.DECODED_FILE_BLOCK)
-    rows = []
+def _framed_records(batches):
+    """``(path, offset, block)`` of every record of whole files."""
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        for i, path in enumerate(paths):
-            content = contents[i].as_py()
-            if content is None:
-                continue
-            offset = 0
+        for path, content in zip(batch.column("path"), batch.column("content")):
+            path, content, offset = path.as_py(), content.as_py(), 0
             try:
-                for offset, raw in iter_records(content):
-                    block_hash, prev_hash, txs = parse_block(raw)
-                    rows.append({
-                        "path": path,
-                        "offset": offset,
-                        "hash": block_hash,
-                        "prev_hash": prev_hash,
-                        "size": len(raw),
-                        "txs": [nested_transaction(tx) for tx in txs],
-                    })
-                    if len(rows) >= BLOCKS_PER_BATCH:
-                        yield pa.RecordBatch.from_pylist(rows, schema=out_schema)
-                        rows = []
-            except (DecodeError, KeyError, ValueError) as err:
-                broken = getattr(err, "offset", None)
-                offset = offset if broken is None else broken
-                raise DecodeError(f"malformed block record in {path} at byte {offset}: {err}") from err
+                for offset, raw in iter_records(content or b""):
+                    yield path, offset, raw
+            except DecodeError as err:
+                raise _malformed(path, offset if err.offset is None else err.offset, err) from err
+
+
+def _single_records(batches):
+    """``(path, offset, block)`` of records that are rows already."""
+    for batch in batches:
+        for row in zip(*(batch.column(c) for c in ("path", "offset", "block"))):
+            yield tuple(value.as_py() for value in row)
+
+
+def _malformed(path, offset, err):
+    return DecodeError(f"malformed block record in {path} at byte {offset}: {err}")
+
+
+def _decoded(records):
+    rows = []
+    for path, offset, raw in records:
+        try:
+            block_hash, prev_hash, txs = parse_block(raw)
+            rows.append({
+                "path": path,
+                "offset": offset,
+                "hash": block_hash,
+                "prev_hash": prev_hash,
+                "size": len(raw),
+                "txs": [nested_transaction(tx) for tx in txs],
+            })
+        except (DecodeError, KeyError, ValueError) as err:
+            raise _malformed(path, offset, err) from err
+        if len(rows) >= BLOCKS_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(rows, schema=_arrow(S.DECODED_FILE_BLOCK))
+            rows = []
     if rows:
-        yield pa.RecordBatch.from_pylist(rows, schema=out_schema)
+        yield pa.RecordBatch.from_pylist(rows, schema=_arrow(S.DECODED_FILE_BLOCK))
+
+
+def _checked(records):
+    """Headers, and the transaction ids in block order if the transactions parse."""
+    for path, offset, raw in records:
+        try:
+            txids = [tx["txid"][::-1] for tx in parse_block(raw)[2]]
+        except (DecodeError, KeyError, ValueError):
+            txids = None
+        yield pa.RecordBatch.from_pylist([{"path": path, "offset": offset, "header": raw[:HEADER_SIZE], "txids": txids}], schema=_arrow(S.BLOCK_HEADER))
+
+
+def _headers(records):
+    for path, offset, raw in records:
+        yield pa.RecordBatch.from_pylist([{"path": path, "offset": offset, "header": raw[:HEADER_SIZE], "txids": None}], schema=_arrow(S.BLOCK_HEADER))
+
+
+def _per_record(blocks: DataFrame, decode, schema) -> DataFrame:
+    """Applies ``decode`` to the records of block files: rows of whole files, or of single records."""
+    if "block" in blocks.columns:
+        return blocks.select("path", "offset", "block").mapInArrow(lambda batches: decode(_single_records(batches)), schema)
+    return blocks.select("path", "content").mapInArrow(lambda batches: decode(_framed_records(batches)), schema)
+
+
+def record_headers(blocks: DataFrame, with_txids: bool = False) -> DataFrame:
+    """``path``, ``offset`` and the 80-byte ``header`` of every block record.
+
+    ``with_txids`` adds the ids of its transactions in block order, each in wire order, null if they don't parse.
+    """
+    return _per_record(blocks, _checked if with_txids else _headers, S.BLOCK_HEADER)
 
 
 def decode_block_files(block_files: DataFrame) -> DataFrame:
     """One row per framed block record of every file: ``DECODED_FILE_BLOCK``.
 
-    Each file is decoded by one task; a malformed record fails the job and
-    names the file and the byte offset of the record.
+    ``block_files`` has whole files as ``content``, each decoded by one task, or
+    single records as ``block``. A malformed record fails the job and names the
+    file and the byte offset of the record.
     """
-    return block_files.select("path", "content").mapInArrow(_file_batches, S.DECODED_FILE_BLOCK)
+    return _per_record(block_files, _decoded, S.DECODED_FILE_BLOCK)
 
 
 def _unhex(text):
