@@ -3,6 +3,10 @@
 A per-row helper used inside the Arrow-batched decode tasks. Spark has no
 RIPEMD-160, Base58 or Bech32 function, so this part runs in Python; results
 are memoised per worker because a few hot addresses repeat very often.
+
+The Bech32 checksum and regrouping of bits (``_polymod``, ``_hrp_expand``,
+``_convert_bits``, ``segwit_address``) follow the sample code published with
+BIP-173, Copyright (c) 2017 Pieter Wuille, MIT License.
 """
 
 from __future__ import annotations

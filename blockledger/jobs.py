@@ -26,18 +26,17 @@ def _store(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 # ---------------------------------------------------------------- ledger
 
 def spent_outputs(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the spent table anew in buckets of ``tx_hash`` and point the view ``spent`` at it; its rows."""
+    """Write the table ``spent`` anew in buckets of ``tx_hash``, in the place of an earlier one; its rows."""
     import uuid
 
     from blockledger.operators import layout
     from blockledger.session import new_work_dir
 
     t = _store(spark, folder)
-    spent = layout.write_bucketed(ledger.spent_outputs(t["outputs"], t["inputs"]), f"spent_{uuid.uuid4().hex}",
-                                  new_work_dir(spark, "spent"), "tx_hash", layout.bucket_count(t["inputs"].count()),
-                                  ["tx_hash", "index"])
-    spent.createOrReplaceTempView("spent")
-    return spent
+    name = f"spent_{uuid.uuid4().hex}"
+    layout.write_bucketed(ledger.spent_outputs(t["outputs"], t["inputs"]), name, new_work_dir(spark, "spent"), "tx_hash",
+                          layout.bucket_count(t["inputs"].count()), ["tx_hash", "index"])
+    return layout.replace_table(spark, name, "spent")
 
 
 def received_by_address(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,6 +113,21 @@ def write_bucketed(df: DataFrame, table_name: str, path: str, column: str, bucke
     return df.sparkSession.table(table_name)
 
 
+def replace_table(spark: SparkSession, written_as: str, name: str) -> DataFrame:
+    """Give the external table ``written_as`` the ``name`` of an earlier one, whose files stay for storage retention.
+
+    A managed table of that name isn't the library's and would lose its files, so it is an error.
+    """
+    full = f"{spark.catalog.currentDatabase()}.{name}"
+    spark.catalog.dropTempView(name)
+    if spark.catalog.tableExists(full):
+        if spark.catalog.getTable(full).tableType != "EXTERNAL":
+            raise ValueError(f"{full} is a managed table; rename it first")
+        spark.sql(f"DROP TABLE {full}")
+    spark.sql(f"ALTER TABLE {written_as} RENAME TO {name}")
+    return spark.table(full)
+
+
 def open_bucketed(spark: SparkSession, table_name: str, path: str, table_schema: T.StructType, column: str,
                   buckets: int) -> DataFrame:
     """A table that ``write_bucketed`` wrote, also in a session whose catalog doesn't know it yet."""
@@ -139,7 +154,7 @@ CLUSTERING = {
     "outputs": ("address", ["tx_hash"]),
     "inputs": ("in_hash", ["tx_hash"]),
     "trxs": ("hash", []),
-    "spent": ("address", []),
+    "spent": ("address", ["tx_hash"]),
 }
 
 

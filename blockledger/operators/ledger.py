@@ -114,23 +114,6 @@ def accounts(outputs: DataFrame, spent: DataFrame, include_unspent: bool = False
     return joined.select("address", (F.col("received") - debit).cast(S.BALANCE).alias("value"))
 
 
-ACCOUNTS_SQL = f"""
-WITH spent AS ({SPENT_OUTPUTS_SQL}),
-ins AS (SELECT address, sum(value) AS v FROM txouts GROUP BY address),
-outs AS (SELECT address, sum(value) AS v FROM spent GROUP BY address)
-SELECT address, CAST(ins.v - outs.v AS DECIMAL(27,0)) AS value
-FROM ins JOIN outs USING (address)
-"""
-
-ACCOUNTS_ALL_SQL = f"""
-WITH spent AS ({SPENT_OUTPUTS_SQL}),
-ins AS (SELECT address, sum(value) AS v FROM txouts GROUP BY address),
-outs AS (SELECT address, sum(value) AS v FROM spent GROUP BY address)
-SELECT ins.address, CAST(ins.v - coalesce(outs.v, 0) AS DECIMAL(27,0)) AS value
-FROM ins LEFT JOIN outs ON ins.address = outs.address
-"""
-
-
 def spent_by_input(outputs: DataFrame, inputs: DataFrame) -> DataFrame:
     """Each input resolved to one output row it spends, keyed by the input.
 

@@ -7,8 +7,10 @@ import os
 import duckdb
 import pytest
 
+import bruteforce as bf
 from blockledger import jobs
 from blockledger.operators import coverage, export, flows, layout, ledger, lookup, reports, validate
+from blockledger.sources import tables
 
 CASES = {
     "source_tip": (jobs.source_tip, coverage.SOURCE_TIP_SQL),
@@ -25,8 +27,6 @@ CASES = {
     "lookup_outputs_by_tx": (jobs.lookup_outputs_by_tx, lookup.LOOKUP_OUTPUTS_BY_TX_SQL),
     "lookup_inputs_by_funding_tx": (jobs.lookup_inputs_by_funding_tx, lookup.LOOKUP_INPUTS_BY_FUNDING_TX_SQL),
     "spent_outputs": (jobs.spent_outputs, ledger.SPENT_OUTPUTS_SQL),
-    "accounts": (jobs.accounts, ledger.ACCOUNTS_SQL),
-    "accounts_all": (jobs.accounts_all, ledger.ACCOUNTS_ALL_SQL),
     "spent_by_input": (jobs.spent_by_input, ledger.SPENT_BY_INPUT_SQL),
     "received_by_address": (jobs.received_by_address, ledger.RECEIVED_BY_ADDRESS_SQL),
     "debited_by_address": (jobs.debited_by_address, ledger.DEBITED_BY_ADDRESS_SQL),
@@ -89,3 +89,34 @@ def test_statistics_are_exact_counts_and_close_distincts(spark, odd_dir):
                 assert (s.min_value, s.max_value) == (lo, hi)
     assert stats[("trxs", "txdata")].min_value is None
     assert stats[("trxs", "txdata")].distinct_estimate == 0
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_balances_equal_sums_over_plain_rows(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    outputs = [(int(r.value), r["index"], r.address, bytes(r.tx_hash)) for r in tables.read_outputs(spark, folder).collect()]
+    inputs = [(bytes(r.tx_hash), r["index"], bytes(r.in_hash), r.in_index) for r in tables.read_inputs(spark, folder).collect()]
+    spent = bf.spent(outputs, inputs)
+    received, debited = collections.Counter(), collections.Counter()
+    for value, _, address, _ in outputs:
+        received[address] += value
+    for _, _, address, value in spent:
+        debited[address] += value
+    assert {r.address: int(r.value) for r in jobs.accounts(spark, folder).collect()} == bf.accounts(outputs, spent)
+    assert {r.address: int(r.value) for r in jobs.accounts_all(spark, folder).collect()} == {a: v - debited[a] for a, v in received.items()}
+
+
+def test_the_spent_table_is_replaced_and_seen_by_other_sessions(spark, small_dir):
+    first = jobs.spent_outputs(spark, small_dir).count()
+    jobs.spent_outputs(spark, small_dir)
+    assert [t.name for t in spark.catalog.listTables() if t.name.startswith("spent")] == ["spent"]
+    assert spark.newSession().table("spent").count() == first > 0
+
+
+def test_a_spent_table_of_someone_else_is_left_alone(spark, small_dir):
+    spark.sql("DROP TABLE IF EXISTS spent")
+    spark.range(3).write.saveAsTable("spent")
+    with pytest.raises(ValueError, match="managed"):
+        jobs.spent_outputs(spark, small_dir)
+    assert spark.table("spent").count() == 3
+    spark.sql("DROP TABLE spent")
