@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockledger.llm.tables import read
@@ -22,9 +22,9 @@ FILTERS = 24
 # Filter places in half a chunk; a chunk is two halves, so chunks overlap by one.
 HALF = 32
 SEGMENT = HALF * STRIDE * 512
-# Labelled rows to learn from for each label, and the characters taken from each at a place that its id chooses.
+# Labelled rows to learn from for each label, and the bytes of their texts after which no more are taken. Each text is taken whole.
 SAMPLE_ROWS = 1500
-SAMPLE_CHARS = 2048
+SAMPLE_BYTES = 16 << 20
 PASSES = 12
 THRESHOLD = 0.3
 
@@ -50,6 +50,26 @@ def windows(text: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(views).reshape(*views.shape[:-2], -1)
 
 
+def padded(text: bytes | None) -> np.ndarray:
+    """The bytes of a text, with zeros after them up to a whole number of half chunks, two at least, and a filter's width."""
+    text = text or b""
+    halves = max(-(-len(text) // (HALF * STRIDE)), 2)
+    whole = np.zeros(halves * HALF * STRIDE + WIDTH - STRIDE, np.uint8)
+    whole[:len(text)] = np.frombuffer(text, np.uint8)
+    return whole
+
+
+def strongest(text: np.ndarray, filters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each filter's strongest answer in every half chunk of a padded text, and its place. Long texts are read in segments."""
+    most, places = [], []
+    for at in range(0, len(text) - WIDTH + STRIDE, SEGMENT):
+        answers = (windows(text[at:at + SEGMENT + WIDTH - STRIDE]) @ filters).reshape(-1, HALF, filters.shape[1])
+        place = answers.argmax(1)
+        most.append(np.take_along_axis(answers, place[:, None], 1)[:, 0])
+        places.append(place + at // STRIDE + np.arange(len(place))[:, None] * HALF)
+    return np.concatenate(most), np.concatenate(places)
+
+
 @dataclass
 class ByteNetwork:
     filters: np.ndarray
@@ -59,50 +79,40 @@ class ByteNetwork:
 
     def score(self, text: bytes | None) -> float:
         """Probability of label 1."""
-        text = text or b""
-        halves = max(-(-len(text) // (HALF * STRIDE)), 2)
-        padded = np.zeros(halves * HALF * STRIDE + WIDTH - STRIDE, np.uint8)
-        padded[:len(text)] = np.frombuffer(text, np.uint8)
-        most = np.concatenate([
-            (windows(padded[at:at + SEGMENT + WIDTH - STRIDE]) @ self.filters).reshape(-1, HALF, len(self.bias)).max(1)
-            for at in range(0, halves * HALF * STRIDE, SEGMENT)])
+        most, _ = strongest(padded(text), self.filters)
         pooled = np.maximum(np.maximum(most[:-1], most[1:]) + self.bias, 0).mean(0)
         return float(1 / (1 + np.exp(-np.clip(pooled @ self.weights + self.offset, -30, 30))))
 
 
 def fit(texts: list[bytes], labels: np.ndarray, share: float, passes: int = PASSES) -> ByteNetwork:
-    """Learn from ``texts``; ``share`` is that of label 1 among all labelled rows, whatever it is in the sample."""
+    """Learn from whole ``texts``; ``share`` is that of label 1 among all labelled rows, whatever it is in the sample."""
     own = labels.mean() if len(labels) else 0.5
     if own in (0, 1) or not len(labels):
         share = np.clip(share if len(labels) else 0.5, 0.01, 0.99)
         return ByteNetwork(np.zeros((WIDTH * FEATURES.shape[1], 1), np.float32), np.zeros(1), np.zeros(1), float(np.log(share / (1 - share))))
     random = np.random.default_rng(1)
-    step = HALF * STRIDE
-    size = max(-(-max(map(len, texts)) // step), 2) * step
-    padded = np.zeros((len(texts), size + WIDTH - STRIDE), np.uint8)
-    for row, text in zip(padded, texts):
-        row[:len(text)] = np.frombuffer(text, np.uint8)
-    chunks = np.maximum(-(-np.array([len(t) for t in texts]) // step), 2) - 1
+    whole = [padded(text) for text in texts]
     parts = [random.normal(0, 0.15, (WIDTH * FEATURES.shape[1], FILTERS)), np.zeros(FILTERS), random.normal(0, 0.3, FILTERS), np.zeros(1)]
     parts = [p.astype(np.float32) for p in parts]
     means, squares, turn = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts], 0
     for done in range(passes):
         order = random.permutation(len(texts))
         for at in range(0, len(order), 32):
-            rows = order[at:at + 32]
             filters, bias, weights, offset = parts
-            seen = windows(padded[rows])
-            answers = (seen @ filters).reshape(len(rows), -1, HALF, FILTERS)
-            place = answers.argmax(2) + np.arange(answers.shape[1])[None, :, None] * HALF
-            most = answers.max(2)
-            left = most[:, :-1] >= most[:, 1:]
-            place, most = np.where(left, place[:, :-1], place[:, 1:]), np.maximum(most[:, :-1], most[:, 1:]) + bias
-            live = (np.arange(most.shape[1]) < chunks[rows][:, None])[..., None] / chunks[rows][:, None, None]
-            pooled = (np.maximum(most, 0) * live).sum(1)
-            error = (1 / (1 + np.exp(-np.clip(pooled @ weights + offset, -30, 30))) - labels[rows]) / len(rows)
-            back = error[:, None, None] * weights * live * (most > 0)
-            shown = seen[np.arange(len(rows))[:, None, None], place]
-            slopes = [np.einsum("rcf,rcfi->if", back, shown, optimize=True), back.sum((0, 1)), pooled.T @ error + 1e-4 * weights, error.sum(keepdims=True)]
+            slopes = [np.zeros_like(p) for p in parts]
+            rows = order[at:at + 32]
+            for row in rows:
+                most, place = strongest(whole[row], filters)
+                left = most[:-1] >= most[1:]
+                place, most = np.where(left, place[:-1], place[1:]), np.maximum(most[:-1], most[1:]) + bias
+                pooled = np.maximum(most, 0).mean(0)
+                error = (1 / (1 + np.exp(-np.clip(pooled @ weights + offset, -30, 30))) - labels[row]) / len(rows)
+                back = error * weights * (most > 0) / len(most)
+                slopes[0] += filter_slopes(whole[row], place, back)
+                slopes[1] += back.sum(0)
+                slopes[2] += pooled * error
+                slopes[3] += error
+            slopes[2] += 1e-4 * weights
             turn += 1
             rate = 0.01 * (1 - done / passes)
             for i, slope in enumerate(slopes):
@@ -113,16 +123,29 @@ def fit(texts: list[bytes], labels: np.ndarray, share: float, passes: int = PASS
     return ByteNetwork(parts[0], parts[1], parts[2], float(parts[3][0] + shift))
 
 
+def filter_slopes(text: np.ndarray, place: np.ndarray, back: np.ndarray) -> np.ndarray:
+    """How the error changes with each weight of the filters: sums over the bytes that each filter saw at its strongest.
+
+    Bytes of one value under one weight of a filter count together, so nothing grows with the text but the sums' terms.
+    """
+    slopes = np.empty((FEATURES.shape[1], WIDTH, back.shape[1]), np.float32)
+    for step in range(WIDTH):
+        seen = text[place * STRIDE + step] + 256 * np.arange(back.shape[1])
+        slopes[:, step] = (np.bincount(seen.ravel(), back.ravel(), 256 * back.shape[1]).reshape(-1, 256) @ FEATURES).T
+    return slopes.reshape(-1, back.shape[1])
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a row is kept from learning: one in five, by its id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> ByteNetwork:
+def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, most_bytes: int = SAMPLE_BYTES) -> ByteNetwork:
     """Fit the network on up to ``rows`` labelled documents of each label, chosen by a hash of their ids.
 
-    Rows that are held out, unlabelled or without a text take no part. Without
-    any, every score is one half; with one label only, its share.
+    Their texts are taken whole, in that order, until one label's fill ``most_bytes``.
+    Rows that are held out, unlabelled or without a text take no part; repeated
+    ones count as often as they are there. Without any, every score is one half; with one label only, its share.
     """
     usable = labels.where(~held_out(F.col("doc_id")) & F.col("quality").isin(0, 1)).select("doc_id", "quality")
     counts = {r.quality: r["count"] for r in usable.groupBy("quality").count().collect()}
@@ -132,10 +155,12 @@ def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -
         chosen = part if chosen is None else chosen.union(part)
     if chosen is None:
         return fit([], np.array([]), 0.5)
-    room = F.greatest(F.char_length("text") - SAMPLE_CHARS, F.lit(0)) + 1
-    found = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-             .select("doc_id", "quality", F.substring(F.col("text"), (F.pmod(F.xxhash64("doc_id"), room) + 1).cast("int"), F.lit(SAMPLE_CHARS))
-                     .cast("binary").alias("text")).where("text is not null").collect())
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).where("text is not null")
+    before = F.sum("n_bytes").over(Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, -1))
+    # The window holds ids and sizes of the bounded sample only.
+    fitting = (texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", F.octet_length("text").alias("n_bytes"))
+               .withColumn("before", F.coalesce(before, F.lit(0))).where(F.col("before") < most_bytes).select("doc_id", "quality").distinct())
+    found = texts.join(F.broadcast(fitting), "doc_id").collect()
     found.sort(key=lambda r: (r.doc_id, r.text))
     return fit([bytes(r.text) for r in found], np.array([r.quality for r in found], float), counts.get(1, 0) / sum(counts.values()))
 

@@ -196,3 +196,29 @@ def test_network_scores_every_text_and_survives_missing_labels(spark, make_docs)
         labels = spark.createDataFrame(rows, "doc_id long, quality int, toxic int")
         scores = byte_network.scored(docs, byte_network.learn_quality(docs, labels)).collect()
         assert len(scores) == len(ODD_TEXTS) + 1 and all(0 <= r.score <= 1 for r in scores)
+
+
+def plain_score(text, network):
+    """The same network, byte by byte and chunk by chunk."""
+    half, text = byte_network.HALF, list(text)
+    halves = max(-(-len(text) // (half * byte_network.STRIDE)), 2)
+    text += [0] * (halves * half * byte_network.STRIDE + byte_network.WIDTH - len(text))
+    weights = network.filters.reshape(-1, byte_network.WIDTH, network.filters.shape[1])
+    answers = [sum(byte_network.FEATURES[text[at * byte_network.STRIDE + k]] @ weights[:, k] for k in range(byte_network.WIDTH)) for at in range(halves * half)]
+    chunks = [np.maximum(np.max(answers[at:at + 2 * half], 0) + network.bias, 0) for at in range(0, (halves - 1) * half, half)]
+    return 1 / (1 + np.exp(-(np.mean(chunks, 0) @ network.weights + network.offset)))
+
+
+def test_long_texts_that_are_bad_near_their_end_are_learnt_and_scored_whole(spark, monkeypatch):
+    pick = random.Random(14)
+    words = lambda n: " ".join("".join(pick.choice("etaoinsrhl") for _ in range(pick.randrange(2, 9))) for _ in range(n))
+    texts = [words(900) + ("#$%& 0x7 " * 120 if i % 2 else words(190)) for i in range(160)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    network = byte_network.learn_quality(docs, docs.selectExpr("doc_id", "int(doc_id % 2 = 0) AS quality"))
+    fresh = [words(900) + ("#$%& 0x7 " * 120 if i % 2 else words(190)) for i in range(20)]
+    assert [network.score(t.encode()) > 0.5 for t in fresh] == [i % 2 == 0 for i in range(20)]
+    for text in [b"", b"short", fresh[1][:3000].encode(), "é".encode() * 700]:
+        assert abs(network.score(text) - plain_score(text, network)) < 1e-4
+        with monkeypatch.context() as short:
+            short.setattr(byte_network, "SEGMENT", 2 * byte_network.HALF * byte_network.STRIDE)
+            assert abs(network.score(text) - plain_score(text, network)) < 1e-4
