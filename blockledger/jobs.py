@@ -275,6 +275,12 @@ def block_fees(spark: SparkSession, folder: str) -> DataFrame:
     return flows.block_fees(chain.nested, chain.decoded, tables.read_outputs(spark, folder))
 
 
+def coin_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Which spent coin paid which output, for the active-chain transactions in the node files."""
+    found = _file_chain(spark, folder)
+    return flows.coin_flows(found.nested, found.decoded, tables.read_outputs(spark, folder))
+
+
 def _feed_chosen_nested(spark: SparkSession, folder: str) -> DataFrame:
     return source_blocks.feed_nested(source_blocks.earliest_responses(tables.read_block_feed(spark, folder)))
 

@@ -1,4 +1,4 @@
-"""How coins move: who spends together, where coins go, what a balance was, what miners earn."""
+"""How coins move: who spends together, where coins go, what a balance was, what miners earn, which coin paid what."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blockledger import schema as S
 from blockledger.operators.components import components
+from blockledger.operators.flatten import signed_index
 from blockledger.session import cut_lineage
 
 
@@ -106,6 +107,17 @@ def _paid_out(txs_outputs: Column) -> Column:
     return F.aggregate(txs_outputs, _zero(), lambda total, o: (total + o["value"]).cast(S.AMOUNT_SUM))
 
 
+def _outpoint_values(spends: DataFrame, decoded: DataFrame, outputs: DataFrame) -> DataFrame:
+    """The ``value`` of each outpoint in ``spends`` that any ``decoded`` block or else the stored ``outputs`` tell."""
+    created = (decoded.select(F.explode("txs").alias("tx"))
+               .select(F.col("tx.txid").alias("tx_hash"), F.posexplode("tx.outputs").alias("index", "o"))
+               .select("tx_hash", F.col("index").cast("bigint").alias("index"), F.lit(0).alias("rank"),
+                       F.col("o.value").cast(S.AMOUNT).alias("value")))
+    stored = outputs.select("tx_hash", F.col("index").cast("bigint").alias("index"), F.lit(1).alias("rank"), "value")
+    return (created.unionByName(stored).join(spends.select("tx_hash", "index"), ["tx_hash", "index"], "left_semi")
+            .groupBy("tx_hash", "index").agg(F.min(F.struct("rank", "value"))["value"].alias("value")))
+
+
 def block_fees(active: DataFrame, decoded: DataFrame, outputs: DataFrame) -> DataFrame:
     """Reward and transaction fees of each ``active`` nested block.
 
@@ -117,13 +129,7 @@ def block_fees(active: DataFrame, decoded: DataFrame, outputs: DataFrame) -> Dat
         "height", "hash", "pos", _paid_out(F.col("tx.outputs")).alias("paid"), "tx.inputs")
     spends = txs.where("pos > 0").select("height", "pos", F.explode("inputs").alias("i")).select(
         "height", "pos", F.col("i.prev_txid").alias("tx_hash"), F.col("i.prev_index").cast("bigint").alias("index"))
-    created = (decoded.select(F.explode("txs").alias("tx"))
-               .select(F.col("tx.txid").alias("tx_hash"), F.posexplode("tx.outputs").alias("index", "o"))
-               .select("tx_hash", F.col("index").cast("bigint").alias("index"), F.lit(0).alias("rank"),
-                       F.col("o.value").cast(S.AMOUNT).alias("value")))
-    stored = outputs.select("tx_hash", F.col("index").cast("bigint").alias("index"), F.lit(1).alias("rank"), "value")
-    worth = (created.unionByName(stored).join(spends.select("tx_hash", "index"), ["tx_hash", "index"], "left_semi")
-             .groupBy("tx_hash", "index").agg(F.min(F.struct("rank", "value"))["value"].alias("value")))
+    worth = _outpoint_values(spends, decoded, outputs)
     spent = (spends.join(worth, ["tx_hash", "index"], "left").groupBy("height", "pos")
              .agg(F.sum("value").alias("spent"), F.count_if(F.col("value").isNull()).alias("unknown")))
     fee = F.when(F.coalesce("unknown", F.lit(0)) == 0, F.coalesce("spent", _zero()) - F.col("paid"))
@@ -131,3 +137,40 @@ def block_fees(active: DataFrame, decoded: DataFrame, outputs: DataFrame) -> Dat
             .agg(F.sum(F.when(F.col("pos") == 0, F.col("paid"))).cast(S.AMOUNT_SUM).alias("reward"),
                  F.coalesce(F.sum(F.when(F.col("pos") > 0, fee)), F.lit(0)).cast(S.AMOUNT_SUM).alias("fees"),
                  F.count_if(F.col("unknown") > 0).alias("n_unknown")))
+
+
+# ---------------------------------------------------------------- payments
+
+def _ends(amounts: DataFrame, place: str) -> DataFrame:
+    """Where each amount of a transaction ends if they are laid end to end in the order of ``place``."""
+    so_far = Window.partitionBy("txid").orderBy(place).rowsBetween(Window.unboundedPreceding, 0)
+    return amounts.withColumn("end", F.sum("value").over(so_far).cast(S.AMOUNT_SUM)).where("value > 0")
+
+
+def coin_flows(active: DataFrame, decoded: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Which spent coin paid which output of its transaction, first in, first out.
+
+    Inputs and outputs are laid end to end from the same start; where two
+    overlap, one paid the other that much. What lies beyond the last output is
+    the fee, with ``out_pos`` null. Coinbases and transactions with an input of unknown value
+    are left out; input values are found as for ``block_fees``.
+
+    All ends of a transaction are sorted together once. A stretch between two
+    of them has one input and one output, those that end next, so nothing is joined by range.
+    """
+    txs = active.select(F.posexplode("txs").alias("pos", "tx")).where("pos > 0").select("tx.*")
+    spends = (txs.select("txid", F.posexplode("inputs").alias("in_pos", "i"))
+              .select("txid", "in_pos", F.col("i.prev_txid").alias("tx_hash"), F.col("i.prev_index").cast("bigint").alias("index")))
+    unknown = F.count_if(F.col("value").isNull()).over(Window.partitionBy("txid"))
+    paid = (spends.join(_outpoint_values(spends, decoded, outputs), ["tx_hash", "index"], "left")
+            .withColumn("unknown", unknown).where("unknown = 0"))
+    coins = _ends(paid, "in_pos").select("txid", "end", F.struct(
+        "in_pos", F.col("tx_hash").alias("in_hash"), signed_index(F.col("index")).alias("in_index")).alias("coin"), F.lit(None).cast("int").alias("out_pos"))
+    made = txs.select("txid", F.posexplode("outputs").alias("out_pos", "o")).select("txid", "out_pos", F.col("o.value").cast(S.AMOUNT).alias("value"))
+    both = coins.unionByName(_ends(made, "out_pos").select("txid", "end", "out_pos"), allowMissingColumns=True)
+    points = both.groupBy("txid", "end").agg(F.first("coin", True).alias("coin"), F.first("out_pos", True).alias("out_pos"))
+    down = Window.partitionBy("txid").orderBy(F.desc("end"))
+    until = down.rowsBetween(Window.unboundedPreceding, 0)
+    return (points.select("txid", F.last("coin", True).over(until).alias("coin"), F.last("out_pos", True).over(until).alias("out_pos"),
+                          (F.col("end") - F.lead("end", 1, 0).over(down)).cast(S.AMOUNT).alias("amount"))
+            .where("coin is not null").select("txid", "coin.in_pos", "out_pos", "coin.in_hash", "coin.in_index", "amount"))
