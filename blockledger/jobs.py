@@ -338,6 +338,15 @@ def bulk_load_block_files(spark: SparkSession, folder: str) -> DataFrame:
     return store.appended("blocks").select("id", "hash", "coinbase", "blksize")
 
 
+def value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Bulk-load the block files, then tell the spread of values in every numeric column from the kept summaries."""
+    from blockledger.plans.load import bulk_load
+
+    store = _new_store(spark, folder)
+    bulk_load(store, source_blocks.file_chain(tables.read_block_files(spark, folder), store.table("blocks")))
+    return store.value_quantiles()
+
+
 def accounts_after_load(spark: SparkSession, folder: str) -> DataFrame:
     """Balances after a bulk load, from the per-load balance deltas the store keeps.
 

@@ -186,6 +186,8 @@ def _is_numeric(dtype) -> bool:
 # well inside a 5 % bound on distinct counts.
 SKETCH_LG_K = 14
 MINMAX = T.DecimalType(38, 0)
+# Quantile sketch size: a value's share of the rows is off by 0.3 % at most, in 99 of 100 sketches.
+SPREAD_K = 1000
 
 
 def _sketch_input(c: Column, dtype) -> Column:
@@ -199,7 +201,8 @@ def column_sketches(table_name: str, df: DataFrame, by: str | None = None) -> Da
     """Mergeable per-column summaries of ``df``, one aggregate pass.
 
     One row per column: row and null counts, a HyperLogLog sketch of the
-    non-null values, and the numeric minimum and maximum. Summaries of
+    non-null values, and for numbers the minimum, the maximum and a quantile
+    sketch (``spread``). Summaries of
     disjoint row sets merge exactly (counts add, sketches union, extremes
     combine), so a table's statistics can be kept up to date per load.
     With ``by``, one set of rows per value of that column (e.g. per load),
@@ -213,19 +216,21 @@ def column_sketches(table_name: str, df: DataFrame, by: str | None = None) -> Da
         aggs += [F.count_if(c.isNull()).alias(f"{field.name}__nulls"),
                  F.hll_sketch_agg(_sketch_input(c, field.dataType), SKETCH_LG_K).alias(f"{field.name}__sketch"),
                  (F.min(c) if numeric else F.lit(None)).cast(MINMAX).alias(f"{field.name}__min"),
-                 (F.max(c) if numeric else F.lit(None)).cast(MINMAX).alias(f"{field.name}__max")]
+                 (F.max(c) if numeric else F.lit(None)).cast(MINMAX).alias(f"{field.name}__max"),
+                 (F.kll_sketch_agg_bigint(c.cast("bigint"), SPREAD_K) if numeric else F.lit(None).cast("binary")).alias(f"{field.name}__spread")]
     per_column = F.explode(F.array(*[
         F.struct(F.lit(f.name).alias("column_name"),
                  F.col(f"{f.name}__nulls").cast("bigint").alias("null_count"),
                  F.col(f"{f.name}__sketch").alias("sketch"),
                  F.col(f"{f.name}__min").alias("min_num"),
-                 F.col(f"{f.name}__max").alias("max_num"))
+                 F.col(f"{f.name}__max").alias("max_num"),
+                 F.col(f"{f.name}__spread").alias("spread"))
         for f in fields]))
     keys = [by] if by else []
     totals = df.groupBy(*keys).agg(*aggs) if by else df.agg(*aggs)
     return totals.select(*keys, F.col("_rows").cast("bigint").alias("row_count"), per_column.alias("c")).select(
         F.lit(table_name).alias("table_name"), "c.column_name", "row_count", "c.null_count", "c.sketch",
-        "c.min_num", "c.max_num", *keys)
+        "c.min_num", "c.max_num", "c.spread", *keys)
 
 
 def merge_column_sketches(sketches: DataFrame) -> DataFrame:
@@ -238,6 +243,22 @@ def merge_column_sketches(sketches: DataFrame) -> DataFrame:
         F.max("max_num").cast("string").alias("max_value"))
 
 
+def value_quantiles(sketches: DataFrame, schemas: dict[str, T.StructType]) -> DataFrame:
+    """The value at each whole percent of every numeric column's non-null values, from summaries of disjoint row sets.
+
+    0 and 100 percent are the exact minimum and maximum. Columns of ``schemas`` without any value have null.
+    """
+    numeric = sketches.sparkSession.createDataFrame(
+        [(name, f.name) for name, schema in schemas.items() for f in schema if _is_numeric(f.dataType)], "table_name string, column_name string")
+    merged = (sketches.where("row_count > null_count").groupBy("table_name", "column_name")
+              .agg(F.kll_merge_agg_bigint("spread").alias("spread")))
+    values = F.kll_sketch_get_quantile_bigint("spread", F.array(*[F.lit(percent / 100) for percent in range(101)]))
+    none = F.array_repeat(F.lit(None).cast("bigint"), 101)
+    return (numeric.join(merged, ["table_name", "column_name"], "left")
+            .select("table_name", "column_name", F.posexplode(F.coalesce(values, none)).alias("percent", "value"))
+            .withColumn("value", F.col("value").cast("decimal(19,0)")))
+
+
 def table_statistics(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per column of every table: exact counts, distinct estimate, numeric extremes."""
     return merge_column_sketches(reduce(DataFrame.unionByName,

@@ -57,6 +57,7 @@ COLUMN_STATS = T.StructType([
     T.StructField("sketch", T.BinaryType()),
     T.StructField("min_num", T.DecimalType(38, 0)),
     T.StructField("max_num", T.DecimalType(38, 0)),
+    T.StructField("spread", T.BinaryType()),
 ])
 
 TABLE_SCHEMAS = {**S.STORE_SCHEMAS, "balances": BALANCES, "column_stats": COLUMN_STATS, "open": unspent.OPEN}
@@ -253,6 +254,11 @@ class Store:
         self._statistics_folder = folder
         return self.spark.read.parquet(folder)
 
+    def value_quantiles(self) -> DataFrame:
+        """The spread of values in every numeric column; reads only the rows of loads not summarised yet."""
+        self.summarize_new_loads()
+        return layout.value_quantiles(self.table("column_stats").where("spread is not null"), S.STORE_SCHEMAS)
+
     def summarize_new_loads(self) -> list[str]:
         """Write column summaries for committed loads that lack them; their load ids.
 
