@@ -21,6 +21,7 @@ from itertools import count
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blockledger.session import cut_lineage
 
@@ -98,8 +99,8 @@ def prefixes(stored: DataFrame, plan: DataFrame, salt: int = 0, prime: int = PRI
 
     ``so_far`` are the bytes of its texts and ``length`` the conversation's number of turns.
     """
-    marked = cut_lineage(stored.repartition("conv_id").sortWithinPartitions("conv_id", "place")
-                         .mapInArrow(_running(salt, prime), stored.schema.add("prefix", "binary").add("own", "binary")))
+    columns = T.StructType([*stored.schema, T.StructField("prefix", T.BinaryType()), T.StructField("own", T.BinaryType())])
+    marked = cut_lineage(stored.repartition("conv_id").sortWithinPartitions("conv_id", "place").mapInArrow(_running(salt, prime), columns))
     heads = (plan.join(marked.withColumnRenamed("conv_id", "head_of"), "head_of").where("place <= head_turns")
              .select("conv_id", F.col("place").alias("depth"), F.col("prefix").alias("mark"), "digest", "n_bytes"))
     ends = heads.groupBy("conv_id").agg(F.max(F.struct("depth", "mark")).alias("head"))
