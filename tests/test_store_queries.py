@@ -108,8 +108,9 @@ def test_balances_equal_sums_over_plain_rows(spark, request, folder):
 
 def test_the_spent_table_is_replaced_and_seen_by_other_sessions(spark, small_dir):
     first = jobs.spent_outputs(spark, small_dir).count()
+    before = sorted(t.name for t in spark.catalog.listTables())
     jobs.spent_outputs(spark, small_dir)
-    assert [t.name for t in spark.catalog.listTables() if t.name.startswith("spent")] == ["spent"]
+    assert sorted(t.name for t in spark.catalog.listTables()) == before and before.count("spent") == 1
     assert spark.newSession().table("spent").count() == first > 0
 
 
