@@ -206,7 +206,10 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a test item."""
+    """``docs`` without the documents that hold a test item.
+
+    Rows with the same doc_id go together if one of them holds an item, and rows without one always stay.
+    """
     gone = leaked_items(docs, benchmark).select("doc_id").distinct()
     return unpacked(packed(docs).withColumn("doc_id", F.col("row.doc_id")).join(gone, "doc_id", "left_anti"))
 

@@ -140,7 +140,10 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, reach: int = RE
 
 
 def one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, reach: int = REACH) -> DataFrame:
-    """``docs`` without the near-duplicates of a document with a smaller doc_id."""
+    """``docs`` without the near-duplicates of a document with a smaller doc_id.
+
+    Rows with the same doc_id stay or go together, and rows without one always stay.
+    """
     gone = near_duplicates(docs.select("doc_id", "text"), words, reach).where("component_id < doc_id").select("doc_id").distinct()
     rows = packed(docs).withColumn("doc_id", F.col("row.doc_id"))
     return unpacked(rows.join(gone, "doc_id", "left_anti"))
