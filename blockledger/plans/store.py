@@ -365,6 +365,7 @@ class Store:
         earlier epochs, and the base tables, are no longer visible. No file is
         deleted; reclaiming old epochs' files is left to storage retention.
         """
+        self._forget_bucketed(self.compacted)
         dropped = [f"{prefix}{name}" for name in ["accounts", *S.STORE_SCHEMAS]
                    if self.spark.catalog.dropTempView(f"{prefix}{name}")]
         (self.spark.createDataFrame([(self.epoch + 1,)], "epoch INT")
@@ -398,10 +399,17 @@ class Store:
         rows["balances"].groupBy("address").agg(*sums).write.parquet(f"{folder}/balances")
         (self.spark.createDataFrame([(self.epoch, folder, buckets)], "epoch INT, folder STRING, buckets INT")
          .withColumn("done_at", F.current_timestamp()).write.mode("append").parquet(self.path("_compactions")))
+        previous = self.compacted
         self._open_compacted()
+        self._forget_bucketed(previous)
         if self.snapshot is not None:
             self.track_open()
 
+    def _forget_bucketed(self, folder: str | None) -> None:
+        """Drop the catalog entries of an earlier compaction's tables; their files stay, as they are external."""
+        for table in layout.BUCKET_COLUMNS if folder else ():
+            self.spark.sql(f"DROP TABLE IF EXISTS `{self._bucketed_name(table, folder)}`")
+
     @staticmethod
     def _bucketed_name(table: str, folder: str) -> str:
         return f"{table}_{folder.rsplit('/', 1)[-1]}"

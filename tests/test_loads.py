@@ -301,3 +301,15 @@ def test_statistics_summarize_each_load_once_across_collections(spark, small_dir
     assert summarized == set(first) | set(rest)
     # The base tables were summarised once, at the first collection.
     assert spark.read.parquet(store.path("_base_stats_commits")).count() == 1
+
+
+def test_only_the_last_compaction_has_catalog_entries(spark):
+    store = empty_store(spark)
+    before = {t.name for t in spark.catalog.listTables()}
+    load_attempt(store, micro_nested(spark, [0, 1]), "micro")
+    for _ in range(2):
+        store.compact()
+        assert len({t.name for t in spark.catalog.listTables()} - before) == 3
+    assert store.table("outputs").count() == 4
+    store.wipe()
+    assert {t.name for t in spark.catalog.listTables()} <= before
