@@ -88,6 +88,18 @@ def balance_history(spark: SparkSession, folder: str) -> DataFrame:
     return flows.balance_history(t["trxs"], t["outputs"], t["inputs"])
 
 
+def owner_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each probable owner paid to each other one, over all stored transactions."""
+    t = _store(spark, folder)
+    return flows.owner_payments(t["outputs"], t["inputs"], flows.address_clusters(t["outputs"], t["inputs"]))
+
+
+def coin_age_history(spark: SparkSession, folder: str) -> DataFrame:
+    """For every stored height, how much unspent money had lain still for how long."""
+    t = _store(spark, folder)
+    return flows.coin_age_history(t["blocks"], t["trxs"], t["outputs"], t["inputs"])
+
+
 def trace_funds(spark: SparkSession, folder: str) -> DataFrame:
     """Where the coins of the most frequent address went, to any depth."""
     t = _store(spark, folder)

@@ -43,6 +43,26 @@ def address_clusters(outputs: DataFrame, inputs: DataFrame) -> DataFrame:
             .select("address", "cluster", F.coalesce("n", F.lit(1)).cast("bigint").alias("n_addresses")))
 
 
+def owner_payments(outputs: DataFrame, inputs: DataFrame, clusters: DataFrame) -> DataFrame:
+    """What each owner of ``clusters`` paid to each other one, and back to itself as change.
+
+    The payer owns the coins that a transaction spends; transactions whose coins
+    are unknown are left out. An output of several owners counts for the one with
+    the smallest name. Amounts are summed per transaction before owners are
+    paired, so a busy owner's rows are added up where they lie.
+    """
+    owners = cut_lineage(clusters.select("address", "cluster"))
+    # Written first, so that Spark may split the rows of a very busy address in the joins.
+    payers = cut_lineage(_payments(outputs, inputs).groupBy("spender").agg(F.min("address").alias("address")))
+    payers = payers.join(owners, "address").select(F.col("spender").alias("tx_hash"), F.col("cluster").alias("payer"))
+    paid = cut_lineage(outputs.select("tx_hash", "index", "address", "value"))
+    received = (paid.join(owners, "address").groupBy("tx_hash", "index")
+                .agg(F.min("cluster").alias("receiver"), F.max("value").alias("value"))
+                .groupBy("tx_hash", "receiver").agg(F.count("*").alias("n"), F.sum("value").alias("value")))
+    return (received.join(payers, "tx_hash").groupBy("payer", "receiver")
+            .agg(F.count("*").alias("n_trxs"), F.sum("n").alias("n_payments"), F.sum("value").cast(S.AMOUNT_SUM).alias("value")))
+
+
 # ---------------------------------------------------------------- tracing
 
 def trace_funds(outputs: DataFrame, inputs: DataFrame, address: DataFrame) -> DataFrame:
@@ -68,6 +88,10 @@ def trace_funds(outputs: DataFrame, inputs: DataFrame, address: DataFrame) -> Da
 
 # ---------------------------------------------------------------- history
 
+def _first_heights(trxs: DataFrame) -> DataFrame:
+    return trxs.groupBy(F.col("hash").alias("tx_hash")).agg(F.min("block_id").alias("height"))
+
+
 def balance_history(trxs: DataFrame, outputs: DataFrame, inputs: DataFrame) -> DataFrame:
     """What each address received, was debited and held after every height that touched it.
 
@@ -75,7 +99,7 @@ def balance_history(trxs: DataFrame, outputs: DataFrame, inputs: DataFrame) -> D
     transactions are left out. Amounts are summed per address and height before
     the running sum, so a busy address has at most one row per block there.
     """
-    heights = trxs.groupBy(F.col("hash").alias("tx_hash")).agg(F.min("block_id").alias("height"))
+    heights = _first_heights(trxs)
     credits = outputs.select("tx_hash", "address", F.col("value").alias("received"), F.lit(0).cast(S.AMOUNT).alias("debited"))
     debits = _payments(outputs, inputs).select(
         F.col("spender").alias("tx_hash"), "address", F.lit(0).cast(S.AMOUNT).alias("received"), F.col("value").alias("debited"))
@@ -100,6 +124,68 @@ FROM sums
 """
 
 
+def _with_bands(rows: DataFrame, age: str) -> DataFrame:
+    """Each row once for every ``band`` of ages up to ``age``: 0, 1, 2, 4 and so on; ``next`` is where the band ends."""
+    powers = rows.withColumn("k", F.explode(F.sequence(F.lit(0), F.length(F.bin(age)))))
+    return (powers.withColumn("band", F.pow(F.lit(2), F.col("k") - 1).cast("bigint"))
+            .withColumn("next", F.pow(F.lit(2), "k").cast("bigint")).where(F.col("band") <= F.col(age)).drop("k"))
+
+
+def coin_age_history(blocks: DataFrame, trxs: DataFrame, outputs: DataFrame, inputs: DataFrame,
+                     stretch: int = 10_000) -> DataFrame:
+    """How many unspent outputs, and of what value, had lain still for how long at each stored height.
+
+    Ages are counted in blocks and grouped into bands that start at 0, 1, 2, 4
+    and so on. A transaction counts at the lowest height that holds it; outputs
+    and spends of unknown transactions are left out.
+
+    An output enters a band at one height and leaves it at another, so it adds
+    two changes a band, however long it lies. Outputs of equal life are added up first.
+    Running sums are taken within each ``stretch`` of heights and then over the stretches.
+    """
+    tip = blocks.agg(F.max("id")).first()[0] or 0
+    heights = _first_heights(trxs)
+    made = outputs.groupBy("tx_hash", "index").agg(F.max("value").alias("value")).join(heights, "tx_hash")
+    ended = (inputs.join(heights, "tx_hash").groupBy(F.col("in_hash").alias("tx_hash"), F.col("in_index").alias("index"))
+             .agg(F.min("height").alias("end")))
+    lives = (made.join(ended, ["tx_hash", "index"], "left")
+             .select("height", F.least("end", F.lit(tip + 1)).alias("end"), "value").where("end > height")
+             .groupBy("height", "end").agg(F.count("*").alias("n"), F.sum("value").cast(S.AMOUNT_SUM).alias("value")))
+    stays = _with_bands(lives.withColumn("oldest", F.col("end") - F.col("height") - 1), "oldest")
+    enters = F.struct((F.col("height") + F.col("band")).alias("height"), "n", "value")
+    leaves = F.struct(F.least("end", F.col("height") + F.col("next")).alias("height"), (-F.col("n")).alias("n"), (-F.col("value")).alias("value"))
+    stored = _with_bands(blocks.select("id").distinct(), "id").select(
+        "band", F.col("id").alias("height"), F.lit(0).alias("n"), _zero().alias("value"), F.lit(True).alias("stored"))
+    changes = (stays.select("band", F.explode(F.array(enters, leaves)).alias("c")).select("band", "c.*", F.lit(False).alias("stored")).unionByName(stored)
+               .groupBy("band", "height").agg(F.sum("n").alias("n"), F.sum("value").alias("value"), F.max("stored").alias("stored"))
+               .withColumn("stretch", F.floor(F.col("height") / stretch)))
+    earlier = Window.partitionBy("band").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = (changes.groupBy("band", "stretch").agg(F.sum("n").alias("n"), F.sum("value").alias("value"))
+              .select("band", "stretch", F.sum("n").over(earlier).alias("n_before"), F.sum("value").over(earlier).alias("value_before")))
+    so_far = Window.partitionBy("band", "stretch").orderBy("height").rowsBetween(Window.unboundedPreceding, 0)
+    return (changes.withColumn("n", F.sum("n").over(so_far)).withColumn("value", F.sum("value").over(so_far)).where("stored")
+            .join(before, ["band", "stretch"])
+            .select("height", "band", (F.col("n") + F.coalesce("n_before", F.lit(0))).alias("n_outputs"),
+                    (F.col("value") + F.coalesce("value_before", _zero())).cast(S.AMOUNT_SUM).alias("value"))
+            .where("n_outputs > 0"))
+
+
+COIN_AGE_HISTORY_SQL = """
+WITH heights AS (SELECT hash, min(block_id) AS height FROM trxs GROUP BY hash),
+made AS (
+  SELECT tx_hash, "index", height, max(value) AS value FROM txouts JOIN heights ON tx_hash = hash GROUP BY ALL
+),
+ended AS (SELECT in_hash, in_index, min(height) AS height FROM txins JOIN heights ON tx_hash = hash GROUP BY ALL),
+ages AS (
+  SELECT b.id AS height, b.id - m.height AS age, m.value
+  FROM made m LEFT JOIN ended e ON m.tx_hash = e.in_hash AND m."index" = e.in_index
+  JOIN (SELECT DISTINCT id FROM blocks) b ON b.id >= m.height AND (e.height IS NULL OR b.id < e.height)
+)
+SELECT height, CASE WHEN age = 0 THEN 0 ELSE 1 << (length(bin(age)) - 1) END AS band, count(*) AS n_outputs, sum(value) AS value
+FROM ages GROUP BY ALL
+"""
+
+
 # ---------------------------------------------------------------- miners
 
 def _paid_out(txs_outputs: Column) -> Column:
