@@ -414,6 +414,24 @@ def first_load(spark: SparkSession, folder: str) -> DataFrame:
     return reports.rows_per_block(store.table("blocks"), chain.nested, store.table("outputs"))
 
 
+def import_database_dump(spark: SparkSession, dump_folder: str) -> DataFrame:
+    """Fill an empty store from a database's text dump, one folder per table; each block with its rows in the store.
+
+    Nothing is imported if a line is malformed. SQL users then find the tables and the ``accounts`` view.
+    """
+    from blockledger import schema as S
+    from blockledger.plans.load import import_tables
+    from blockledger.plans.store import Store
+    from blockledger.session import new_work_dir
+    from blockledger.sources.dump import read_dumped_table
+
+    store = Store(spark, new_work_dir(spark, "store"))
+    import_tables(store, {name: read_dumped_table(spark, f"{dump_folder}/{name}", s) for name, s in S.STORE_SCHEMAS.items()})
+    store.register_views()
+    return reports.stored_rows_per_block(
+        *[store.table(name) for name in ["blocks", "trxs"]], **{name: store.table(name) for name in ["outputs", "inputs", "spent"]})
+
+
 def compact_store(spark: SparkSession, folder: str) -> DataFrame:
     """Bulk-load the block files, then rewrite the live tables in the store's layout; rows per table."""
     from blockledger.operators import layout

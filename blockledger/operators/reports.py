@@ -138,3 +138,18 @@ def rows_per_block(blocks: DataFrame, nested: DataFrame, outputs: DataFrame) ->
     tagged = reduce(DataFrame.union, [df.select("height", F.lit(name).alias("_what")) for name, df in added.items()])
     counts = tagged.groupBy(F.col("height").alias("id")).agg(*[F.count_if(F.col("_what") == name).alias(name) for name in added])
     return blocks.join(counts, "id", "left").select(*blocks.columns, *[F.coalesce(name, F.lit(0)).alias(name) for name in added])
+
+
+def stored_rows_per_block(blocks: DataFrame, trxs: DataFrame, **tables: DataFrame) -> DataFrame:
+    """Each block with ``n_trxs``, its transaction rows, and for each of ``tables`` the rows of these transactions.
+
+    A transaction that several blocks hold counts in each of them, with all its rows.
+    """
+    names = [f"n_{name}" for name in tables]
+    rows = reduce(DataFrame.unionByName, [
+        df.select("tx_hash", *[F.lit(int(name == own)).alias(name) for name in names]) for own, df in zip(names, tables.values())])
+    per_trx = rows.groupBy(F.col("tx_hash").alias("hash")).agg(*[F.sum(name).alias(name) for name in names])
+    per_block = (trxs.groupBy("block_id", "hash").agg(F.count("*").alias("n_trxs")).join(per_trx, "hash", "left")
+                 .groupBy(F.col("block_id").alias("id")).agg(*[F.sum(name).alias(name) for name in ["n_trxs", *names]]))
+    return (blocks.join(per_block, "id", "left")
+            .select(*blocks.columns, *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in ["n_trxs", *names]]))

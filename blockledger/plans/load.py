@@ -86,6 +86,31 @@ def load_batches(store: Store, nested: DataFrame, batches: list[int], label: str
     return list(load_ids.values())
 
 
+def import_tables(store: Store, tables: dict[str, DataFrame]) -> str:
+    """Fill an empty store with the rows of another ledger's tables, all or nothing; return the load id.
+
+    All rows are kept, repeated ones too, but those of ``spent``. These are only
+    read to check them, and matched anew, as other loaders append them again on each run.
+    """
+    if not store.table("blocks").isEmpty():
+        raise ValueError("tables can be imported into an empty store only")
+    load_id = store.new_load_id("import")
+
+    def write(table: str, rows: DataFrame) -> DataFrame:
+        store.write_child(table, rows.withColumn("load_id", F.lit(load_id)))
+        return store.read_attempt(table, load_id)
+
+    tables["spent"].write.format("noop").mode("overwrite").save()
+    write("trxs", tables["trxs"])
+    outputs, inputs = write("outputs", tables["outputs"]), write("inputs", tables["inputs"])
+    spent = write("spent", ledger.spent_outputs(outputs, inputs))
+    write("balances", balance_deltas(outputs, spent))
+    if store.snapshot is not None:
+        write("open", unspent.open_changes(outputs, inputs))
+    store.commit_blocks(tables["blocks"], load_id)
+    return load_id
+
+
 def touched_rows(store: Store, outputs: DataFrame, inputs: DataFrame, blocks: DataFrame, small: bool) -> tuple[DataFrame, DataFrame]:
     """The stored output rows and inputs at the outpoints that new rows create or spend.
 
