@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockledger import schema as S
 from blockledger.operators.components import components
 from blockledger.operators.flatten import signed_index
-from blockledger.session import cut_lineage
+from blockledger.operators.layout import bucket_count, write_bucketed
+from blockledger.session import cut_lineage, new_work_dir
 
 
 def _zero() -> Column:
@@ -71,17 +74,24 @@ def trace_funds(outputs: DataFrame, inputs: DataFrame, address: DataFrame) -> Da
     A transaction that spends the address's coins is one hop away; one that
     spends from a transaction ``k`` hops away, whichever output, is ``k + 1``
     away unless it is nearer. Every hop joins only the transactions found by the last one.
+
+    What is reached is written after every hop and read back, so the plan doesn't
+    grow with the hops. The links lie in buckets of the transaction they spend from, so a hop doesn't shuffle them.
     """
+    spark, folder, links_name = outputs.sparkSession, new_work_dir(outputs.sparkSession, "traced"), f"links_{uuid.uuid4().hex}"
+    links = write_bucketed(inputs.select("in_hash", "tx_hash"), links_name, f"{folder}/links", "in_hash", bucket_count(inputs.count()))
     own = outputs.join(F.broadcast(address), "address", "left_semi")
-    found = cut_lineage(_payments(own, inputs).select(F.col("spender").alias("tx_hash"), F.lit(1).alias("hops")).distinct())
-    links = inputs.select("in_hash", "tx_hash")
-    reached, hops = found, 1
-    while not found.isEmpty():
+    found, hops = _payments(own, inputs).select(F.col("spender").alias("tx_hash")).distinct(), 1
+    while True:
+        found.write.parquet(f"{folder}/reached/hops={hops}")
+        last = spark.read.schema("tx_hash BINARY").parquet(f"{folder}/reached/hops={hops}")
+        reached = spark.read.schema("tx_hash BINARY, hops INT").parquet(f"{folder}/reached")
+        if last.isEmpty():
+            break
+        found = (links.join(last.withColumnRenamed("tx_hash", "in_hash"), "in_hash", "left_semi").select("tx_hash").distinct()
+                 .join(reached, "tx_hash", "left_anti"))
         hops += 1
-        last = found.select(F.col("tx_hash").alias("in_hash"))
-        found = cut_lineage(links.join(last, "in_hash", "left_semi").select("tx_hash").distinct()
-                            .join(reached, "tx_hash", "left_anti").select("tx_hash", F.lit(hops).alias("hops")))
-        reached = reached.union(found)
+    spark.sql(f"DROP TABLE {links_name}")
     return (outputs.join(reached, "tx_hash").groupBy("address")
             .agg(F.min("hops").alias("hops"), F.sum("value").cast(S.AMOUNT_SUM).alias("received")))
 
