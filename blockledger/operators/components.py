@@ -8,16 +8,21 @@ from pyspark.sql import functions as F
 from blockledger.session import cut_lineage
 
 
+def _lowest(edges: DataFrame) -> DataFrame:
+    """Each node's smallest neighbour. Written first, so that Spark may split the join of a node with very many neighbours."""
+    return cut_lineage(edges.groupBy("a").agg(F.min("b").alias("low")))
+
+
 def _hang(edges: DataFrame) -> DataFrame:
     """Every node's larger neighbours, moved to the smallest node among its neighbours and itself."""
     both = edges.union(edges.select("b", "a"))
-    lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    lowest = _lowest(both).select("a", F.least("a", "low").alias("low"))
     return both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
 
 
 def _gather(edges: DataFrame) -> DataFrame:
     """Every node and its smaller neighbours, moved to the smallest of them. Edges run from larger to smaller."""
-    lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
+    lowest = _lowest(edges)
     moved = edges.join(lowest, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return moved.union(lowest).distinct()
 
@@ -39,4 +44,4 @@ def components(edges: DataFrame) -> DataFrame:
         if mark == state or mark[0] == 0:
             return now.select(F.col("a").alias("node"), F.col("b").alias("component"))
         state = mark
-        now = cut_lineage(_gather(_hang(now)))
+        now = cut_lineage(_gather(cut_lineage(_hang(now))))
