@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,6 +64,12 @@ def write_trxs_by_range(trxs: DataFrame, path: str, files_hint: int | None = Non
     ranged.write.mode("errorifexists").partitionBy("range_start").parquet(path)
 
 
+def trxs_between(partitioned_trxs: DataFrame, start: int, end: int) -> DataFrame:
+    """Rows with a height in [start, end) of a range-partitioned trxs table; other ranges' folders aren't read."""
+    folders = F.col("range_start").between(range_start(F.lit(start)), range_start(F.lit(end - 1)))
+    return partitioned_trxs.where(folders & (F.col("block_id") >= start) & (F.col("block_id") < end))
+
+
 def range_report(partitioned_trxs: DataFrame) -> DataFrame:
     """Rows per range of a range-partitioned trxs table."""
     return (partitioned_trxs.groupBy("range_start").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -90,6 +97,8 @@ FROM r GROUP BY range_start
 # Bucket column of each stored table, and the position that completes its outpoint.
 BUCKET_COLUMNS = {"outputs": "tx_hash", "spent": "tx_hash", "inputs": "in_hash"}
 POSITION_COLUMNS = {"outputs": "index", "spent": "index", "inputs": "in_index"}
+# The other lookup column of each bucketed table.
+LOOKUP_COLUMNS = {"outputs": "address", "spent": "address", "inputs": "tx_hash"}
 # Rows that one bucket of the largest table holds, about a file of 256 MB.
 ROWS_PER_BUCKET = 4_000_000
 
@@ -100,15 +109,19 @@ def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
 
 
 def write_bucketed(df: DataFrame, table_name: str, path: str, column: str, buckets: int,
-                   sort_columns: list[str] | None = None) -> DataFrame:
+                   sort_columns: list[str] | None = None, bloom_columns: Sequence[str] = ()) -> DataFrame:
     """Save ``df`` as an external table bucketed (and sorted) on ``column``.
 
     Rows are first hash-partitioned on ``column`` into ``buckets`` partitions,
     the same hash the buckets use, so each task writes one bucket's file
-    instead of every task writing a file per bucket.
+    instead of every task writing a file per bucket. Bloom filters let lookups
+    by one of ``bloom_columns`` skip the row groups without that value.
     """
     writer = (df.repartition(buckets, column).write.mode("errorifexists").format("parquet").option("path", path)
               .bucketBy(buckets, column).sortBy(*(sort_columns or [column])))
+    for name in bloom_columns:
+        # Adaptive filters are as large as the row group's values need.
+        writer = writer.option(f"parquet.bloom.filter.enabled#{name}", "true").option("parquet.bloom.filter.adaptive.enabled", "true")
     writer.saveAsTable(table_name)
     return df.sparkSession.table(table_name)
 

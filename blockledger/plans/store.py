@@ -189,6 +189,16 @@ class Store:
         appended = self.appended(table)
         return self._with_base(table, appended.filter(~F.col("load_id").isin(list(without))) if without else appended)
 
+    def trxs_between(self, start: int, end: int) -> DataFrame:
+        """Visible ``trxs`` rows with a height in [start, end). Of a compacted table only the ranges around them are read."""
+        appended = self.appended("trxs").select(*S.TRXS.names)
+        old = self.base.get("trxs", appended.limit(0))
+        if self.compacted is not None:
+            ranged = T.StructType([*S.TRXS.fields, T.StructField("range_start", T.LongType())])
+            old = layout.trxs_between(self.spark.read.schema(ranged).parquet(f"{self.compacted}/trxs"), start, end)
+        rows = old.select(*S.TRXS.names).unionByName(appended)
+        return rows.where((F.col("block_id") >= start) & (F.col("block_id") < end))
+
     def _with_base(self, table: str, appended: DataFrame) -> DataFrame:
         cols = TABLE_SCHEMAS[table].names
         parts = [appended.select(*cols)]
@@ -394,7 +404,7 @@ class Store:
         layout.write_trxs_by_range(rows["trxs"], f"{folder}/trxs")
         for table, column in layout.BUCKET_COLUMNS.items():
             layout.write_bucketed(rows[table], self._bucketed_name(table, folder), f"{folder}/{table}", column, buckets,
-                                  [column, layout.POSITION_COLUMNS[table]])
+                                  [column, layout.POSITION_COLUMNS[table]], [layout.LOOKUP_COLUMNS[table]])
         sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in BALANCES.fields[1:]]
         rows["balances"].groupBy("address").agg(*sums).write.parquet(f"{folder}/balances")
         (self.spark.createDataFrame([(self.epoch, folder, buckets)], "epoch INT, folder STRING, buckets INT")

@@ -2,7 +2,9 @@
 
 import collections
 import hashlib
+import re
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -313,3 +315,27 @@ def test_only_the_last_compaction_has_catalog_entries(spark):
     assert store.table("outputs").count() == 4
     store.wipe()
     assert {t.name for t in spark.catalog.listTables()} <= before
+
+
+def test_compacted_tables_are_read_in_part_by_height_and_address(spark):
+    store, other = empty_store(spark), 395_000
+    load_attempt(store, micro_nested(spark, [0, 1]), "low")
+    load_attempt(store, micro_nested(spark, [2]).withColumn("height", F.lit(other).cast("bigint")), "high")
+
+    def heights(start, end):
+        return sorted(r.block_id for r in store.trxs_between(start, end).collect())
+
+    def check():
+        assert [heights(0, 1), heights(1, other), heights(1, other + 1), heights(2, 2)] == [[0], [1, 1], [1, 1, other, other, other], []]
+
+    check()
+    store.compact()
+    check()
+    scan = store.trxs_between(1, 2)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*range_start#\d+L? <= 0", scan)
+    load_attempt(store, micro_nested(spark, [0]).withColumn("height", F.lit(7).cast("bigint")), "later")
+    assert heights(1, 8) == [1, 1, 7]
+    for table, column in [("outputs", "address"), ("spent", "address"), ("inputs", "tx_hash")]:
+        files = f"{store.compacted.removeprefix('file:')}/{table}/*.parquet"
+        filters = duckdb.sql(f"SELECT path_in_schema, bloom_filter_offset IS NOT NULL FROM parquet_metadata('{files}')").fetchall()
+        assert {name for name, has in filters if has} == {column}
