@@ -38,6 +38,7 @@ CASES = {
     "addressless_outputs": (jobs.addressless_outputs, reports.ADDRESSLESS_OUTPUTS_SQL),
     "multi_address_outputs": (jobs.multi_address_outputs, reports.MULTI_ADDRESS_OUTPUTS_SQL),
     "balance_history": (jobs.balance_history, flows.BALANCE_HISTORY_SQL),
+    "coin_age_history": (jobs.coin_age_history, flows.COIN_AGE_HISTORY_SQL),
     "trxs_range_layout": (jobs.trxs_range_layout, layout.TRXS_RANGE_LAYOUT_SQL),
     "export_delimited_text": (jobs.export_delimited_text, export.EXPORT_DELIMITED_TEXT_SQL),
 }
