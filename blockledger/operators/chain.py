@@ -19,8 +19,11 @@ jump tables of every round are kept and reused:
 ``kept_blocks`` follows a chain from its lowest height up instead, for rules that
 choose among the children of the block chosen before.
 
-Every round is cut with ``checkpoint()`` so plans stay short. Only headers
-(two hashes per block) take part; block bodies are joined back at the end.
+Every round is written to files, so plans stay short and Spark knows the size of
+what it joins next. A checkpoint keeps the estimate for its join instead, the
+product of both sides: squared every round, that number alone fills the memory
+where plans are made. Only headers (two hashes per block) take part; block
+bodies are joined back at the end.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blockledger.session import cut_lineage
+from blockledger.session import cut_lineage, written
 
 # The parent hash of a chain's first block.
 NO_PARENT = bytes(32)
@@ -89,11 +92,11 @@ def _jump_tables(headers: DataFrame, stored_blocks: DataFrame, from_genesis: boo
     base = F.col("_base")
     if from_genesis:
         base = F.coalesce(base, F.when(F.col("prev_hash") == F.lit(NO_PARENT), F.lit(-1)))
-    state = cut_lineage(
+    state = written(
         headers.join(has_child, "hash", "left").join(anchors, "prev_hash", "left")
         .select("hash", F.col("prev_hash").alias("cur"), F.lit(1).cast("bigint").alias("dist"), weight.alias("gain"),
                 (base + 1).cast("bigint").alias("height"),
-                F.when(F.col("_has_child").isNull(), weight - weight).alias("run")))
+                F.when(F.col("_has_child").isNull(), weight - weight).alias("run")), "jumps")
     tables = [state]
     while True:
         parent = state.select(F.col("hash").alias("_p"), F.col("cur").alias("_pcur"), F.col("dist").alias("_pd"),
@@ -109,7 +112,7 @@ def _jump_tables(headers: DataFrame, stored_blocks: DataFrame, from_genesis: boo
                         F.coalesce("height", F.col("_ph") + F.col("dist")).alias("height"),
                         F.greatest("run", "_offer").alias("run"),
                         F.col("_p").isNotNull().alias("_moved")))
-        step = cut_lineage(step)
+        step = written(step, "jumps")
         if step.filter(F.col("_moved")).isEmpty():
             tables.append(step.drop("_moved"))
             return tables
@@ -121,10 +124,10 @@ def _all_ancestors_ok(flags: DataFrame, tables: list[DataFrame]) -> DataFrame:
     """AND of ``ok`` over each block and all its candidate ancestors."""
     for table in tables:
         anc = flags.select(F.col("hash").alias("_anc"), F.col("ok").alias("_anc_ok"))
-        flags = cut_lineage(
+        flags = written(
             flags.join(table.select("hash", F.col("cur").alias("_anc")), "hash")
             .join(anc, "_anc", "left")
-            .select("hash", (F.col("ok") & F.coalesce("_anc_ok", F.lit(True))).alias("ok")))
+            .select("hash", (F.col("ok") & F.coalesce("_anc_ok", F.lit(True))).alias("ok")), "ancestors")
     return flags
 
 
@@ -186,12 +189,12 @@ def kept_blocks(candidates: DataFrame, *order: Column) -> DataFrame:
     children = ranked.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(best.alias("child"))
     first = ranked.where("parent is null").groupBy((F.col("height") - 1).alias("height")).agg(best.alias("root"))
     empty = ranked.sparkSession.range(low - 1, high).select(_nothing_at(F.col("id")).alias("node"), F.col("id").alias("height"))
-    jumps = cut_lineage(empty.union(ranked.select("hash", "height")).join(children, "node", "left").join(first, "height", "left").select(
-        "node", F.coalesce(F.least("child", "root")["hash"], _nothing_at(F.col("height") + 1)).alias("to")))
+    jumps = written(empty.union(ranked.select("hash", "height")).join(children, "node", "left").join(first, "height", "left").select(
+        "node", F.coalesce(F.least("child", "root")["hash"], _nothing_at(F.col("height") + 1)).alias("to")), "jumps")
     kept = jumps.where(F.col("node") == _nothing_at(F.lit(low - 1).cast("long"))).select("node")
     for _ in range((high - low + 1).bit_length()):
-        kept = cut_lineage(kept.union(kept.join(jumps, "node").select("to")))
-        jumps = cut_lineage(jumps.join(jumps.toDF("to", "further"), "to").select("node", F.col("further").alias("to")))
+        kept = written(kept.union(kept.join(jumps, "node").select("to")), "kept")
+        jumps = written(jumps.join(jumps.toDF("to", "further"), "to").select("node", F.col("further").alias("to")), "jumps")
     return kept.where(F.length("node") > 8).select(F.col("node").alias("hash"))
 
 

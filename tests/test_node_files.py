@@ -3,6 +3,7 @@
 import collections
 import os
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -127,3 +128,14 @@ def test_a_shorter_chain_with_more_work_wins(spark):
     got = {(bytes(r.hash), r.height, int(r.work), int(r.line_work), r.active) for r in found.collect()}
     assert got == plain_most_work(headers, stored)
     assert h("long1") not in {row[0] for row in got if row[4]}
+
+
+def test_the_planned_size_of_a_long_chain_stays_small(spark, capsys):
+    names = [f"up{n}" for n in range(40)]
+    rows = [(h(name), h(below), Decimal(1)) for below, name in zip(["s0", *names], names)]
+    most_work_chain(spark.createDataFrame(rows, "hash binary, prev_hash binary, work decimal(38,0)"),
+                    spark.createDataFrame([(h("s0"), 0)], "hash binary, id long")).explain("cost")
+    plan = capsys.readouterr().out
+    assert "sizeInBytes" in plan
+    # Squared every round, the number of bytes would have thousands of digits.
+    assert not re.search(r"E\+\d{3}", plan)
