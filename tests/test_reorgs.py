@@ -3,6 +3,7 @@
 import collections
 import datetime
 import random
+import re
 
 import pytest
 
@@ -99,3 +100,13 @@ def test_choice_equals_a_walk_up_the_heights(spark, tmp_path):
     loaded = spark.createDataFrame([(i, x) for i, x in first.items()], "id long, hash binary")
     expected = {height: h(name) for height, name in plain_choice(rows).items() if h(name) != first[height]}
     assert {r.id: bytes(r.new_hash) for r in abandoned_blocks(loaded, feed).collect()} == expected and expected
+
+
+def test_the_planned_size_of_many_heights_stays_small(spark, tmp_path, capsys):
+    rows = [response(n, f"up{n}", f"up{n - 1}", n, [coinbase(n)]) for n in range(1, 40)]
+    loaded = spark.createDataFrame([(n, h(f"up{n}")) for n in range(1, 40)], "id long, hash binary")
+    abandoned_blocks(loaded, landed(spark, rows, str(tmp_path / "feed"))).explain("cost")
+    plan = capsys.readouterr().out
+    assert "sizeInBytes" in plan
+    # Squared every round, the number of bytes would have thousands of digits.
+    assert not re.search(r"E\+\d{3}", plan)
