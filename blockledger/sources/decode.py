@@ -23,22 +23,35 @@ from blockledger.functions.wire import (
     parse_transaction,
 )
 
-# Nested rows per emitted Arrow batch; blocks can hold thousands of
-# transactions, so batches stay small to bound worker memory.
-BLOCKS_PER_BATCH = 16
+# Serialized bytes of the blocks in one emitted Arrow batch; a single larger block is
+# a batch of its own. As Python objects, transactions take many times their size.
+BATCH_BYTES = 1 << 20
 
 
 def _arrow(spark_schema):
     return to_arrow_schema(spark_schema)
 
 
+def _small_batches(rows, schema):
+    """Arrow batches of ``(row, size)`` pairs, each of about ``BATCH_BYTES``."""
+    held, total = [], 0
+    for row, size in rows:
+        held.append(row)
+        total += size
+        if total >= BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(held, schema=schema)
+            held, total = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema=schema)
+
+
 def _framed_records(batches):
-    """``(path, offset, block)`` of every record of whole files."""
+    """``(path, offset, block)`` of every record of whole files, which are read where they lie and never copied."""
     for batch in batches:
         for path, content in zip(batch.column("path"), batch.column("content")):
-            path, content, offset = path.as_py(), content.as_py(), 0
+            path, offset = path.as_py(), 0
             try:
-                for offset, raw in iter_records(content or b""):
+                for offset, raw in iter_records(content.as_buffer() or b""):
                     yield path, offset, raw
             except DecodeError as err:
                 raise _malformed(path, offset if err.offset is None else err.offset, err) from err
@@ -55,26 +68,25 @@ def _malformed(path, offset, err):
     return DecodeError(f"malformed block record in {path} at byte {offset}: {err}")
 
 
-def _decoded(records):
-    rows = []
+def _parsed_records(records):
     for path, offset, raw in records:
         try:
             block_hash, prev_hash, txs = parse_block(raw)
-            rows.append({
+            row = {
                 "path": path,
                 "offset": offset,
                 "hash": block_hash,
                 "prev_hash": prev_hash,
                 "size": len(raw),
                 "txs": [nested_transaction(tx) for tx in txs],
-            })
+            }
         except (DecodeError, KeyError, ValueError) as err:
             raise _malformed(path, offset, err) from err
-        if len(rows) >= BLOCKS_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(rows, schema=_arrow(S.DECODED_FILE_BLOCK))
-            rows = []
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows, schema=_arrow(S.DECODED_FILE_BLOCK))
+        yield row, len(raw)
+
+
+def _decoded(records):
+    return _small_batches(_parsed_records(records), _arrow(S.DECODED_FILE_BLOCK))
 
 
 def _checked(records):
@@ -121,11 +133,11 @@ def _unhex(text):
     return None if text is None else bytes.fromhex(text)
 
 
-def _feed_batches(batches):
-    out_schema = _arrow(S.DECODED_FEED_BLOCK)
-    rows = []
+def _parsed_responses(batches):
     for batch in batches:
-        for row in batch.to_pylist():
+        # One response at a time becomes Python objects, however many a batch holds.
+        for at in range(batch.num_rows):
+            row = batch.slice(at, 1).to_pylist()[0]
             txs = []
             for pos, tx in enumerate(row["tx"] or []):
                 try:
@@ -142,7 +154,7 @@ def _feed_batches(batches):
                 nested["txid"] = _unhex(tx["txid"])
                 nested["size"] = len(tx["hex"]) // 2
                 txs.append(nested)
-            rows.append({
+            yield {
                 "height": row["height"],
                 "hash": _unhex(row["hash"]),
                 "prev_hash": _unhex(row["previousblockhash"]),
@@ -150,12 +162,11 @@ def _feed_batches(batches):
                 "received_at": row["received_at"],
                 "txs": txs,
                 "given_hash": row["hash"],
-            })
-            if len(rows) >= BLOCKS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(rows, schema=out_schema)
-                rows = []
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows, schema=out_schema)
+            }, sum(tx["size"] for tx in txs)
+
+
+def _feed_batches(batches):
+    return _small_batches(_parsed_responses(batches), _arrow(S.DECODED_FEED_BLOCK))
 
 
 def decode_block_feed(feed: DataFrame) -> DataFrame:
