@@ -33,6 +33,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blockledger.operators.coverage import with_ordinal
 from blockledger.session import cut_lineage, written
 
 # The parent hash of a chain's first block.
@@ -165,9 +166,9 @@ def longest_lines(headers: DataFrame) -> DataFrame:
     return _jump_tables(headers, no_blocks, False)[-1].select("hash", F.coalesce("run", F.lit(0)).alias("run"))
 
 
-def _nothing_at(height: Column) -> Column:
-    """Stands for a height that keeps no block; shorter than any hash."""
-    return F.unhex(F.lpad(F.hex(height), 16, "0"))
+def _nothing_at(step: Column) -> Column:
+    """Stands for a height, by its rank, that keeps no block; shorter than any hash."""
+    return F.unhex(F.lpad(F.hex(step), 16, "0"))
 
 
 def kept_blocks(candidates: DataFrame, *order: Column) -> DataFrame:
@@ -179,20 +180,23 @@ def kept_blocks(candidates: DataFrame, *order: Column) -> DataFrame:
 
     Which block follows is looked up once for every block, kept or not. The kept
     ones are then reached by jumps of doubling length from below the lowest height.
+    Heights without a candidate are left out of the count: the one above a gap holds only blocks without a parent here.
     """
     ranked = cut_lineage(candidates.withColumn("rank", F.row_number().over(Window.partitionBy("height").orderBy(*order)))
                          .select("hash", "height", "parent", "rank"))
-    low, high = ranked.agg(F.min("height"), F.max("height")).first()
-    if low is None:
+    steps = with_ordinal(ranked.select("height").distinct(), "height", "step")
+    ranked = written(ranked.join(steps, "height").drop("height"), "ranked")
+    high = ranked.agg(F.max("step")).first()[0]
+    if high is None:
         return ranked.select("hash")
     best = F.min(F.struct("rank", "hash"))
     children = ranked.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(best.alias("child"))
-    first = ranked.where("parent is null").groupBy((F.col("height") - 1).alias("height")).agg(best.alias("root"))
-    empty = ranked.sparkSession.range(low - 1, high).select(_nothing_at(F.col("id")).alias("node"), F.col("id").alias("height"))
-    jumps = written(empty.union(ranked.select("hash", "height")).join(children, "node", "left").join(first, "height", "left").select(
-        "node", F.coalesce(F.least("child", "root")["hash"], _nothing_at(F.col("height") + 1)).alias("to")), "jumps")
-    kept = jumps.where(F.col("node") == _nothing_at(F.lit(low - 1).cast("long"))).select("node")
-    for _ in range((high - low + 1).bit_length()):
+    first = ranked.where("parent is null").groupBy((F.col("step") - 1).alias("step")).agg(best.alias("root"))
+    empty = ranked.sparkSession.range(-1, high).select(_nothing_at(F.col("id")).alias("node"), F.col("id").alias("step"))
+    jumps = written(empty.union(ranked.select("hash", "step")).join(children, "node", "left").join(first, "step", "left").select(
+        "node", F.coalesce(F.least("child", "root")["hash"], _nothing_at(F.col("step") + 1)).alias("to")), "jumps")
+    kept = jumps.where(F.col("node") == _nothing_at(F.lit(-1).cast("long"))).select("node")
+    for _ in range((high + 2).bit_length()):
         kept = written(kept.union(kept.join(jumps, "node").select("to")), "kept")
         jumps = written(jumps.join(jumps.toDF("to", "further"), "to").select("node", F.col("further").alias("to")), "jumps")
     return kept.where(F.length("node") > 8).select(F.col("node").alias("hash"))

@@ -6,8 +6,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from blockledger import schema as S
+from blockledger.operators.chain import kept_blocks
 from blockledger.plans.load import load_attempt
 from blockledger.plans.blocks import earliest_responses, feed_nested
 from blockledger.plans.reorgs import abandoned_blocks, repair_reorgs
@@ -110,3 +112,11 @@ def test_the_planned_size_of_many_heights_stays_small(spark, tmp_path, capsys):
     assert "sizeInBytes" in plan
     # Squared every round, the number of bytes would have thousands of digits.
     assert not re.search(r"E\+\d{3}", plan)
+
+
+def test_heights_far_apart_cost_no_more_than_close_ones(spark):
+    far = 10**12
+    rows = [(h("low"), 1, None, 0), (h("next"), 2, h("low"), 0), (h("other"), 2, h("low"), 1),
+            (h("late"), far, None, 1), (h("early"), far, None, 0), (h("lost"), far + 1, h("late"), 0), (h("top"), far + 1, h("early"), 1)]
+    candidates = spark.createDataFrame(rows, "hash binary, height long, parent binary, minute int")
+    assert {bytes(r.hash) for r in kept_blocks(candidates, F.asc("minute")).collect()} == {h(n) for n in ("low", "next", "early", "top")}
