@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +30,9 @@ RECOMMENDED_CONF = {
 
 
 ROW_GROUP_BYTES = 32 << 20
+# Raw bytes that a Python worker gets at a time. It holds up to three such batches: the last one, and the next twice while it is read.
+ARROW_BATCH_BYTES = 4 << 20
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "blockledger",
@@ -71,15 +76,27 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run meanwhile hand rows to Python in batches of ``ARROW_BATCH_BYTES``, or one larger row."""
+    before = spark.conf.get(ARROW_BATCH_SETTING)
+    spark.conf.set(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(ARROW_BATCH_SETTING, before)
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """``df`` as read back from Parquet files in a new working folder.
 
     For wide rows: later steps read only the columns they need, which a
-    checkpoint of whole rows doesn't allow. Small row groups keep few bodies in
-    memory at a time.
+    checkpoint of whole rows doesn't allow. Small row groups and small batches
+    for Python keep few bodies in memory at a time.
     """
     path = new_work_dir(df.sparkSession, label)
-    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    with small_arrow_batches(df.sparkSession):
+        df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -4,11 +4,13 @@ import datetime
 import tracemalloc
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 import chainbuilder as cb
 from blockledger import schema as S
 from blockledger.functions.script import classify_script
+from blockledger.session import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING, written
 from blockledger.sources import decode
 
 
@@ -43,3 +45,15 @@ def test_long_scripts_leave_no_trace_in_memory():
         assert tracemalloc.get_traced_memory()[0] < 1_000_000
     finally:
         tracemalloc.stop()
+
+
+def test_written_rows_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    before = spark.conf.get(ARROW_BATCH_SETTING)
+    texts = spark.range(0, 40, 1, 1).select(F.expr("repeat('x', 1 << 20)").alias("text"))
+    found = [r["size"] for r in written(texts.mapInArrow(sizes, "size long"), "sizes").collect()]
+    assert sum(found) >= 40 << 20 and max(found) <= ARROW_BATCH_BYTES + (2 << 20)
+    assert spark.conf.get(ARROW_BATCH_SETTING) == before
