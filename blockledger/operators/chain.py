@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockledger.operators.coverage import with_ordinal
-from blockledger.session import cut_lineage, written
+from blockledger.session import cut_lineage, few_rows, written
 
 # The parent hash of a chain's first block.
 NO_PARENT = bytes(32)
@@ -162,7 +162,7 @@ def resolve_chain(headers: DataFrame, stored_blocks: DataFrame, from_genesis: bo
 
 def longest_lines(headers: DataFrame) -> DataFrame:
     """``hash`` and ``run``, the length of the longest line of descendants, for each of ``headers`` (``hash``, ``prev_hash``)."""
-    no_blocks = headers.sparkSession.createDataFrame([], "hash binary, id long")
+    no_blocks = few_rows(headers.sparkSession, [], "hash binary, id long")
     return _jump_tables(headers, no_blocks, False)[-1].select("hash", F.coalesce("run", F.lit(0)).alias("run"))
 
 

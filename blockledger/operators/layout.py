@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blockledger.session import few_rows
+
 # Range starts of the trxs partitions: 0, 200000, 300000, 350000, then every
 # 10000 from 380000 to 790000; the last range has no end.
 TRXS_RANGE_STARTS = [0, 200000, 300000, 350000] + list(range(380000, 790001, 10000))
@@ -261,8 +263,8 @@ def value_quantiles(sketches: DataFrame, schemas: dict[str, T.StructType]) -> Da
 
     0 and 100 percent are the exact minimum and maximum. Columns of ``schemas`` without any value have null.
     """
-    numeric = sketches.sparkSession.createDataFrame(
-        [(name, f.name) for name, schema in schemas.items() for f in schema if _is_numeric(f.dataType)], "table_name string, column_name string")
+    columns = [(name, f.name) for name, schema in schemas.items() for f in schema if _is_numeric(f.dataType)]
+    numeric = few_rows(sketches.sparkSession, columns, "table_name string, column_name string")
     merged = (sketches.where("row_count > null_count").groupBy("table_name", "column_name")
               .agg(F.kll_merge_agg_bigint("spread").alias("spread")))
     values = F.kll_sketch_get_quantile_bigint("spread", F.array(*[F.lit(percent / 100) for percent in range(101)]))

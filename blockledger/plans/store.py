@@ -31,6 +31,7 @@ from pyspark.sql.utils import AnalysisException
 from blockledger import schema as S
 from blockledger.operators import layout, ledger, unspent
 from blockledger.operators.layout import column_sketches, merge_column_sketches
+from blockledger.session import few_rows
 
 
 def table_sketches(tables: dict[str, DataFrame], by: str | None = None) -> DataFrame:
@@ -137,7 +138,7 @@ class Store:
         try:
             return self.spark.read.schema(table_schema).parquet(self.path(table))
         except AnalysisException:
-            return self.spark.createDataFrame([], table_schema)
+            return few_rows(self.spark, [], table_schema)
 
     def _read(self, table: str) -> DataFrame:
         return self._read_or_empty(table, self._stored_schema(table))
@@ -153,9 +154,9 @@ class Store:
                 self.spark.read.parquet(self.path(table)).schema
             except AnalysisException:
                 if table == "_wipes":
-                    self.spark.createDataFrame([], WIPES).write.mode("append").parquet(self.path(table))
+                    few_rows(self.spark, [], WIPES).write.mode("append").parquet(self.path(table))
                 else:
-                    (self.spark.createDataFrame([], self._stored_schema(table))
+                    (few_rows(self.spark, [], self._stored_schema(table))
                      .write.mode("append").partitionBy("load_id").parquet(self.path(table)))
 
     # ------------------------------------------------------------ reading
@@ -225,7 +226,7 @@ class Store:
             attempt = uuid.uuid4().hex
             (table_sketches({n: self.base[n] for n in S.STORE_SCHEMAS}).withColumn("attempt", F.lit(attempt))
              .write.mode("append").partitionBy("attempt").parquet(self.path(f"{prefix}_base_stats")))
-            (self.spark.createDataFrame([(attempt,)], BASE_STATS_COMMITS)
+            (few_rows(self.spark, [(attempt,)], BASE_STATS_COMMITS)
              .write.mode("append").parquet(self.path(f"{prefix}_base_stats_commits")))
         stored = T.StructType(COLUMN_STATS.fields + [T.StructField("attempt", T.StringType())])
         return (self.spark.read.schema(stored).parquet(self.path(f"{prefix}_base_stats"))
@@ -305,7 +306,7 @@ class Store:
         else:
             rows = self.open_rows()
         rows.select(*unspent.OPEN.names).write.parquet(f"{folder}/rows")
-        (self.spark.createDataFrame([(self.epoch, folder)], "epoch INT, folder STRING")
+        (few_rows(self.spark, [(self.epoch, folder)], "epoch INT, folder STRING")
          .withColumn("done_at", F.current_timestamp()).write.mode("append").parquet(self.path("_snapshots")))
         self.snapshot = folder
 
@@ -342,7 +343,7 @@ class Store:
             self.write_child(table, rows[table].withColumn("load_id", F.lit(load_id)))
         self.commit_blocks(rows["blocks"], load_id)
         tracked = self.snapshot
-        (self.spark.createDataFrame([(self.epoch, load_id, replaced, tracked)], REPLACEMENTS)
+        (few_rows(self.spark, [(self.epoch, load_id, replaced, tracked)], REPLACEMENTS)
          .coalesce(1).write.mode("append").parquet(self.path("_replacements")))
         self.snapshot = None
         self._read_replacements()
@@ -378,7 +379,7 @@ class Store:
         self._forget_bucketed(self.compacted)
         dropped = [f"{prefix}{name}" for name in ["accounts", *S.STORE_SCHEMAS]
                    if self.spark.catalog.dropTempView(f"{prefix}{name}")]
-        (self.spark.createDataFrame([(self.epoch + 1,)], "epoch INT")
+        (few_rows(self.spark, [(self.epoch + 1,)], "epoch INT")
          .select("epoch", F.current_timestamp().alias("wiped_at"))
          .write.mode("append").parquet(self.path("_wipes")))
         self.epoch += 1
@@ -407,7 +408,7 @@ class Store:
                                   [column, layout.POSITION_COLUMNS[table]], [layout.LOOKUP_COLUMNS[table]])
         sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in BALANCES.fields[1:]]
         rows["balances"].groupBy("address").agg(*sums).write.parquet(f"{folder}/balances")
-        (self.spark.createDataFrame([(self.epoch, folder, buckets)], "epoch INT, folder STRING, buckets INT")
+        (few_rows(self.spark, [(self.epoch, folder, buckets)], "epoch INT, folder STRING, buckets INT")
          .withColumn("done_at", F.current_timestamp()).write.mode("append").parquet(self.path("_compactions")))
         previous = self.compacted
         self._open_compacted()

@@ -13,7 +13,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Settings the jobs rely on: adaptive execution (skew-join splitting and
 # partition coalescing), UTC timestamps, and co-partitioned bucketed joins on
@@ -100,6 +103,17 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def few_rows(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
+    """A DataFrame of ``rows``, none or a few.
+
+    Made from a list, it would start a Python worker on every core of an executor, which then
+    stays in memory beside those that decode; made from an Arrow table, it needs none.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably and return it with a short lineage."""
     scratch_root(df.sparkSession)

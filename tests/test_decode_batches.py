@@ -10,7 +10,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 import chainbuilder as cb
 from blockledger import schema as S
 from blockledger.functions.script import classify_script
-from blockledger.session import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING, written
+from blockledger.plans.store import Store
+from blockledger.session import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING, few_rows, written
 from blockledger.sources import decode
 
 
@@ -57,3 +58,13 @@ def test_written_rows_reach_python_in_small_batches(spark):
     found = [r["size"] for r in written(texts.mapInArrow(sizes, "size long"), "sizes").collect()]
     assert sum(found) >= 40 << 20 and max(found) <= ARROW_BATCH_BYTES + (2 << 20)
     assert spark.conf.get(ARROW_BATCH_SETTING) == before
+
+
+def test_small_tables_of_a_store_need_no_python_worker(spark, tmp_path):
+    def needs_python(df):
+        return "PythonRDD" in df._jdf.queryExecution().toRdd().toDebugString()
+
+    assert needs_python(spark.createDataFrame([], S.OUTPUTS))
+    assert not needs_python(Store(spark, str(tmp_path / "store"))._read("outputs"))
+    rows = few_rows(spark, [(1, "a"), (None, None)], "epoch INT, folder STRING")
+    assert not needs_python(rows) and [tuple(r) for r in rows.collect()] == [(1, "a"), (None, None)]
