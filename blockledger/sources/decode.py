@@ -1,13 +1,16 @@
 """Distributed decoding of the raw sources into nested block rows.
 
 Both decoders are ``mapInArrow`` jobs: each task reads Arrow batches of raw
-rows (one node block file, or one landed node response, per row), parses them
+rows (a slice of a node block file, or one landed node response, per row), parses them
 with the per-row wire helpers and emits small Arrow batches of nested rows.
 Everything after decoding is plain DataFrame work.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
+from operator import itemgetter
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,15 +20,17 @@ from blockledger import schema as S
 from blockledger.functions.wire import (
     HEADER_SIZE,
     DecodeError,
-    iter_records,
     nested_transaction,
     parse_block,
     parse_transaction,
+    sliced_records,
 )
 
 # Serialized bytes of the blocks in one emitted Arrow batch; a single larger block is
 # a batch of its own. As Python objects, transactions take many times their size.
 BATCH_BYTES = 1 << 20
+# Bytes of a file that reach a Python worker in one row; a node's own files have 128 MB.
+SLICE_BYTES = 2 << 20
 
 
 def _arrow(spark_schema):
@@ -45,16 +50,35 @@ def _small_batches(rows, schema):
         yield pa.RecordBatch.from_pylist(held, schema=schema)
 
 
+def _sliced(files: DataFrame) -> DataFrame:
+    """Whole files as rows of ``SLICE_BYTES`` at most, in order, with the number ``file`` and the ``size`` of their file."""
+    size = F.coalesce(F.length("content"), F.lit(0))
+    starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(SLICE_BYTES))
+    return (files.select("path", F.monotonically_increasing_id().alias("file"), size.alias("size"), "content")
+            .select("path", "file", "size", F.explode(starts).alias("start"), "content")
+            .select("path", "file", "size", F.substring("content", F.col("start") + 1, F.lit(SLICE_BYTES)).alias("content")))
+
+
+def _slices(batches):
+    """``((path, size, file), bytes)`` of each row: a slice of a file or, without ``file``, a whole one."""
+    for number, batch in enumerate(batches):
+        for at, (path, content) in enumerate(zip(batch.column("path"), batch.column("content"))):
+            piece = content.as_buffer() or b""
+            if "file" in batch.schema.names:
+                yield (path.as_py(), batch.column("size")[at].as_py(), batch.column("file")[at].as_py()), piece
+            else:
+                yield (path.as_py(), len(piece), (number, at)), piece
+
+
 def _framed_records(batches):
-    """``(path, offset, block)`` of every record of whole files, which are read where they lie and never copied."""
-    for batch in batches:
-        for path, content in zip(batch.column("path"), batch.column("content")):
-            path, offset = path.as_py(), 0
-            try:
-                for offset, raw in iter_records(content.as_buffer() or b""):
-                    yield path, offset, raw
-            except DecodeError as err:
-                raise _malformed(path, offset if err.offset is None else err.offset, err) from err
+    """``(path, offset, block)`` of every record of files, whose slices follow each other."""
+    for (path, size, _), slices in groupby(_slices(batches), itemgetter(0)):
+        offset = 0
+        try:
+            for offset, raw in sliced_records(map(itemgetter(1), slices), size):
+                yield path, offset, raw
+        except DecodeError as err:
+            raise _malformed(path, offset if err.offset is None else err.offset, err) from err
 
 
 def _single_records(batches):
@@ -108,7 +132,7 @@ def _per_record(blocks: DataFrame, decode, schema) -> DataFrame:
     """Applies ``decode`` to the records of block files: rows of whole files, or of single records."""
     if "block" in blocks.columns:
         return blocks.select("path", "offset", "block").mapInArrow(lambda batches: decode(_single_records(batches)), schema)
-    return blocks.select("path", "content").mapInArrow(lambda batches: decode(_framed_records(batches)), schema)
+    return _sliced(blocks).mapInArrow(lambda batches: decode(_framed_records(batches)), schema)
 
 
 def record_headers(blocks: DataFrame, with_txids: bool = False) -> DataFrame:

@@ -4,12 +4,14 @@ import datetime
 import tracemalloc
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 import chainbuilder as cb
 from blockledger import schema as S
 from blockledger.functions.script import classify_script
+from blockledger.functions.wire import BLOCK_MAGIC, DecodeError, iter_records, sliced_records
 from blockledger.plans.store import Store
 from blockledger.session import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING, few_rows, written
 from blockledger.sources import decode
@@ -68,3 +70,30 @@ def test_small_tables_of_a_store_need_no_python_worker(spark, tmp_path):
     assert not needs_python(Store(spark, str(tmp_path / "store"))._read("outputs"))
     rows = few_rows(spark, [(1, "a"), (None, None)], "epoch INT, folder STRING")
     assert not needs_python(rows) and [tuple(r) for r in rows.collect()] == [(1, "a"), (None, None)]
+
+
+def test_files_reach_python_in_slices(spark, monkeypatch):
+    monkeypatch.setattr(decode, "SLICE_BYTES", 100)
+    blocks = [cb.block(bytes(32), [cb.coinbase(n)])[1] for n in range(5)]
+    content = b"".join(map(cb.record, blocks))
+    files = spark.createDataFrame([("made-up", content + bytes(250)), ("made-up", content), ("empty", None)], S.BLOCK_FILES)
+    assert decode._sliced(files).agg(F.max(F.length("content"))).first()[0] == 100
+    found = decode.decode_block_files(files).select("path", "offset", "size").collect()
+    assert sorted(map(tuple, found)) == sorted(2 * [("made-up", offset, len(raw)) for offset, raw in iter_records(content)])
+
+
+@pytest.mark.parametrize("end", [b"", bytes(30), bytes(30) + b"\1" + bytes(9), b"\1\2", BLOCK_MAGIC + b"\1", BLOCK_MAGIC + b"\x50\0\0\0" + bytes(9)])
+@pytest.mark.parametrize("length", [1, 7, 64, 10_000])
+def test_slices_of_any_length_give_the_records_and_faults_of_the_whole(end, length):
+    def read(records):
+        found = []
+        try:
+            found.extend(map(found.append, records))
+        except DecodeError as err:
+            found.append((str(err), err.offset))
+        return [x for x in found if x is not None]
+
+    # Made up for the test: two records of a file, then a sound, padded or broken end.
+    content = cb.record(b"\0" * 90) + cb.record(b"\7" * 200) + end
+    slices = (content[at:at + length] for at in range(0, len(content), length))
+    assert read(sliced_records(slices, len(content))) == read(iter_records(content))
