@@ -96,13 +96,15 @@ def _parsed_records(records):
     for path, offset, raw in records:
         try:
             block_hash, prev_hash, txs = parse_block(raw)
+            for at, tx in enumerate(txs):  # in place, so that no block is held in both shapes
+                txs[at] = nested_transaction(tx)
             row = {
                 "path": path,
                 "offset": offset,
                 "hash": block_hash,
                 "prev_hash": prev_hash,
                 "size": len(raw),
-                "txs": [nested_transaction(tx) for tx in txs],
+                "txs": txs,
             }
         except (DecodeError, KeyError, ValueError) as err:
             raise _malformed(path, offset, err) from err

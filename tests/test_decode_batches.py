@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 import chainbuilder as cb
 from blockledger import schema as S
 from blockledger.functions.script import classify_script
-from blockledger.functions.wire import BLOCK_MAGIC, DecodeError, iter_records, sliced_records
+from blockledger.functions.wire import BLOCK_MAGIC, DecodeError, iter_records, parse_block, sliced_records
 from blockledger.plans.store import Store
 from blockledger.session import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING, few_rows, written
 from blockledger.sources import decode
@@ -97,3 +97,18 @@ def test_slices_of_any_length_give_the_records_and_faults_of_the_whole(end, leng
     content = cb.record(b"\0" * 90) + cb.record(b"\7" * 200) + end
     slices = (content[at:at + length] for at in range(0, len(content), length))
     assert read(sliced_records(slices, len(content))) == read(iter_records(content))
+
+
+def test_a_block_is_not_held_twice_while_it_is_decoded():
+    raw = cb.block(bytes(32), [cb.coinbase(0), *(cb.tx_bytes([(n.to_bytes(32, "big"), i) for i in range(20)], [(n, b"\x6a")]) for n in range(1, 2_000))])[1]
+    tracemalloc.start()
+    try:
+        parsed = parse_block(raw)
+        once = tracemalloc.get_traced_memory()[0]
+        del parsed
+        tracemalloc.reset_peak()
+        row, _ = next(decode._parsed_records([("made-up", 0, raw)]))
+        held, peak = tracemalloc.get_traced_memory()
+        assert len(row["txs"]) == 2_000 and peak < held + once / 4
+    finally:
+        tracemalloc.stop()
